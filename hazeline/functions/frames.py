@@ -54,3 +54,4 @@ def consecutive_ids(
         .withColumn(id_col, (F.col("_offset") + F.col("_within")).cast("int"))
         .drop("_offset", "_within")
     )
+

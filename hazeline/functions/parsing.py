@@ -42,7 +42,7 @@ def double_from_text(c: Column | str) -> Column:
 def date_from_text(c: Column | str) -> Column:
     """Calendar day of a 'yyyy-M-d' cell; null for other shapes and impossible days."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def text_or_null(c: Column | str) -> Column:
@@ -60,4 +60,4 @@ def is_missing_cell(c: Column | str) -> Column:
 def is_header_city(c: Column | str) -> Column:
     """True for the city cell of a repeated header line (one leading BOM allowed)."""
     c = _col(c)
-    return F.regexp_replace(c, "^" + BOM, "") == F.lit("city")
+    return c.isin("city", BOM + "city")

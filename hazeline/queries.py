@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators import marts
+from hazeline.operators import grades, marts, recent, reports
 from hazeline.sources import csv_lines
 
 
@@ -95,6 +95,114 @@ def rank_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.rank_change(readings(spark, base_dir))
 
 
+def good_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly good-days mart that the leaderboard reports read."""
+    return marts.monthly_good_days(readings(spark, base_dir))
+
+
+# --- grades
+
+
+def aqi_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    return grades.aqi_grades(readings(spark, base_dir))
+
+
+def particulate_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return grades.particulate_status(readings(spark, base_dir))
+
+
+def gas_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    return grades.gas_grades(marts.city_peak_gases(readings(spark, base_dir)))
+
+
+def health_advice(spark: SparkSession, base_dir: str) -> DataFrame:
+    return grades.health_advice(readings(spark, base_dir))
+
+
+# --- reports
+
+
+def good_days_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.good_days_leaderboard(good_days(spark, base_dir))
+
+
+def month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.month_summary(good_days(spark, base_dir))
+
+
+def good_days_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.good_days_distribution(good_days(spark, base_dir))
+
+
+def period_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.period_options(good_days(spark, base_dir))
+
+
+def latest_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.latest_period(good_days(spark, base_dir))
+
+
+def band_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = readings(spark, base_dir)
+    return reports.band_shares(marts.co_histogram(r), marts.o3_histogram(r))
+
+
+def numbered_band_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = readings(spark, base_dir)
+    return reports.numbered_band_counts(marts.co_histogram(r), marts.o3_histogram(r))
+
+
+def cleanest_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.cleanest_cities(marts.city_avg_aqi(readings(spark, base_dir)))
+
+
+def top_cities_by_gas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_cities_by_gas(marts.city_peak_gases(readings(spark, base_dir)))
+
+
+def numbered_monthly_pm(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.numbered_monthly_pm(marts.monthly_pm(readings(spark, base_dir)))
+
+
+def city_year_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.city_year_series(marts.monthly_pm(readings(spark, base_dir)))
+
+
+def search_cities(spark: SparkSession, base_dir: str, term: str = "江") -> DataFrame:
+    return reports.search_cities(marts.city_peak_gases(readings(spark, base_dir)), term)
+
+
+def approx_aqi_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.approx_aqi_quantiles(readings(spark, base_dir))
+
+
+# --- recent views
+
+
+def latest_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recent.latest_reading(readings(spark, base_dir))
+
+
+def recent_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recent.recent_history(readings(spark, base_dir))
+
+
+def recent_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recent.recent_trend(readings(spark, base_dir))
+
+
+def trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recent.trend_forecast(readings(spark, base_dir))
+
+
+def city_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recent.city_context(readings(spark, base_dir))
+
+
+def readings_page(spark: SparkSession, base_dir: str, page: str | None = "1") -> DataFrame:
+    return recent.readings_page(readings(spark, base_dir), page)
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print("usage: python -m hazeline.queries NAME BASE_DIR", file=sys.stderr)

@@ -207,6 +207,7 @@ QUALIFY row_number() OVER (PARTITION BY city, obs_date ORDER BY src_file DESC, l
 """
 
 
-def with_readings(sql: str) -> str:
-    """A reference query over ``readings`` made self-contained over ``aqi_csv_rows``."""
-    return f"WITH readings AS ({READINGS_SQL})\n{sql}"
+def with_readings(sql: str, *ctes: str) -> str:
+    """A reference query over ``readings`` (and further named CTEs) over ``aqi_csv_rows``."""
+    extra = "".join(f",\n{c}" for c in ctes)
+    return f"WITH readings AS ({READINGS_SQL}){extra}\n{sql}"

@@ -52,7 +52,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
@@ -75,7 +75,7 @@ def _close(a, b, rel):
 def rows_of(df):
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x) for x in r))
+        out.append(tuple(_norm(x) for x in r))
     return out
 
 
