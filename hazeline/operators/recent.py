@@ -187,3 +187,10 @@ JOIN (SELECT city, list({{'obs_date': obs_date, 'aqi': aqi}} ORDER BY obs_date D
       FROM {_LAST7} WHERE pos <= 7 GROUP BY city) h ON h.city = l.city
 WHERE l.pos = 1"""
 )
+
+READINGS_PAGE_SQL = with_readings(
+    """SELECT city, obs_date, quality, aqi, aqi_rank, pm25, pm10, so2, no2, co, o3,
+  1 AS page, CAST(greatest(1, ceil(total / 20)) AS INT) AS pages, total
+FROM (SELECT *, CAST(count(*) OVER () AS BIGINT) AS total FROM readings)
+ORDER BY city, obs_date LIMIT 20"""
+)

@@ -211,3 +211,54 @@ def with_readings(sql: str, *ctes: str) -> str:
     """A reference query over ``readings`` (and further named CTEs) over ``aqi_csv_rows``."""
     extra = "".join(f",\n{c}" for c in ctes)
     return f"WITH readings AS ({READINGS_SQL}){extra}\n{sql}"
+
+
+# Typed lines of the reference loader, before the per-day resolution.
+_TYPED_LINES_SQL = READINGS_SQL.split("SELECT city, obs_date, quality")[0].rstrip() + "\n"
+
+DEDUP_READINGS_SQL = (
+    _TYPED_LINES_SQL
+    + "SELECT DISTINCT city, obs_date, quality, aqi, aqi_rank, pm25, pm10, so2, no2, co, o3 FROM parsed"
+)
+
+COMPLETE_READINGS_SQL = with_readings(
+    """SELECT * FROM readings WHERE city IS NOT NULL AND obs_date IS NOT NULL AND quality IS NOT NULL
+  AND aqi IS NOT NULL AND aqi_rank IS NOT NULL AND pm25 IS NOT NULL AND pm10 IS NOT NULL AND so2 IS NOT NULL
+  AND no2 IS NOT NULL AND co IS NOT NULL AND o3 IS NOT NULL"""
+)
+
+LOAD_QUALITY_REPORT_SQL = r"""
+WITH lines AS (
+  SELECT *,
+    (CASE WHEN starts_with(city, chr(65279)) THEN substr(city, 2) ELSE city END) = 'city' AS is_header,
+    CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+      THEN TRY(make_date(CAST(split_part(date_text, '-', 1) AS INT),
+                         CAST(split_part(date_text, '-', 2) AS INT),
+                         CAST(split_part(date_text, '-', 3) AS INT))) END AS obs_date
+  FROM aqi_csv_rows
+), flagged AS (
+  SELECT *,
+    aqi_text IS NOT NULL AND aqi_text NOT IN ('', '-')
+      AND (NOT regexp_full_match(aqi_text, '-?[0-9]+') OR TRY_CAST(aqi_text AS INT) IS NULL) AS bad_aqi,
+    (aqi_text IS NULL OR aqi_text IN ('', '-')) OR (quality_text IS NULL OR quality_text IN ('', '-'))
+      OR (rank_text IS NULL OR rank_text IN ('', '-')) OR (pm25_text IS NULL OR pm25_text IN ('', '-'))
+      OR (pm10_text IS NULL OR pm10_text IN ('', '-')) OR (so2_text IS NULL OR so2_text IN ('', '-'))
+      OR (no2_text IS NULL OR no2_text IN ('', '-')) OR (co_text IS NULL OR co_text IN ('', '-'))
+      OR (o3_text IS NULL OR o3_text IN ('', '-')) AS missing,
+    CASE WHEN NOT is_header THEN row_number() OVER (
+      PARTITION BY is_header, city, date_text, aqi_text, quality_text, rank_text, pm25_text, pm10_text,
+                   so2_text, no2_text, co_text, o3_text
+      ORDER BY src_file, line_no) END AS copy_rank,
+    CASE WHEN NOT is_header AND obs_date IS NOT NULL THEN row_number() OVER (
+      PARTITION BY is_header, obs_date IS NULL, city, obs_date ORDER BY src_file DESC, line_no DESC) END AS day_rank
+  FROM lines
+)
+SELECT src_file, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE is_header) AS BIGINT) AS header_lines,
+  CAST(count(*) FILTER (WHERE NOT is_header AND obs_date IS NULL) AS BIGINT) AS bad_date,
+  CAST(count(*) FILTER (WHERE NOT is_header AND bad_aqi) AS BIGINT) AS bad_aqi,
+  CAST(count(*) FILTER (WHERE NOT is_header AND missing) AS BIGINT) AS missing_cells,
+  CAST(count(*) FILTER (WHERE copy_rank > 1) AS BIGINT) AS repeated_lines,
+  CAST(count(*) FILTER (WHERE day_rank > 1) AS BIGINT) AS superseded
+FROM flagged GROUP BY src_file
+"""
