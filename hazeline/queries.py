@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators import grades, marts, recent, reports
+from hazeline.operators import advisory, grades, marts, recent, reports
 from hazeline.sources import csv_lines
 
 
@@ -203,6 +203,51 @@ def readings_page(spark: SparkSession, base_dir: str, page: str | None = "1") ->
     return recent.readings_page(readings(spark, base_dir), page)
 
 
+# --- weather and questions
+
+
+def current_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    return advisory.current_weather(read_source(spark, base_dir, "weather_payloads"))
+
+
+def city_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    return advisory.city_weather(
+        readings(spark, base_dir),
+        read_source(spark, base_dir, "city_codes"),
+        current_weather(spark, base_dir),
+    )
+
+
+def weather_advice(spark: SparkSession, base_dir: str) -> DataFrame:
+    return advisory.weather_advice(city_weather(spark, base_dir), latest_reading(spark, base_dir))
+
+
+def question_intents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return advisory.question_intents(read_source(spark, base_dir, "questions"))
+
+
+def requested_city_mean_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
+    return advisory.requested_city_mean_aqi(read_source(spark, base_dir, "questions"), readings(spark, base_dir))
+
+
+def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = readings(spark, base_dir)
+    weather = city_weather(spark, base_dir)
+    facts = advisory.city_facts(
+        recent.city_context(r),
+        weather,
+        recent.trend_forecast(r),
+        advisory.weather_advice(weather, recent.latest_reading(r)),
+    )
+    cleanest = advisory.render_cleanest(reports.cleanest_cities(marts.city_avg_aqi(r)))
+    questions = read_source(spark, base_dir, "questions")
+    return advisory.answer_questions(questions, advisory.question_intents(questions), facts, cleanest)
+
+
+def city_briefings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return advisory.city_briefings(city_context(spark, base_dir), city_weather(spark, base_dir))
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print("usage: python -m hazeline.queries NAME BASE_DIR", file=sys.stderr)
