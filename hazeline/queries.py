@@ -15,7 +15,8 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators import advisory, grades, marts, recent, reports
+from hazeline.operators import advisory, grades, marts, model, recent, reports
+from hazeline.session import work_dir
 from hazeline.sources import csv_lines
 
 
@@ -248,6 +249,59 @@ def city_briefings(spark: SparkSession, base_dir: str) -> DataFrame:
     return advisory.city_briefings(city_context(spark, base_dir), city_weather(spark, base_dir))
 
 
+# --- model
+
+
+def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.model_input(readings(spark, base_dir))
+
+
+def city_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.city_index(model_input(spark, base_dir))
+
+
+def city_onehot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.city_onehot(city_index(spark, base_dir))
+
+
+def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.feature_rows(model_input(spark, base_dir))
+
+
+def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.train_test_split(model_input(spark, base_dir)).select("city", "obs_date", "side")
+
+
+def train_aqi_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the forest on the training side, save it with its encoders, evaluate on the test side."""
+    split = model.train_test_split(model_input(spark, base_dir))
+    fitted = model.train_forest(split.where("side = 'train'"))
+    fitted.write().overwrite().save(f"{work_dir(spark, 'aqi-forest')}/model")
+    return model.evaluate_forest(fitted, split)
+
+
+def holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the test side with a freshly fitted forest and export (city, aqi, prediction) as CSV."""
+    split = model.train_test_split(model_input(spark, base_dir))
+    fitted = model.train_forest(split.where("side = 'train'"))
+    scored = model.predict(fitted, split.where("side = 'test'"))
+    out = f"{work_dir(spark, 'holdout-predictions')}/csv"
+    scored.select("city", "aqi", "prediction").write.mode("overwrite").option("header", True).csv(out)
+    return scored
+
+
+def prediction_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.prediction_rmse(model.stand_in_predictions(readings(spark, base_dir)))
+
+
+def prediction_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.prediction_report(model.stand_in_predictions(readings(spark, base_dir)))
+
+
+def prediction_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.prediction_series(model.stand_in_predictions(readings(spark, base_dir)))
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print("usage: python -m hazeline.queries NAME BASE_DIR", file=sys.stderr)
