@@ -14,9 +14,14 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.operators import advisory, grades, marts, model, recent, reports
+from hazeline.functions.frames import consecutive_ids
+from hazeline.plans.incremental import CrawlMerge
 from hazeline.session import work_dir
+from hazeline.sources.files import stream_parquet
+from hazeline.streaming import crawl, updates
 from hazeline.sources import csv_lines
 
 
@@ -302,6 +307,76 @@ def prediction_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.prediction_series(model.stand_in_predictions(readings(spark, base_dir)))
 
 
+# --- update log and streams
+
+
+def source_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def decode_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.decode_updates(read_source(spark, base_dir, "aqi_updates"))
+
+
+def latest_aqi_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the whole log into the serving table (checkpointed) and return its final state."""
+    work = work_dir(spark, "latest-aqi")
+    log = updates.read_log_stream(spark, source_path(base_dir, "aqi_updates"))
+    query, serving = updates.run_latest_per_city(spark, log, work)
+    query.awaitTermination()
+    return serving.read()
+
+
+def raw_update_tap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy the raw log to a second, exactly-once Parquet sink and return what it holds."""
+    work = work_dir(spark, "raw-tap")
+    query = updates.run_raw_tap(updates.read_log_stream(spark, source_path(base_dir, "aqi_updates")), work)
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/tap").select("log_offset", "broker_ts", "payload")
+
+
+def latest_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.latest_update(latest_aqi_per_city(spark, base_dir))
+
+
+def stream_seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly AQI numbered by city, year and month, every row marked unsent."""
+    mart = marts.monthly_aqi(readings(spark, base_dir))
+    return consecutive_ids(mart, "city", ["year", "month"]).select(
+        "id", "city", "year", "month", "month_aqi", F.lit(0).alias("processed")
+    )
+
+
+def publish_month_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the seed rows append-only, stream each once as a city-keyed JSON message, return the sink."""
+    work = work_dir(spark, "publish")
+    export = f"{work}/export"
+    stream_seed_rows(spark, base_dir).write.mode("append").parquet(export)
+    seed_stream = spark.readStream.schema(spark.read.parquet(export).schema).parquet(export)
+    query = updates.run_publisher(seed_stream, work)
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/messages").select(
+        "id", "city", "year", "month", "month_aqi", "msg_key", "payload"
+    )
+
+
+def stream_monthly_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed crawl lines into the monthly AQI mart and return the final mart."""
+    work = work_dir(spark, "monthly-stream")
+    path = source_path(base_dir, "aqi_csv_rows")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    queries_, mart = crawl.run_monthly_stream(spark, stream_parquet(spark, reader, path), work)
+    for query in queries_:
+        query.awaitTermination()
+    return mart.read()
+
+
+def merge_crawl_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply every landed file not yet applied to a fresh readings table and return it."""
+    merge = CrawlMerge(spark, work_dir(spark, "crawl-merge"))
+    return merge.run(read_source(spark, base_dir, "aqi_csv_rows"))
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print("usage: python -m hazeline.queries NAME BASE_DIR", file=sys.stderr)
