@@ -22,7 +22,8 @@ from hazeline.plans.incremental import CrawlMerge
 from hazeline.session import work_dir
 from hazeline.sources.files import stream_parquet
 from hazeline.streaming import crawl, updates
-from hazeline.sources import csv_lines
+from hazeline.plans.refresh import refresh_marts as refresh_mart_tables
+from hazeline.sources import csv_files, csv_lines, pages
 
 
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -54,6 +55,40 @@ def load_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_lines.load_quality_report(read_source(spark, base_dir, "aqi_csv_rows"))
 
 
+def extract_page_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.extract_page_readings(read_source(spark, base_dir, "aqi_pages"))
+
+
+def page_extraction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.page_extraction_counts(read_source(spark, base_dir, "aqi_pages"))
+
+
+def readings_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings with a unique 64-bit id (increasing within a partition, not consecutive)."""
+    return readings(spark, base_dir).select(F.monotonically_increasing_id().alias("id"), "*")
+
+
+def export_readings_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the readings as a headed CSV folder (overwrite) and return the rows read back."""
+    path = f"{work_dir(spark, 'readings-csv')}/csv"
+    csv_files.write_readings_csv(readings(spark, base_dir), path, mode="overwrite")
+    return csv_files.read_readings_csv(spark, path)
+
+
+def read_inferred_model_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the readings as CSV, then read the model input back with inferred column types."""
+    path = f"{work_dir(spark, 'model-csv')}/csv"
+    csv_files.write_readings_csv(readings(spark, base_dir), path, mode="overwrite")
+    return csv_files.read_csv_inferred(spark, path)
+
+
+def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the ten mart tables of a database kept under the shared work folder."""
+    work = work_dir(spark, "marts")
+    database = "hazeline_marts_" + work.rsplit("-", 1)[1]
+    return refresh_mart_tables(spark, readings(spark, base_dir), database, location=f"{work}/{database}.db")
+
+
 # --- marts
 
 
