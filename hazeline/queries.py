@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators import advisory, grades, marts, model, recent, reports
-from hazeline.functions.frames import consecutive_ids
+from hazeline.functions.frames import consecutive_ids, spread
 from hazeline.plans.incremental import CrawlMerge
 from hazeline.session import work_dir
 from hazeline.sources.files import stream_parquet
@@ -26,9 +26,21 @@ from hazeline.plans.refresh import refresh_marts as refresh_mart_tables
 from hazeline.sources import csv_files, csv_lines, pages
 
 
+# Unique key of each source table (used to spread single-split inputs over all cores).
+SOURCE_KEYS = {
+    "aqi_csv_rows": ["src_file", "line_no"],
+    "aqi_updates": ["log_offset"],
+    "aqi_pages": ["page_id"],
+    "city_codes": ["city"],
+    "weather_payloads": ["payload_id"],
+    "questions": ["question_id"],
+}
+
+
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One raw source table of ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df, SOURCE_KEYS[name]) if name in SOURCE_KEYS else df
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,24 +62,27 @@ def month_lines(rows: DataFrame) -> DataFrame:
 def update_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold new lines into one month's per-day winners and emit the month's mean AQI."""
     city, year, month = key
-    parts = []
+    winners: dict[int, tuple] = {}
     if state.exists:
         days, files, lines, aqis = state.get
-        parts.append(pd.DataFrame({"day": days, "src_file": files, "line_no": lines, "aqi": aqis}))
+        winners = {d: (f, n, a) for d, f, n, a in zip(days, files, lines, aqis)}
     for pdf in batches:
-        parts.append(pdf[["day", "src_file", "line_no", "aqi"]])
-    merged = pd.concat(parts, ignore_index=True)
-    winners = merged.sort_values(["day", "src_file", "line_no"]).drop_duplicates("day", keep="last")
-    aqi = pd.to_numeric(winners["aqi"], errors="coerce")
+        aqi_values = [None if pd.isna(a) else int(a) for a in pdf["aqi"].tolist()]
+        for d, f, n, a in zip(pdf["day"].tolist(), pdf["src_file"].tolist(), pdf["line_no"].tolist(), aqi_values):
+            held = winners.get(d)
+            if held is None or (f, n) > (held[0], held[1]):
+                winners[d] = (f, int(n), a)
+    ordered = sorted(winners)
     state.update(
         (
-            [int(d) for d in winners["day"]],
-            [str(f) for f in winners["src_file"]],
-            [int(n) for n in winners["line_no"]],
-            [None if pd.isna(a) else int(a) for a in aqi],
+            [int(d) for d in ordered],
+            [winners[d][0] for d in ordered],
+            [winners[d][1] for d in ordered],
+            [winners[d][2] for d in ordered],
         )
     )
-    mean = float(aqi.mean()) if aqi.notna().any() else None
+    present = [winners[d][2] for d in ordered if winners[d][2] is not None]
+    mean = float(sum(present)) / len(present) if present else None
     yield pd.DataFrame({"city": [city], "year": [int(year)], "month": [int(month)], "month_aqi": [mean]})
 
 

@@ -29,6 +29,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from hazeline.functions.frames import spread
 from hazeline.sources.files import stream_parquet
 from hazeline.sources.versioned import VersionedTable
 
@@ -81,34 +82,42 @@ def _local_time(text: Column) -> Column:
 
 
 def parse_updates(log: DataFrame) -> DataFrame:
-    """Every log record with its typed fields and a rejection ``reason`` (null when accepted)."""
+    """Every log record with its typed fields and a rejection ``reason`` (null when accepted).
+
+    The parsed record comes out of a one-element generator: Catalyst would
+    otherwise push the validity filter below the projection and parse each
+    JSON payload twice.
+    """
     j = F.from_json("payload", PAYLOAD_SCHEMA, STRICT_JSON)
-    parsed = log.select("log_offset", "payload", j.alias("j"))
+    parsed = log.select("log_offset", "payload", F.explode(F.array(j)).alias("j"))
     aqi_text = F.col("j.month_AQI")
     aqi = F.when(aqi_text.rlike(NUMBER), aqi_text.try_cast("double"))
     finite = ~F.isnan(aqi) & (F.abs(aqi) < F.lit(float("inf")))
-    typed = parsed.select(
-        "log_offset",
-        "payload",
-        F.col("j").isNull().alias("_null"),
-        F.col("j._corrupt").alias("_corrupt"),
-        F.col("j.city").alias("city"),
-        F.when(F.col("j.year").rlike(DIGITS), F.col("j.year").try_cast("int")).alias("year"),
-        F.when(F.col("j.month").rlike(DIGITS), F.col("j.month").try_cast("int")).alias("month"),
-        aqi_text.alias("_aqi_text"),
-        F.when(finite, aqi).alias("_aqi"),
-        _local_time(F.col("j.updatetime")).alias("updated_at"),
-    )
+    city = F.col("j.city")
+    year = F.when(F.col("j.year").rlike(DIGITS), F.col("j.year").try_cast("int"))
+    month = F.when(F.col("j.month").rlike(DIGITS), F.col("j.month").try_cast("int"))
+    value = F.when(finite, aqi)
+    updated_at = _local_time(F.col("j.updatetime"))
     reason = (
-        F.when(F.col("_null") | F.col("_corrupt").isNotNull(), "malformed")
-        .when(F.col("city").isNull() | (F.col("city") == ""), "no_city")
-        .when(F.col("year").isNull(), "bad_year")
-        .when(F.col("month").isNull(), "bad_month")
-        .when(F.col("_aqi_text").isNull(), "no_aqi")
-        .when(F.col("_aqi").isNull(), "bad_aqi")
-        .when(F.col("updated_at").isNull(), "bad_time")
+        F.when(F.col("j").isNull() | F.col("j._corrupt").isNotNull(), "malformed")
+        .when(city.isNull() | (city == ""), "no_city")
+        .when(year.isNull(), "bad_year")
+        .when(month.isNull(), "bad_month")
+        .when(aqi_text.isNull(), "no_aqi")
+        .when(value.isNull(), "bad_aqi")
+        .when(updated_at.isNull(), "bad_time")
+    )
+    typed = F.struct(
+        city.alias("city"),
+        year.alias("year"),
+        month.alias("month"),
+        F.round(value, 2).alias("avg_month_aqi"),
+        updated_at.alias("updated_at"),
+        reason.alias("reason"),
+    )
+    return parsed.select("log_offset", "payload", F.explode(F.array(typed)).alias("t")).select(
+        "log_offset", "payload", "t.*"
     )
-    return typed.withColumn("reason", reason).withColumn("avg_month_aqi", F.round(F.col("_aqi"), 2))
 
 
 def decode_updates(log: DataFrame) -> DataFrame:
@@ -169,13 +178,14 @@ def upsert_batch(serving: VersionedTable, quarantine_root: str):
     """A foreachBatch function: merge one micro-batch into the serving table, atomically."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_updates(batch)
+        parsed = parse_updates(spread(batch, ["log_offset"])).persist()
         parsed.where(F.col("reason").isNotNull()).select("log_offset", "reason", "payload").write.mode(
             "overwrite"
         ).parquet(f"{quarantine_root}/batch={batch_id}")
         accepted = parsed.where(F.col("reason").isNull()).select(*STATE_SCHEMA.fieldNames())
         previous = serving.read(serving.latest(below=batch_id))
         serving.write(merge_state(previous, latest_per_city(accepted)), batch_id)
+        parsed.unpersist()
 
     return apply
 
