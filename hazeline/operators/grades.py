@@ -109,3 +109,33 @@ HEALTH_ADVICE_SQL = with_readings(
   CASE WHEN aqi IS NULL THEN NULL WHEN aqi <= 150 THEN 'moderate' ELSE 'avoid' END AS outdoor
 FROM readings"""
 )
+
+
+def monthly_grade_days(readings: DataFrame) -> DataFrame:
+    """Days per AQI grade for each city and month (grades without days absent).
+
+    One aggregate with map-side combine; the grade comes from the AQI, not
+    from the published grade text.  Days with a null AQI are not counted.
+    """
+    return (
+        readings.where(F.col("aqi").isNotNull())
+        .select(
+            "city",
+            F.year("obs_date").alias("year"),
+            F.month("obs_date").alias("month"),
+            scales.aqi_level_index("aqi").alias("level_index"),
+        )
+        .groupBy("city", "year", "month", "level_index")
+        .agg(F.count(F.lit(1)).alias("days"))
+        .select("city", "year", "month", "level_index",
+                scales.label_of(F.col("level_index"), GRADES).alias("level"), "days")
+    )
+
+
+MONTHLY_GRADE_DAYS_SQL = with_readings(
+    f"""SELECT city, year, month, CAST(lvl AS INT) AS level_index, {_list_sql(GRADES)}[lvl] AS level,
+  CAST(count(*) AS BIGINT) AS days
+FROM (SELECT city, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+        {_grade_sql('aqi', scales.AQI_CUTS)} AS lvl FROM readings WHERE aqi IS NOT NULL)
+GROUP BY ALL"""
+)

@@ -101,6 +101,20 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_mart_tables(spark, readings(spark, base_dir), database, location=f"{work}/{database}.db")
 
 
+def load_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crawled lines that cannot be loaded, with src_file, line_no, city and reason."""
+    return csv_lines.quarantined_lines(read_source(spark, base_dir, "aqi_csv_rows"))
+
+
+def monthly_grade_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return grades.monthly_grade_days(readings(spark, base_dir))
+
+
+def update_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected update-log records per reason."""
+    return updates.rejection_counts(read_source(spark, base_dir, "aqi_updates"))
+
+
 # --- marts
 
 

@@ -262,3 +262,8 @@ SELECT src_file, CAST(count(*) AS BIGINT) AS lines,
   CAST(count(*) FILTER (WHERE day_rank > 1) AS BIGINT) AS superseded
 FROM flagged GROUP BY src_file
 """
+
+QUARANTINED_LINES_SQL = (
+    _TYPED_LINES_SQL
+    + "SELECT src_file, line_no, city, 'bad_date' AS reason FROM parsed WHERE obs_date IS NULL"
+)

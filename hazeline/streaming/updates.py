@@ -294,3 +294,10 @@ ORDER BY updated_at DESC, city LIMIT 1
 """
 
 RAW_UPDATE_TAP_SQL = "SELECT log_offset, broker_ts, payload FROM aqi_updates"
+
+
+def rejection_counts(log: DataFrame) -> DataFrame:
+    """Rejected update-log records per reason, with the first and last offset of each."""
+    return rejected_updates(log).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n"), F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset")
+    )

@@ -69,3 +69,18 @@ def test_page_parameter_rules(spark):
     assert queries.readings_page(spark, base, " 3 ").first().page == min(3, pages)
     assert queries.readings_page(spark, base, "-2").first().page == pages
     assert queries.readings_page(spark, base, None).first().page == 1
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quarantine_matches_reference_sql(spark, sf):
+    base = data_dir(sf)
+    assert_matches_sql(queries.load_quarantine(spark, base), csv_lines.QUARANTINED_LINES_SQL, base)
+
+
+def test_rejection_counts_cover_every_rejected_record(spark):
+    base = data_dir("odd")
+    counts = queries.update_rejections(spark, base).collect()
+    total = sum(r.n for r in counts)
+    log = queries.read_source(spark, base, "aqi_updates")
+    assert total + queries.decode_updates(spark, base).count() == log.count()
+    assert {r.reason for r in counts} <= {"malformed", "no_city", "bad_year", "bad_month", "no_aqi", "bad_aqi", "bad_time"}

@@ -39,3 +39,9 @@ CASES = [
 def test_report_matches_reference_sql(spark, sf, name, sql):
     base = data_dir(sf)
     assert_matches_sql(getattr(queries, name)(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_grade_days_match_reference_sql(spark, sf):
+    base = data_dir(sf)
+    assert_matches_sql(queries.monthly_grade_days(spark, base), grades.MONTHLY_GRADE_DAYS_SQL, base)
