@@ -120,11 +120,12 @@ def complete_readings(readings: DataFrame) -> DataFrame:
 def load_quality_report(rows: DataFrame) -> DataFrame:
     """Per landing file: lines, header lines, bad dates and values, repeats and superseded lines.
 
-    ``repeated_lines`` counts data lines whose eleven cells equal those of an
-    earlier line anywhere in the table, and ``superseded`` counts valid lines
-    that lose their (city, obs_date) to a later crawl.  In a group of equal
-    lines (or of lines of one day) every line but the first (or the winner)
-    counts, so per file the count is its lines minus the groups it leads.
+    ``repeated_lines`` counts data lines whose eleven cells equal those of a
+    line at a smaller (src_file, line_no) anywhere in the table, and
+    ``superseded`` counts valid lines that lose their (city, obs_date) to a
+    line at a greater position.  In a group of equal lines (or of lines of
+    one day) every line but those at the first (or winning) position counts,
+    so per file the count is its lines minus the group leaders it holds.
     Everything is an aggregate with map-side combine: a group of copies
     holding a large share of the table never lands in one task.
     """
@@ -153,18 +154,27 @@ def load_quality_report(rows: DataFrame) -> DataFrame:
         F.count_if(data & F.col("_obs_date").isNotNull()).alias("_dated_lines"),
     )
     lines = flagged.where(data)
+    # Exact copies of one line (same src_file and line_no) collapse first;
+    # the leaders of a group are all copies at its smallest (or, for a day,
+    # greatest) position, since no line there has a strictly smaller one.
+    positions = lines.groupBy(*DATA_CELLS, "src_file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    key = F.struct("src_file", "line_no")
     first_copies = (
-        lines.groupBy(*DATA_CELLS)
-        .agg(F.min(F.struct("src_file", "line_no")).alias("_first"))
-        .groupBy(F.col("_first.src_file").alias("src_file"))
-        .agg(F.count(F.lit(1)).alias("_leads"))
+        positions.groupBy(*DATA_CELLS)
+        .agg(F.min_by(F.struct(key.alias("k"), F.col("_copies").alias("c")), key).alias("_first"))
+        .groupBy(F.col("_first.k.src_file").alias("src_file"))
+        .agg(F.sum("_first.c").alias("_leads"))
     )
-    day_winners = (
+    day_positions = (
         lines.where(F.col("_obs_date").isNotNull())
-        .groupBy("city", "_obs_date")
-        .agg(F.max(F.struct("src_file", "line_no")).alias("_win"))
-        .groupBy(F.col("_win.src_file").alias("src_file"))
-        .agg(F.count(F.lit(1)).alias("_wins"))
+        .groupBy("city", "_obs_date", "src_file", "line_no")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    day_winners = (
+        day_positions.groupBy("city", "_obs_date")
+        .agg(F.max_by(F.struct(key.alias("k"), F.col("_copies").alias("c")), key).alias("_win"))
+        .groupBy(F.col("_win.k.src_file").alias("src_file"))
+        .agg(F.sum("_win.c").alias("_wins"))
     )
     return (
         per_file.join(first_copies, "src_file", "left")
@@ -245,11 +255,11 @@ WITH lines AS (
       OR (pm10_text IS NULL OR pm10_text IN ('', '-')) OR (so2_text IS NULL OR so2_text IN ('', '-'))
       OR (no2_text IS NULL OR no2_text IN ('', '-')) OR (co_text IS NULL OR co_text IN ('', '-'))
       OR (o3_text IS NULL OR o3_text IN ('', '-')) AS missing,
-    CASE WHEN NOT is_header THEN row_number() OVER (
+    CASE WHEN NOT is_header THEN rank() OVER (
       PARTITION BY is_header, city, date_text, aqi_text, quality_text, rank_text, pm25_text, pm10_text,
                    so2_text, no2_text, co_text, o3_text
       ORDER BY src_file, line_no) END AS copy_rank,
-    CASE WHEN NOT is_header AND obs_date IS NOT NULL THEN row_number() OVER (
+    CASE WHEN NOT is_header AND obs_date IS NOT NULL THEN rank() OVER (
       PARTITION BY is_header, obs_date IS NULL, city, obs_date ORDER BY src_file DESC, line_no DESC) END AS day_rank
   FROM lines
 )

@@ -84,3 +84,15 @@ def test_rejection_counts_cover_every_rejected_record(spark):
     log = queries.read_source(spark, base, "aqi_updates")
     assert total + queries.decode_updates(spark, base).count() == log.count()
     assert {r.reason for r in counts} <= {"malformed", "no_city", "bad_year", "bad_month", "no_aqi", "bad_aqi", "bad_time"}
+
+
+def test_quality_counts_with_copied_positions(spark):
+    line = ("A", "2025-01-05", "57", "良", "3", "20", "30", "4", "5", "0.5", "60")
+    lines = [
+        ("f1", 1, *line), ("f1", 1, *line),  # two copies of one line: neither repeats the other
+        ("f2", 1, *line),                    # repeats f1:1 and supersedes it for the day
+        ("f2", 2, "A", "2025-01-06", *line[2:]), ("f2", 2, "A", "2025-01-06", *line[2:]),
+    ]
+    got = {r.src_file: r for r in csv_lines.load_quality_report(raw(spark, lines)).collect()}
+    assert (got["f1"].lines, got["f1"].repeated_lines, got["f1"].superseded) == (2, 0, 2)
+    assert (got["f2"].lines, got["f2"].repeated_lines, got["f2"].superseded) == (3, 1, 0)
