@@ -82,24 +82,31 @@ def label_of(index: Column, labels: Sequence[str]) -> Column:
     return F.try_element_at(F.array(*[F.lit(x) for x in labels]), index)
 
 
-def band(value: Column | str, edges: Sequence[float], labels: Sequence[str], other: str) -> Column:
-    """Left-closed bands ``edges[i] <= value < edges[i+1]``; anything else is ``other``."""
+def band(value: Column | str, edges: Sequence[float], labels: Sequence[str], other: str,
+         invalid: str | None = None) -> Column:
+    """Left-closed bands ``edges[i] <= value < edges[i+1]``; anything else is ``other``.
+
+    By default null and values below the first edge also fall into ``other``
+    (the top band); give ``invalid`` to label them separately.
+    """
     if len(labels) != len(edges) - 1:
         raise ValueError("left-closed bands need one label per pair of edges")
     value = _col(value)
     expr = None
+    if invalid is not None:
+        expr = F.when(value.isNull() | (value < F.lit(edges[0])), F.lit(invalid))
     for lo, hi, label in zip(edges[:-1], edges[1:], labels):
         cond = (value >= F.lit(lo)) & (value < F.lit(hi))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(other))
 
 
-def co_band(co: Column | str = "co") -> Column:
-    return band(co, CO_EDGES, CO_LABELS, CO_TOP)
+def co_band(co: Column | str = "co", invalid: str | None = None) -> Column:
+    return band(co, CO_EDGES, CO_LABELS, CO_TOP, invalid)
 
 
-def o3_band(o3: Column | str = "o3") -> Column:
-    return band(o3, O3_EDGES, O3_LABELS, O3_TOP)
+def o3_band(o3: Column | str = "o3", invalid: str | None = None) -> Column:
+    return band(o3, O3_EDGES, O3_LABELS, O3_TOP, invalid)
 
 
 def aqi_level_index(aqi: Column | str = "aqi") -> Column:

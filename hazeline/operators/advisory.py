@@ -91,13 +91,18 @@ def latest_weather_per_code(weather: DataFrame) -> DataFrame:
     return weather.groupBy("adcode").agg(newest.alias("w")).select("adcode", *[F.col(f"w.{c}").alias(c) for c in cols])
 
 
-def city_weather(cities: DataFrame, city_codes: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each city's exact-text area code (or null) and its newest current weather (or nulls)."""
+def city_weather(cities: DataFrame, city_codes: DataFrame, weather: DataFrame,
+                 default_code: str | None = None) -> DataFrame:
+    """Each city's exact-text area code (or null) and its newest current weather (or nulls).
+
+    A city without a code gets no weather unless ``default_code`` is given.
+    """
     codes = city_codes.select("city", "adcode")
+    with_codes = cities.select("city").distinct().join(codes, "city", "left")
+    if default_code is not None:
+        with_codes = with_codes.withColumn("adcode", F.coalesce(F.col("adcode"), F.lit(default_code)))
     return (
-        cities.select("city")
-        .distinct()
-        .join(codes, "city", "left")
+        with_codes
         .join(latest_weather_per_code(weather), "adcode", "left")
         .select("city", "adcode", "fetched_at", *WEATHER_FIELDS)
     )

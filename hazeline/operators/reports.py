@@ -134,8 +134,15 @@ def numbered_monthly_pm(pm: DataFrame) -> DataFrame:
     )
 
 
-def city_year_series(pm: DataFrame) -> DataFrame:
-    """Monthly particulate means labelled '{month}月', in month order within city and year."""
+def city_year_series(pm: DataFrame, city: str | None = None, year: int | None = None) -> DataFrame:
+    """Monthly particulate means labelled '{month}月', in month order within city and year.
+
+    ``city`` and ``year`` optionally keep one city and/or year.
+    """
+    if city is not None:
+        pm = pm.where(F.col("city") == city)
+    if year is not None:
+        pm = pm.where(F.col("year") == year)
     return pm.select(
         "city",
         "year",

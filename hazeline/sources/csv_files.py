@@ -54,3 +54,63 @@ def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV folder with column types inferred from the values (an extra pass)."""
     return spark.read.option("header", True).option("inferSchema", True).option("multiLine", True).csv(path)
+
+
+# Header words of a landing CSV file and the text cell each one fills.  The
+# extractor writes ``city,date,AQI,airQuality,rank,PM2.5,PM10,So2,No2,Co,O3``;
+# older loaders expect ``airQuality`` before ``AQI`` and ``PM`` for PM2.5.
+# Binding by header word makes both orders load the same way.
+HEADER_CELLS = {
+    "city": "city",
+    "date": "date_text",
+    "AQI": "aqi_text",
+    "airQuality": "quality_text",
+    "rank": "rank_text",
+    "PM2.5": "pm25_text",
+    "PM": "pm25_text",
+    "PM10": "pm10_text",
+    "So2": "so2_text",
+    "No2": "no2_text",
+    "Co": "co_text",
+    "O3": "o3_text",
+}
+LINE_CELLS = ["city", "date_text", "aqi_text", "quality_text", "rank_text", "pm25_text", "pm10_text",
+              "so2_text", "no2_text", "co_text", "o3_text"]
+
+
+def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landing CSV files as crawled lines: src_file, line_no and the eleven text cells.
+
+    Cells are bound by header word (a leading byte-order mark is ignored),
+    never by position.  The first header line of each file is consumed by
+    the reader; repeated header lines inside a file stay as lines and are
+    dropped by the loader.  ``line_no`` numbers a file's data lines from 2 in
+    file order (the header is line 1), within each file only.
+    """
+    from pyspark.sql import Window
+
+    raw = (
+        spark.read.option("header", True)
+        .option("encoding", "UTF-8")
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    named = {}
+    for column in raw.columns:
+        word = column.lstrip("\ufeff").strip()
+        if word in HEADER_CELLS and HEADER_CELLS[word] not in named:
+            named[HEADER_CELLS[word]] = F.col(f"`{column}`")
+    missing = [c for c in LINE_CELLS if c not in named]
+    if missing:
+        raise ValueError(f"landing CSV header lacks cells for {missing}")
+    ordered = raw.select(
+        F.input_file_name().alias("src_file"),
+        F.monotonically_increasing_id().alias("_order"),
+        *[named[c].alias(c) for c in LINE_CELLS],
+    )
+    within_file = Window.partitionBy("src_file").orderBy("_order")
+    return ordered.select(
+        "src_file", (F.row_number().over(within_file) + 1).cast("bigint").alias("line_no"), *LINE_CELLS
+    )

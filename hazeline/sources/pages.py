@@ -60,7 +60,7 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return keep_latest(pages, ["page_url"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
+def page_rows(pages: DataFrame, cell_order: list[str] = CELL_ORDER) -> DataFrame:
     """Every data row of the latest fetches, typed, with a status.
 
     ``status`` is ``ok``, ``short_row`` (fewer than ten cells) or
@@ -83,7 +83,9 @@ def page_rows(pages: DataFrame) -> DataFrame:
         "cells",
         F.when(F.size("cells") < CELLS_PER_ROW, F.lit("short_row")).alias("_short"),
     )
-    cell = {name: F.col("cells")[i] for i, name in enumerate(CELL_ORDER)}
+    if sorted(cell_order) != sorted(CELL_ORDER):
+        raise ValueError(f"cell_order must name each of {CELL_ORDER} once")
+    cell = {name: F.col("cells")[i] for i, name in enumerate(cell_order)}
     typed = typed.select(
         "page_id",
         "city",
@@ -104,9 +106,13 @@ def page_rows(pages: DataFrame) -> DataFrame:
     return typed.withColumn("status", status).drop("_short").unionByName(no_table, allowMissingColumns=True)
 
 
-def extract_page_readings(pages: DataFrame) -> DataFrame:
-    """Typed daily readings of every loadable table row of the latest page fetches."""
-    return page_rows(pages).where(F.col("status") == "ok").select(
+def extract_page_readings(pages: DataFrame, cell_order: list[str] = CELL_ORDER) -> DataFrame:
+    """Typed daily readings of every loadable table row of the latest page fetches.
+
+    ``cell_order`` names the readings column of each of the ten cells; by
+    default date, grade, AQI, rank, PM2.5, PM10, SO2, NO2, CO, O3.
+    """
+    return page_rows(pages, cell_order).where(F.col("status") == "ok").select(
         "page_id", "city", "obs_date", "quality", "aqi", "aqi_rank", "pm25", "pm10", "so2", "no2", "co", "o3"
     )
 

@@ -61,3 +61,28 @@ def test_refresh_replaces_every_mart(spark, tmp_path):
     assert spark.catalog.tableExists(f"{db}.city_avg_aqi__v1") and spark.catalog.tableExists(f"{db}.city_avg_aqi__v2")
     plan = spark.sql(f"SHOW CREATE TABLE {db}.city_avg_aqi").first()[0]
     assert "city_avg_aqi__v2" in plan
+
+
+def test_landing_csv_files_bind_by_header(spark, tmp_path):
+    # Made-up landing files: a byte-order mark, a header repeated before each city block,
+    # and the two column orders crawls have used.
+    first = (
+        "\ufeffcity,date,AQI,airQuality,rank,PM2.5,PM10,So2,No2,Co,O3\n"
+        "A,2025-01-01,57,良,3,20,30,4,5,0.5,60\n"
+        "city,date,AQI,airQuality,rank,PM2.5,PM10,So2,No2,Co,O3\n"
+        "B,2025-01-01,-,,9,1,2,3,4,-0.1,-5\n"
+    )
+    second = (
+        "city,date,airQuality,AQI,rank,PM,PM10,So2,No2,Co,O3\n"
+        "A,2025-01-01,优,42,3,20,30,4,5,0.5,60\n"
+    )
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "aqi_001.csv").write_text(first, encoding="utf-8")
+    (folder / "aqi_002.csv").write_text(second, encoding="utf-8")
+    lines = csv_files.read_landing_csv(spark, str(folder))
+    assert {(r.src_file.rsplit("/", 1)[1], r.line_no, r.city) for r in lines.collect()} == {
+        ("aqi_001.csv", 2, "A"), ("aqi_001.csv", 3, "city"), ("aqi_001.csv", 4, "B"), ("aqi_002.csv", 2, "A")}
+    got = {r.city: r for r in csv_lines.load_readings(lines).collect()}
+    assert (got["A"].aqi, got["A"].quality) == (42, "优")
+    assert (got["B"].aqi, got["B"].quality, got["B"].co, got["B"].o3) == (None, None, -0.1, -5)
