@@ -31,7 +31,6 @@ SOURCE_KEYS = {
     "aqi_csv_rows": ["src_file", "line_no"],
     "aqi_updates": ["log_offset"],
     "aqi_pages": ["page_id"],
-    "city_codes": ["city"],
     "weather_payloads": ["payload_id"],
     "questions": ["question_id"],
 }

@@ -27,6 +27,7 @@ def test_advisory_matches_reference_sql(spark, sf, name, sql):
 
 
 def test_intent_order_and_normalisation(spark):
+    # Made-up user questions for the test.
     texts = {
         1: "现在怎么样", 2: "PM2.5高吗", 3: "PM10高吗", 4: "明天会好转吗", 5: "要戴口罩吗",
         6: "会下雨吗", 7: "哪个城市最好", 8: "为什么有霾", 9: "过去一周的记录", 10: "你好",

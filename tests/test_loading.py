@@ -39,6 +39,8 @@ HEADER = ["city", "date", "AQI", "airQuality", "rank", "PM2.5", "PM10", "So2", "
 
 
 def test_edge_lines(spark):
+    # Made-up crawled lines for the test, deliberately corrupted: BOM header, impossible and
+    # slashed dates, full-width digits, a letter O for zero, a truncated line and a later re-crawl.
     lines = [
         ("f1", 1, "\ufeffcity", *HEADER[1:]),
         ("f1", 2, "A", "2025-1-5", "57", "良", "3", "20", "30", "4", "5", "0.5", "60"),

@@ -22,6 +22,8 @@ HEADER_ROW = "<tr><td>日期</td><td>质量等级</td><td>AQI</td><td>排名</td
 
 
 def test_dirty_page_cells(spark):
+    # A made-up page for the test with upper-case tags, attributes, links, spans, entities,
+    # a short row, an impossible date and an extra cell; plus a made-up error page.
     page = (
         "<html><TABLE class='b'>" + HEADER_ROW
         + "<TR><TD class=\"c\">\n  <a href='/d'>2025-01-02</a>\n</TD><td><span style='x'>&#20248;</span></td>"

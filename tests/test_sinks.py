@@ -13,6 +13,7 @@ from hazeline.plans.refresh import refresh_marts
 from hazeline.schema import READINGS_SCHEMA
 from hazeline.sources import csv_files, csv_lines
 
+# Made-up readings for the test: text with commas, quotes, a line break and a trailing space.
 ODD_ROWS = [
     ("A,B", dt.date(2025, 1, 1), '良 "quoted"', -5, None, 0, 1, 2, 3, -0.25, -1),
     ("line\nbreak", dt.date(2024, 12, 31), None, None, None, None, None, None, None, None, None),
@@ -86,3 +87,23 @@ def test_landing_csv_files_bind_by_header(spark, tmp_path):
     got = {r.city: r for r in csv_lines.load_readings(lines).collect()}
     assert (got["A"].aqi, got["A"].quality) == (42, "优")
     assert (got["B"].aqi, got["B"].quality, got["B"].co, got["B"].o3) == (None, None, -0.1, -5)
+
+
+def test_load_job_writes_tables_and_reports(spark, tmp_path):
+    from hazeline.plans.load import load_readings_table, write_stream_seed
+
+    base = data_dir("odd")
+    rows = queries.read_source(spark, base, "aqi_csv_rows")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS load_test LOCATION '{tmp_path}/load_test.db'")
+    report = load_readings_table(spark, rows, "load_test.readings", "load_test.quarantine").first()
+    parsed = csv_lines.parse_lines(rows)
+    assert report.lines_read == rows.count()
+    assert report.header_lines == parsed.where("reason = 'header'").count()
+    assert report.quarantined == spark.table("load_test.quarantine").count() == csv_lines.quarantined_lines(rows).count()
+    assert_same_rows(spark.table("load_test.readings"), rows_of(csv_lines.load_readings(rows)))
+    seed = queries.stream_seed_rows(spark, base)
+    export = str(tmp_path / "export")
+    write_stream_seed(seed, "load_test.seed", export)
+    write_stream_seed(seed, "load_test.seed", export)
+    assert spark.table("load_test.seed").count() == seed.count()
+    assert spark.read.parquet(export).count() == 2 * seed.count()

@@ -41,6 +41,8 @@ def _log(spark, payloads):
 
 
 def test_decode_edge_messages(spark):
+    # Made-up update messages for the test, some deliberately broken (missing or null AQI,
+    # not JSON, NaN, an impossible time).
     msgs = [
         '{"id":1,"city":"A","year":2025,"month":2,"month_AQI":99.0,"updatetime":"2025-03-01 10:00:00"}',
         '{"id":2,"city":"A","year":2025,"month":1,"month_AQI":50.125,"updatetime":"2025-03-01 10:00:05"}',
