@@ -374,3 +374,28 @@ LEFT JOIN (SELECT city, count(*) AS rows, avg(aqi) AS mean_aqi FROM readings GRO
 
 
 REQUESTED_CITY_MEAN_AQI_SQL = _requested_sql()
+
+
+def weather_freshness(weather: DataFrame, latest: DataFrame, stale_after_days: int = 1) -> DataFrame:
+    """Per city: its newest weather answer's date against its latest reading's date.
+
+    ``lag_days`` is the reading day minus the weather day (null without
+    weather); ``stale`` is true when there is no weather or it is more than
+    ``stale_after_days`` days older than the latest reading.
+    """
+    joined = weather.select("city", "fetched_at").join(latest.select("city", "obs_date"), "city", "left")
+    lag = F.datediff(F.col("obs_date"), F.to_date("fetched_at"))
+    return joined.select(
+        "city",
+        "obs_date",
+        "fetched_at",
+        lag.alias("lag_days"),
+        (F.col("fetched_at").isNull() | (lag > stale_after_days)).alias("stale"),
+    )
+
+
+WEATHER_FRESHNESS_SQL = _weather_sql(
+    """SELECT x.city, l.obs_date, x.fetched_at, CAST(l.obs_date - CAST(x.fetched_at AS DATE) AS INT) AS lag_days,
+  x.fetched_at IS NULL OR (l.obs_date - CAST(x.fetched_at AS DATE)) > 1 AS stale
+FROM cwx x LEFT JOIN latest l ON l.city = x.city"""
+)

@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.operators import advisory, grades, marts, model, recent, reports
+from hazeline.operators import advisory, grades, marts, model, quality, recent, reports
 from hazeline.functions.frames import consecutive_ids, spread
 from hazeline.plans.incremental import CrawlMerge
 from hazeline.session import work_dir
@@ -437,6 +437,22 @@ def merge_crawl_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.run(read_source(spark, base_dir, "aqi_csv_rows"))
 
 
+# --- cross-checks
+
+
+def reading_source_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and day in both the CSV crawl and the fetched pages: do the two agree."""
+    return quality.reading_source_agreement(readings(spark, base_dir), extract_page_readings(spark, base_dir))
+
+
+def monthly_trend_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.monthly_trend_change(marts.monthly_aqi(readings(spark, base_dir)))
+
+
+def weather_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return advisory.weather_freshness(city_weather(spark, base_dir), latest_reading(spark, base_dir))
+
+
 def main(argv: list[str]) -> int:
     if len(argv) != 3:
         print("usage: python -m hazeline.queries NAME BASE_DIR", file=sys.stderr)
