@@ -25,13 +25,35 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional sizing for large clusters and inputs: start shuffles wide and
+# let adaptive execution coalesce them to about 256 MB each, read files in
+# 256 MB splits, split a skewed join partition once it is 4x the median and
+# over 512 MB, and broadcast only sides measured under 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8192",
+}
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "hazeline", extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings (``master`` only for local runs)."""
+                  app_name: str = "hazeline", extra: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """A session with the recommended settings (``master`` only for local runs).
+
+    ``cluster=True`` adds the sizing for large inputs in ``CLUSTER_CONF``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
