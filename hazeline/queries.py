@@ -82,8 +82,13 @@ def readings_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_readings_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the readings as a headed CSV folder (overwrite) and return the rows read back."""
     path = f"{work_dir(spark, 'readings-csv')}/csv"
-    csv_files.write_readings_csv(readings(spark, base_dir), path, mode="overwrite")
-    return csv_files.read_readings_csv(spark, path)
+    rows = readings(spark, base_dir)
+    csv_files.write_readings_csv(rows, path, mode="overwrite")
+    back = csv_files.read_readings_csv(spark, path)
+    written, read = rows.count(), back.count()
+    if written != read:
+        raise RuntimeError(f"CSV export wrote {written} rows but {read} were read back")
+    return back
 
 
 def read_inferred_model_csv(spark: SparkSession, base_dir: str) -> DataFrame:
