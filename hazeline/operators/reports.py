@@ -32,7 +32,7 @@ def good_days_leaderboard(good_days: DataFrame) -> DataFrame:
         "city",
         "good_days",
         F.row_number().over(ranked).alias("position"),
-        F.coalesce(F.try_divide(F.col("good_days") * 100.0, best), F.lit(0.0)).alias("pct_of_best"),
+        F.coalesce(F.try_divide(F.col("good_days").cast("double"), best) * 100.0, F.lit(0.0)).alias("pct_of_best"),
     )
 
 
@@ -190,7 +190,7 @@ def _with_good_days(sql: str) -> str:
 GOOD_DAYS_LEADERBOARD_SQL = _with_good_days(
     """SELECT year, month, city, good_days,
   CAST(row_number() OVER (PARTITION BY year, month ORDER BY good_days DESC, city) AS INT) AS position,
-  coalesce(good_days * 100.0 / nullif(max(good_days) OVER (PARTITION BY year, month), 0), 0.0)::DOUBLE AS pct_of_best
+  coalesce(CAST(good_days AS DOUBLE) / nullif(max(good_days) OVER (PARTITION BY year, month), 0) * 100.0, 0.0)::DOUBLE AS pct_of_best
 FROM good"""
 )
 
