@@ -86,3 +86,44 @@ FROM (SELECT a.city, a.obs_date, list_filter([{diffs}], lambda x: x IS NOT NULL)
 
 
 READING_SOURCE_AGREEMENT_SQL = _agreement_sql()
+
+
+def city_coverage_gaps(readings: DataFrame) -> DataFrame:
+    """Per city and month, from its first to its last reading month: days covered and missing.
+
+    Months without any reading appear with 0 days covered, which tells a
+    missing crawl from a gap in the data.  Each city's month list is a
+    ``sequence`` over its own span (bounded by the months it covers), joined
+    to the per-month day counts on (city, month).
+    """
+    month_start = F.trunc("obs_date", "month")
+    per_month = readings.groupBy("city", month_start.alias("month_start")).agg(
+        F.count(F.lit(1)).alias("days_covered")
+    )
+    spans = per_month.groupBy("city").agg(F.min("month_start").alias("_first"), F.max("month_start").alias("_last"))
+    months = spans.select(
+        "city", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    )
+    days_in_month = F.dayofmonth(F.last_day("month_start"))
+    return (
+        months.join(per_month, ["city", "month_start"], "left")
+        .select(
+            "city",
+            F.year("month_start").alias("year"),
+            F.month("month_start").alias("month"),
+            days_in_month.alias("days_in_month"),
+            F.coalesce(F.col("days_covered"), F.lit(0)).cast("bigint").alias("days_covered"),
+        )
+        .withColumn("days_missing", (F.col("days_in_month") - F.col("days_covered")).cast("bigint"))
+    )
+
+
+CITY_COVERAGE_GAPS_SQL = with_readings(
+    """SELECT m.city, CAST(year(m.ms) AS INT) AS year, CAST(month(m.ms) AS INT) AS month,
+  CAST(day(last_day(m.ms)) AS INT) AS days_in_month, CAST(coalesce(c.n, 0) AS BIGINT) AS days_covered,
+  CAST(day(last_day(m.ms)) - coalesce(c.n, 0) AS BIGINT) AS days_missing
+FROM (SELECT city, CAST(unnest(generate_series(min(ms), max(ms), INTERVAL 1 MONTH)) AS DATE) AS ms
+      FROM (SELECT city, date_trunc('month', obs_date) AS ms FROM readings) GROUP BY city) m
+LEFT JOIN (SELECT city, CAST(date_trunc('month', obs_date) AS DATE) AS ms, count(*) AS n FROM readings GROUP BY ALL) c
+  ON c.city = m.city AND c.ms = m.ms"""
+)

@@ -454,6 +454,10 @@ def monthly_trend_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.monthly_trend_change(marts.monthly_aqi(readings(spark, base_dir)))
 
 
+def city_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.city_coverage_gaps(readings(spark, base_dir))
+
+
 def weather_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     return advisory.weather_freshness(city_weather(spark, base_dir), latest_reading(spark, base_dir))
 

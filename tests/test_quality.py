@@ -15,6 +15,7 @@ CASES = [
     ("reading_source_agreement", quality.READING_SOURCE_AGREEMENT_SQL),
     ("monthly_trend_change", quality.MONTHLY_TREND_CHANGE_SQL),
     ("weather_freshness", advisory.WEATHER_FRESHNESS_SQL),
+    ("city_coverage_gaps", quality.CITY_COVERAGE_GAPS_SQL),
 ]
 
 
@@ -39,3 +40,11 @@ def test_trend_runs(spark):
     df = spark.createDataFrame([("A", 2025, m, v) for m, v in means], "city string, year int, month int, month_aqi double")
     got = [(r.month, r.direction, r.run) for r in quality.monthly_trend_change(df).orderBy("month").collect()]
     assert got == [(1, None, None), (2, "up", 1), (3, "up", 2), (4, "down", 1), (5, "flat", 1), (6, None, None), (7, None, None)]
+
+
+def test_coverage_includes_empty_months(spark):
+    rows = [("A", dt.date(2024, 12, 31), None, 1, 1, 1, 1, 1, 1, 0.1, 1),
+            ("A", dt.date(2025, 2, 1), None, 1, 1, 1, 1, 1, 1, 0.1, 1)]
+    got = [(r.year, r.month, r.days_in_month, r.days_covered, r.days_missing)
+           for r in quality.city_coverage_gaps(spark.createDataFrame(rows, READINGS_SCHEMA)).orderBy("year", "month").collect()]
+    assert got == [(2024, 12, 31, 1, 30), (2025, 1, 31, 0, 31), (2025, 2, 28, 1, 27)]
