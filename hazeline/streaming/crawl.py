@@ -1,29 +1,29 @@
 """Monthly mean AQI maintained incrementally as crawl files land.
 
-Landed lines are parsed as the loader does and grouped by
-(city, year, month).  Each group's state holds that month's winning line
-per day (at most 31 entries): a later (src_file, line_no) replaces the
-stored line of its day, then the month's mean is emitted again.  So a late
-or revised line corrects its month instead of duplicating it, and the
-result does not depend on how lines are cut into micro-batches; the state
-lives in the stream checkpoint and survives a restart.
-
-Changed months are upserted into a versioned mart table once per batch.
-A second query quarantines lines without a valid date.
+Each micro-batch of landed lines is parsed as the loader does.  Its valid
+lines are reduced to one winner per (city, day) and appended to a state
+folder of immutable deltas partitioned by (year, month, batch).  For the
+months the batch touches, the current winner of every day is the line of
+the greatest (src_file, line_no) over all deltas of that month, read with
+partition pruning; those months' means are recomputed and replace their
+rows in a versioned mart table.  So a late or revised line corrects its
+month instead of duplicating it, and the result does not depend on how
+lines are cut into batches.
+
+A replayed batch overwrites only its own delta partitions (dynamic
+partition overwrite) and rewrites the same mart version, so a restart
+from the stream checkpoint changes nothing.  Invalid lines are written to
+a quarantine folder per batch.  All of it is JVM-side DataFrame work: no
+per-group Python, and no rewrite of days the batch does not touch.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from hazeline.functions.frames import keep_latest, spread
 from hazeline.sources.csv_lines import REASON_BAD_DATE, parse_lines
 from hazeline.sources.versioned import VersionedTable
 
@@ -35,11 +35,7 @@ MART_SCHEMA = StructType(
         StructField("month_aqi", DoubleType()),
     ]
 )
-DAY_STATE_SCHEMA = "days array<int>, files array<string>, lines array<bigint>, aqis array<int>"
-
-# The state function runs in Python workers; ship this module by value so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+MONTH_KEYS = ["city", "year", "month"]
 
 
 def month_lines(rows: DataFrame) -> DataFrame:
@@ -59,78 +55,60 @@ def month_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def update_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new lines into one month's per-day winners and emit the month's mean AQI."""
-    city, year, month = key
-    winners: dict[int, tuple] = {}
-    if state.exists:
-        days, files, lines, aqis = state.get
-        winners = {d: (f, n, a) for d, f, n, a in zip(days, files, lines, aqis)}
-    for pdf in batches:
-        aqi_values = [None if pd.isna(a) else int(a) for a in pdf["aqi"].tolist()]
-        for d, f, n, a in zip(pdf["day"].tolist(), pdf["src_file"].tolist(), pdf["line_no"].tolist(), aqi_values):
-            held = winners.get(d)
-            if held is None or (f, n) > (held[0], held[1]):
-                winners[d] = (f, int(n), a)
-    ordered = sorted(winners)
-    state.update(
-        (
-            [int(d) for d in ordered],
-            [winners[d][0] for d in ordered],
-            [winners[d][1] for d in ordered],
-            [winners[d][2] for d in ordered],
-        )
-    )
-    present = [winners[d][2] for d in ordered if winners[d][2] is not None]
-    mean = float(sum(present)) / len(present) if present else None
-    yield pd.DataFrame({"city": [city], "year": [int(year)], "month": [int(month)], "month_aqi": [mean]})
-
-
-def monthly_updates(lines: DataFrame) -> DataFrame:
-    """Streaming changes of monthly mean AQI, one row per month touched in a batch."""
-    return lines.groupBy("city", "year", "month").applyInPandasWithState(
-        update_month,
-        outputStructType=MART_SCHEMA,
-        stateStructType=DAY_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def day_winners(lines: DataFrame) -> DataFrame:
+    """One line per (city, day): the greatest (src_file, line_no)."""
+    return keep_latest(
+        lines, ["city", "year", "month", "day"], [F.col("src_file").desc(), F.col("line_no").desc()]
     )
 
 
-def upsert_months(mart: VersionedTable):
-    """A foreachBatch function: replace the changed months in the mart, atomically per batch."""
+def month_means(winners: DataFrame) -> DataFrame:
+    """Mean AQI of each month's winning lines (null when all are null)."""
+    return winners.groupBy(*MONTH_KEYS).agg(F.avg("aqi").alias("month_aqi"))
+
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
+def upsert_batch(spark: SparkSession, state_root: str, mart: VersionedTable, quarantine_root: str):
+    """A foreachBatch function applying one batch of landed lines to the state and the mart."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = spread(batch, ["src_file", "line_no"])
+        parse_lines(rows).where(F.col("reason") == REASON_BAD_DATE).select(
+            "src_file", "line_no", "city", "reason"
+        ).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+        winners = day_winners(month_lines(rows)).withColumn("batch", F.lit(batch_id)).persist()
         previous = mart.read(mart.latest(below=batch_id))
-        keys = ["city", "year", "month"]
-        kept = previous.join(changed.select(*keys), keys, "left_anti")
-        mart.write(kept.unionByName(changed), batch_id)
+        months = [(r.year, r.month) for r in winners.select("year", "month").distinct().collect()]
+        if not months:
+            winners.unpersist()
+            mart.write(previous, batch_id)
+            return
+        (
+            winners.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month", "batch")
+            .parquet(state_root)
+        )
+        touched = winners.select(*MONTH_KEYS).distinct()
+        in_months = F.lit(False)
+        for year, month in months:
+            in_months = in_months | ((F.col("year") == year) & (F.col("month") == month))
+        deltas = spark.read.parquet(state_root).where(in_months & (F.col("batch") <= batch_id))
+        current = month_means(day_winners(deltas.join(touched, MONTH_KEYS, "left_semi")))
+        kept = previous.join(touched, MONTH_KEYS, "left_anti")
+        mart.write(kept.unionByName(current.select(*MART_SCHEMA.fieldNames())), batch_id)
+        winners.unpersist()
 
     return apply
 
 
 def run_monthly_stream(spark: SparkSession, rows_stream: DataFrame, work: str, available_now: bool = True):
-    """Start the mart stream and the quarantine stream; returns (queries, mart table)."""
+    """Start the mart stream; returns (queries, mart table)."""
     mart = VersionedTable(spark, f"{work}/mart", MART_SCHEMA)
-
-    def trigger(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-
-    mart_query = trigger(
-        monthly_updates(month_lines(rows_stream))
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert_months(mart))
-        .option("checkpointLocation", f"{work}/checkpoints/mart")
-    ).start()
-    bad = parse_lines(rows_stream).where(F.col("reason") == REASON_BAD_DATE).select(
-        "src_file", "line_no", "city", "reason"
-    )
-    quarantine_query = trigger(
-        bad.writeStream.format("parquet")
-        .option("path", f"{work}/quarantine")
-        .option("checkpointLocation", f"{work}/checkpoints/quarantine")
-    ).start()
-    return [mart_query, quarantine_query], mart
+    writer = rows_stream.writeStream.foreachBatch(
+        upsert_batch(spark, f"{work}/state", mart, f"{work}/quarantine")
+    ).option("checkpointLocation", f"{work}/checkpoints/mart")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return [writer.start()], mart
 
 
 def _seed_sql() -> str:

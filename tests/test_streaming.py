@@ -113,6 +113,12 @@ def test_monthly_stream_is_batch_and_restart_independent(spark, tmp_path):
         qs, mart = crawl.run_monthly_stream(spark, reader.parquet(src), work)
         for q in qs:
             q.awaitTermination()
+    assert len(mart.versions()) == 3
+    assert_same_rows(mart.read(), rows_of(expected))
+    # Replaying an applied batch rewrites its own state partitions and mart version identically.
+    apply = crawl.upsert_batch(spark, f"{work}/state", mart, f"{work}/quarantine")
+    apply(spark.read.parquet(f"{src}/000.parquet"), 0)
+    apply(spark.read.parquet(f"{src}/002.parquet"), 2)
     assert_same_rows(mart.read(), rows_of(expected))
 
 
