@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hazeline.functions import scales
-from hazeline.functions.text import normalise_question, strip_white_space
+from hazeline.functions.text import WHITE_SPACE_CLASS, normalise_question, strip_white_space
 from hazeline.schema import GRADES
 
 WEATHER_FIELDS = ["weather", "temperature", "winddirection", "windpower", "humidity", "reporttime"]
@@ -298,7 +298,7 @@ def render_cleanest(cleanest: DataFrame) -> str:
 
 # --- reference SQL (DuckDB), over the source tables
 
-_WS = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WHITE_SPACE_CLASS
 
 _CURRENT_WEATHER_SELECT = """SELECT payload_id, adcode, fetched_at,
   coalesce(json_extract_string(body, '$.lives[0].weather'), '') AS weather,

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from hazeline.functions.frames import keep_latest
 from hazeline.functions.parsing import date_from_text, double_from_text, int_from_text, text_or_null
+from hazeline.functions.text import WHITE_SPACE_CLASS
 
 ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
@@ -125,7 +126,7 @@ def page_extraction_counts(pages: DataFrame) -> DataFrame:
 # --- reference SQL (DuckDB) over ``aqi_pages``; it decodes the references
 # these pages use (no-break space and decimal character references).
 
-_WS = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WHITE_SPACE_CLASS
 _DECODE = r"""list_reduce(
     list_transform(string_split(replace(regexp_replace(raw, '<[^>]*>', '', 'g'), '&nbsp;', chr(160)), '&#'),
       lambda p, i: CASE WHEN i = 1 THEN p
