@@ -399,3 +399,25 @@ WEATHER_FRESHNESS_SQL = _weather_sql(
   x.fetched_at IS NULL OR (l.obs_date - CAST(x.fetched_at AS DATE)) > 1 AS stale
 FROM cwx x LEFT JOIN latest l ON l.city = x.city"""
 )
+
+
+def _answer_status_sql() -> str:
+    return _weather_sql(
+        f"""SELECT q.question_id, q.city, i.intent,
+  CASE WHEN i.intent IS NULL THEN 'blank'
+       WHEN q.city IS NULL OR l.city IS NULL THEN 'no_data'
+       WHEN l.aqi IS NULL THEN 'bad_aqi'
+       WHEN i.intent = 'forecast' AND f.city IS NULL THEN 'short_history'
+       WHEN i.intent = 'weather' AND w.weather IS NULL THEN 'no_weather'
+       ELSE 'ok' END AS status
+FROM (SELECT question_id, regexp_replace(city, '^{_WS}+|{_WS}+$', '', 'g') AS city FROM questions) q
+JOIN ({QUESTION_INTENTS_SQL}) i ON i.question_id = q.question_id
+LEFT JOIN latest l ON l.city = q.city
+LEFT JOIN cwx w ON w.city = q.city
+LEFT JOIN (SELECT city FROM (SELECT city, count(aqi) AS n, count(*) AS r FROM
+             (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY city ORDER BY obs_date DESC) <= 3)
+           GROUP BY city) WHERE n = 3) f ON f.city = q.city"""
+    )
+
+
+ANSWER_STATUS_SQL = _answer_status_sql()

@@ -164,3 +164,27 @@ WITH latest AS (
 )
 SELECT * FROM typed WHERE obs_date IS NOT NULL
 """
+
+PAGE_EXTRACTION_COUNTS_SQL = rf"""
+WITH latest AS (
+  SELECT * FROM aqi_pages QUALIFY row_number() OVER (PARTITION BY page_url ORDER BY fetched_at DESC, page_id DESC) = 1
+), trs AS (
+  SELECT page_id, unnest(regexp_extract_all(html, '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1)) AS row,
+         generate_subscripts(regexp_extract_all(html, '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1), 1) AS pos
+  FROM latest
+), cells AS (
+  SELECT list_transform(regexp_extract_all(row, '(?is)<td\b[^>]*>(.*?)</td\s*>', 1),
+      lambda raw: regexp_replace({_DECODE}, '^{_WS}+|{_WS}+$', '', 'g')) AS c
+  FROM trs WHERE pos > 1
+), statuses AS (
+  SELECT CASE WHEN len(c) < 10 THEN 'short_row'
+              WHEN NOT regexp_full_match(c[1], '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                OR TRY(make_date(CAST(split_part(c[1], '-', 1) AS INT), CAST(split_part(c[1], '-', 2) AS INT),
+                                 CAST(split_part(c[1], '-', 3) AS INT))) IS NULL THEN 'bad_date'
+              ELSE 'ok' END AS status
+  FROM cells
+  UNION ALL
+  SELECT 'no_table' FROM latest WHERE len(regexp_extract_all(html, '(?is)<tr\b[^>]*>(.*?)</tr\s*>', 1)) = 0
+)
+SELECT status, CAST(count(*) AS BIGINT) AS n FROM statuses GROUP BY status
+"""

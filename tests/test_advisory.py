@@ -67,6 +67,12 @@ def test_weather_payload_rules(spark):
     assert adv["C"].weather is None and adv["C"].outdoor_ok is None
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_answer_statuses_match_reference_sql(spark, sf):
+    base = data_dir(sf)
+    assert_matches_sql(queries.answer_questions(spark, base).drop("answer"), advisory.ANSWER_STATUS_SQL, base)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_answer_status_rules(spark, sf):
     base = data_dir(sf)

@@ -17,6 +17,12 @@ def test_pages_match_reference_sql(spark, sf):
     assert_matches_sql(queries.extract_page_readings(spark, base), pages.EXTRACT_PAGE_READINGS_SQL, base)
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_page_counts_match_reference_sql(spark, sf):
+    base = data_dir(sf)
+    assert_matches_sql(queries.page_extraction_counts(spark, base), pages.PAGE_EXTRACTION_COUNTS_SQL, base)
+
+
 HEADER_ROW = "<tr><td>日期</td><td>质量等级</td><td>AQI</td><td>排名</td><td>PM2.5</td><td>PM10</td>" \
              "<td>So2</td><td>No2</td><td>Co</td><td>O3</td></tr>"
 
