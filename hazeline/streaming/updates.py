@@ -301,3 +301,14 @@ def rejection_counts(log: DataFrame) -> DataFrame:
     return rejected_updates(log).groupBy("reason").agg(
         F.count(F.lit(1)).alias("n"), F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset")
     )
+
+
+def run_update_streams(spark: SparkSession, source: str, work: str, available_now: bool = True):
+    """Start the serving stream and, alongside it, the raw tap, both from the same log.
+
+    Returns (serving query, tap query, serving table); each query has its
+    own checkpoint, so either can be stopped and resumed on its own.
+    """
+    serving_query, serving = run_latest_per_city(spark, read_log_stream(spark, source), work, available_now)
+    tap_query = run_raw_tap(read_log_stream(spark, source), work, available_now)
+    return serving_query, tap_query, serving

@@ -161,3 +161,21 @@ def test_publisher_sends_each_row_once(spark, tmp_path):
         s = by_id[msg["id"]]
         assert (msg["city"], msg["year"], msg["month"], msg["month_AQI"]) == (s.city, s.year, s.month, s.month_aqi)
         assert r.msg_key == s.city and len(msg["updatetime"]) == 19
+
+
+def test_decode_runs_on_a_stream_and_tap_runs_alongside(spark, tmp_path):
+    base = data_dir("odd")
+    source = os.path.join(base, "aqi_updates.parquet")
+    stream = updates.read_log_stream(spark, source)
+    query = (
+        updates.decode_updates(stream).writeStream.format("memory").queryName("decoded_updates_test")
+        .option("checkpointLocation", str(tmp_path / "decode_ckpt")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    batch = updates.decode_updates(spark.read.parquet(source))
+    assert_same_rows(spark.table("decoded_updates_test"), rows_of(batch))
+    serving_q, tap_q, serving = updates.run_update_streams(spark, source, str(tmp_path / "both"))
+    serving_q.awaitTermination()
+    tap_q.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "both" / "tap")).count() == spark.read.parquet(source).count()
+    assert_same_rows(serving.read(), rows_of(updates.latest_per_city(batch)))
