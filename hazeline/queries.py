@@ -345,6 +345,8 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_aqi_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the forest on the training side, save it with its encoders, evaluate on the test side."""
     split = model.train_test_split(model_input(spark, base_dir))
+    if split.where("side = 'train'").isEmpty():
+        return model.empty_evaluation(split)
     fitted = model.train_forest(split.where("side = 'train'"))
     fitted.write().overwrite().save(f"{work_dir(spark, 'aqi-forest')}/model")
     return model.evaluate_forest(fitted, split)
@@ -353,8 +355,13 @@ def train_aqi_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 def holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the test side with a freshly fitted forest and export (city, aqi, prediction) as CSV."""
     split = model.train_test_split(model_input(spark, base_dir))
-    fitted = model.train_forest(split.where("side = 'train'"))
-    scored = model.predict(fitted, split.where("side = 'test'"))
+    if split.where("side = 'train'").isEmpty():
+        scored = split.where("side = 'test'").select(
+            "city", "obs_date", "aqi", F.lit(None).cast("double").alias("prediction")
+        )
+    else:
+        fitted = model.train_forest(split.where("side = 'train'"))
+        scored = model.predict(fitted, split.where("side = 'test'"))
     out = f"{work_dir(spark, 'holdout-predictions')}/csv"
     scored.select("city", "aqi", "prediction").write.mode("overwrite").option("header", True).csv(out)
     return scored
