@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_matches_sql, data_dir
 from hazeline import queries
-from hazeline.operators import marts
+from hazeline.operators import grades, marts, recent, reports
 from hazeline.schema import READINGS_SCHEMA
 
 CASES = [
@@ -91,3 +91,13 @@ def test_empty_input_gives_empty_marts(spark):
     empty = spark.createDataFrame([], READINGS_SCHEMA)
     for build in marts.MART_BUILDERS.values():
         assert build(empty).count() == 0
+
+
+def test_forecast_gas_grades_and_leaderboard_edges(edge):
+    fc = {r.city: (r.trend, r.predicted_aqi, r.level, r.caution) for r in recent.trend_forecast(edge).collect()}
+    assert fc == {"A": ("上升", 94, "良", False), "B": ("下降", 137, "轻度污染", True)}
+    gas = {r.city: r.overall_level for r in grades.gas_grades(marts.city_peak_gases(edge)).collect()}
+    assert gas == {"A": "良", "B": "中度污染", "C": "严重污染"}
+    board = {(r.month, r.city): (r.position, r.pct_of_best)
+             for r in reports.good_days_leaderboard(marts.monthly_good_days(edge)).collect()}
+    assert board == {(1, "A"): (1, 100.0), (1, "B"): (2, 100.0), (1, "C"): (3, 0.0), (2, "A"): (1, 0.0)}
