@@ -47,6 +47,19 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_lines.load_readings(read_source(spark, base_dir, "aqi_csv_rows"))
 
 
+def readings_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings computed once, written as Parquet to a fresh shared work folder, and read back.
+
+    Jobs that read the readings in several branches would otherwise re-read
+    and re-parse the raw lines once per branch (each branch prunes different
+    columns, so Spark cannot reuse one exchange).  The written table also
+    cuts the lineage, so a lost executor re-reads rows instead of re-parsing.
+    """
+    path = f"{work_dir(spark, 'readings-snapshot')}/readings"
+    readings(spark, base_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- loading
 
 
@@ -290,7 +303,11 @@ def city_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_advice(spark: SparkSession, base_dir: str) -> DataFrame:
-    return advisory.weather_advice(city_weather(spark, base_dir), latest_reading(spark, base_dir))
+    r = readings_snapshot(spark, base_dir)
+    weather = advisory.city_weather(
+        r, read_source(spark, base_dir, "city_codes"), current_weather(spark, base_dir)
+    )
+    return advisory.weather_advice(weather, recent.latest_reading(r))
 
 
 def question_intents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -302,8 +319,10 @@ def requested_city_mean_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = readings(spark, base_dir)
-    weather = city_weather(spark, base_dir)
+    r = readings_snapshot(spark, base_dir)
+    weather = advisory.city_weather(
+        r, read_source(spark, base_dir, "city_codes"), current_weather(spark, base_dir)
+    )
     facts = advisory.city_facts(
         recent.city_context(r),
         weather,
@@ -316,7 +335,11 @@ def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_briefings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return advisory.city_briefings(city_context(spark, base_dir), city_weather(spark, base_dir))
+    r = readings_snapshot(spark, base_dir)
+    weather = advisory.city_weather(
+        r, read_source(spark, base_dir, "city_codes"), current_weather(spark, base_dir)
+    )
+    return advisory.city_briefings(recent.city_context(r), weather)
 
 
 # --- model
