@@ -25,3 +25,10 @@ def stream_parquet(spark: SparkSession, reader: DataStreamReader | DataFrameRead
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (file or folder)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

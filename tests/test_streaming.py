@@ -138,10 +138,16 @@ def test_crawl_merge_incremental_restart_and_rerun(spark, tmp_path):
     v = merge.current_version()
     merge.run(rows)
     assert merge.current_version() == v
-    # A version whose applied-files list never committed is ignored.
-    merge.readings.write(merge.readings.read(v).limit(5), v + 1)
+    # Deltas of a run whose applied-files list never committed are ignored.
+    stray = merge.stored().limit(5).withColumn("aqi", F.lit(-1)).withColumn("line_no", F.lit(10**9))
+    stray.withColumn("run", F.lit(v + 1)).write.mode("append").partitionBy("run").parquet(merge.deltas_root)
     assert merge.current_version() == v
     assert_same_rows(merge.table(), expected)
+    # Compaction folds the committed deltas into a base version without changing the table.
+    merge.compact()
+    merge.compact()
+    assert merge.base.latest() == v
+    assert_same_rows(merge.table(), expected)
 
 
 def test_publisher_sends_each_row_once(spark, tmp_path):
