@@ -64,26 +64,32 @@ def readings_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed readings, one row per (city, obs_date), the latest crawl winning."""
     return readings(spark, base_dir)
 
 
 def dedup_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One copy of each distinct typed line (null equals null); differing same-day lines stay."""
     return csv_lines.dedup_readings(read_source(spark, base_dir, "aqi_csv_rows"))
 
 
 def complete_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings rows with a value in every column."""
     return csv_lines.complete_readings(readings(spark, base_dir))
 
 
 def load_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landing file: lines, header lines, bad dates and values, repeats and superseded lines."""
     return csv_lines.load_quality_report(read_source(spark, base_dir, "aqi_csv_rows"))
 
 
 def extract_page_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed daily readings of every loadable table row of the latest page fetches."""
     return pages.extract_page_readings(read_source(spark, base_dir, "aqi_pages"))
 
 
 def page_extraction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many rows were loaded or skipped, and how many pages had no table, by status."""
     return pages.page_extraction_counts(read_source(spark, base_dir, "aqi_pages"))
 
 
@@ -124,6 +130,7 @@ def load_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_grade_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days per AQI grade for each city and month (grades without days absent)."""
     return grades.monthly_grade_days(readings(spark, base_dir))
 
 
@@ -136,46 +143,57 @@ def update_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_avg_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean daily AQI per city, dirtiest first (nulls last, then city)."""
     return marts.city_avg_aqi(readings(spark, base_dir))
 
 
 def city_avg_pollutants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean PM2.5, PM10, SO2, NO2, CO and O3 per city, negatives included."""
     return marts.city_avg_pollutants(readings(spark, base_dir))
 
 
 def monthly_aqi_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest and lowest daily AQI per city and calendar month, compared as numbers."""
     return marts.monthly_aqi_range(readings(spark, base_dir))
 
 
 def monthly_pm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean PM2.5 and PM10 per city and calendar month."""
     return marts.monthly_pm(readings(spark, base_dir))
 
 
 def monthly_good_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days with AQI strictly below ``below`` per city and month; months without one give 0."""
     return marts.monthly_good_days(readings(spark, base_dir))
 
 
 def city_peak_gases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peak daily SO2 and NO2 per city."""
     return marts.city_peak_gases(readings(spark, base_dir))
 
 
 def reading_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reading with its CO and O3 band (null and negative go to the top band)."""
     return marts.reading_bands(readings(spark, base_dir))
 
 
 def co_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings per CO band over all cities; bands without readings are absent."""
     return marts.co_histogram(readings(spark, base_dir))
 
 
 def o3_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings per O3 band over all cities; bands without readings are absent."""
     return marts.o3_histogram(readings(spark, base_dir))
 
 
 def monthly_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean daily AQI per city and calendar month, unrounded: the source of the update stream."""
     return marts.monthly_aqi(readings(spark, base_dir))
 
 
 def rank_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Previous reading's published rank minus this one, per city in date order."""
     return marts.rank_change(readings(spark, base_dir))
 
 
@@ -188,18 +206,22 @@ def good_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def aqi_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six-level AQI grade of every reading, with its colour and advice (right-closed)."""
     return grades.aqi_grades(readings(spark, base_dir))
 
 
 def particulate_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PM2.5 and PM10 of every reading graded excellent, good or over the limit."""
     return grades.particulate_status(readings(spark, base_dir))
 
 
 def gas_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six-level grades of each city's peak SO2 and NO2 and the worse of the two."""
     return grades.gas_grades(marts.city_peak_gases(readings(spark, base_dir)))
 
 
 def health_advice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mask, ventilation and outdoor-exercise advice codes from every reading's AQI."""
     return grades.health_advice(readings(spark, base_dir))
 
 
@@ -207,56 +229,69 @@ def health_advice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def good_days_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cities ranked within each month by good-air days (ties by city), with % of the best."""
     return reports.good_days_leaderboard(good_days(spark, base_dir))
 
 
 def month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: cities, total and largest good days, and the leading city (ties by city)."""
     return reports.month_summary(good_days(spark, base_dir))
 
 
 def good_days_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cities per band of good-air days in each month (right-closed bands, empty bands absent)."""
     return reports.good_days_distribution(good_days(spark, base_dir))
 
 
 def period_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct years (newest first), months and cities (ascending) offered as report filters."""
     return reports.period_options(good_days(spark, base_dir))
 
 
 def latest_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest (year, month) present; no row for empty input."""
     return reports.latest_period(good_days(spark, base_dir))
 
 
 def band_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each band's count, its scale's total and its share in percent to one decimal."""
     r = readings(spark, base_dir)
     return reports.band_shares(marts.co_histogram(r), marts.o3_histogram(r))
 
 
 def numbered_band_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Band counts numbered 1, 2, ... per scale in code-point order of the label."""
     r = readings(spark, base_dir)
     return reports.numbered_band_counts(marts.co_histogram(r), marts.o3_histogram(r))
 
 
 def cleanest_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``k`` cities with the lowest mean AQI (exact mean ordering, then city), mean truncated."""
     return reports.cleanest_cities(marts.city_avg_aqi(readings(spark, base_dir)))
 
 
 def top_cities_by_gas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``k`` cities with the highest peak SO2, and separately NO2 (ties by city)."""
     return reports.top_cities_by_gas(marts.city_peak_gases(readings(spark, base_dir)))
 
 
 def numbered_monthly_pm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly particulate means numbered 1, 2, ... by city, year and month."""
     return reports.numbered_monthly_pm(marts.monthly_pm(readings(spark, base_dir)))
 
 
 def city_year_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly particulate means labelled '{month}月', in month order within city and year."""
     return reports.city_year_series(marts.monthly_pm(readings(spark, base_dir)))
 
 
 def search_cities(spark: SparkSession, base_dir: str, term: str = "江") -> DataFrame:
+    """Peak-gas rows whose city contains ``term``, ignoring case; an empty term keeps all."""
     return reports.search_cities(marts.city_peak_gases(readings(spark, base_dir)), term)
 
 
 def approx_aqi_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of daily AQI per city."""
     return reports.approx_aqi_quantiles(readings(spark, base_dir))
 
 
@@ -264,26 +299,32 @@ def approx_aqi_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's newest readings row, all columns unchanged."""
     return recent.latest_reading(readings(spark, base_dir))
 
 
 def recent_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's last ``n`` readings, ``pos`` 1 for the newest."""
     return recent.recent_history(readings(spark, base_dir))
 
 
 def recent_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's last ``n`` AQI values, ``idx`` 0 for the oldest, labelled MM-dd; null AQI is 0."""
     return recent.recent_trend(readings(spark, base_dir))
 
 
 def trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next-day AQI estimate from each city's last three readings."""
     return recent.trend_forecast(readings(spark, base_dir))
 
 
 def city_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city: newest values, truncated mean AQI (0 when none), row count, last n (date, aqi)."""
     return recent.city_context(readings(spark, base_dir))
 
 
 def readings_page(spark: SparkSession, base_dir: str, page: str | None = "1") -> DataFrame:
+    """One page of ``size`` readings ordered by city then date, with page, pages and total."""
     return recent.readings_page(readings(spark, base_dir), page)
 
 
@@ -291,10 +332,12 @@ def readings_page(spark: SparkSession, base_dir: str, page: str | None = "1") ->
 
 
 def current_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted answers (strict JSON object, status "1", non-empty lives) with the first entry's texts."""
     return advisory.current_weather(read_source(spark, base_dir, "weather_payloads"))
 
 
 def city_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's exact-text area code (or null) and its newest current weather (or nulls)."""
     return advisory.city_weather(
         readings(spark, base_dir),
         read_source(spark, base_dir, "city_codes"),
@@ -303,6 +346,7 @@ def city_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_advice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Temperature, sky and outdoor advice per city from its weather and latest AQI."""
     r = readings_snapshot(spark, base_dir)
     weather = advisory.city_weather(
         r, read_source(spark, base_dir, "city_codes"), current_weather(spark, base_dir)
@@ -311,14 +355,17 @@ def weather_advice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def question_intents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each question's normalised text and intent by the ordered keyword rules."""
     return advisory.question_intents(read_source(spark, base_dir, "questions"))
 
 
 def requested_city_mean_aqi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean AQI (0.0 when none) and row count for every distinct trimmed city users asked about."""
     return advisory.requested_city_mean_aqi(read_source(spark, base_dir, "questions"), readings(spark, base_dir))
 
 
 def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer every question from its city's facts; flag what cannot be answered."""
     r = readings_snapshot(spark, base_dir)
     weather = advisory.city_weather(
         r, read_source(spark, base_dir, "city_codes"), current_weather(spark, base_dir)
@@ -335,6 +382,7 @@ def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_briefings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One fact briefing per city: current values and grade, mean, weather if any, last three AQIs."""
     r = readings_snapshot(spark, base_dir)
     weather = advisory.city_weather(
         r, read_source(spark, base_dir, "city_codes"), current_weather(spark, base_dir)
@@ -346,22 +394,27 @@ def city_briefings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings rows whose AQI and six pollutant measures are all present."""
     return model.model_input(readings(spark, base_dir))
 
 
 def city_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city of the model input: its row count and index (0 for the most rows)."""
     return model.city_index(model_input(spark, base_dir))
 
 
 def city_onehot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's index and its dense one-hot list of k - 1 doubles."""
     return model.city_onehot(city_index(spark, base_dir))
 
 
 def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each model input row's dense feature list: six pollutants then the city encoding."""
     return model.feature_rows(model_input(spark, base_dir))
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every model input row with its side, 'train' or 'test'."""
     return model.train_test_split(model_input(spark, base_dir)).select("city", "obs_date", "side")
 
 
@@ -391,14 +444,17 @@ def holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prediction_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: number of predictions and their RMSE (null when there are none)."""
     return model.prediction_rmse(model.stand_in_predictions(readings(spark, base_dir)))
 
 
 def prediction_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city: MAE, mean actual and predicted AQI, bias %, direction and size verdicts, summary."""
     return model.prediction_report(model.stand_in_predictions(readings(spark, base_dir)))
 
 
 def prediction_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each city's actual and predicted AQI indexed from 0 in date order."""
     return model.prediction_series(model.stand_in_predictions(readings(spark, base_dir)))
 
 
@@ -406,10 +462,12 @@ def prediction_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_path(base_dir: str, name: str) -> str:
+    """Path of one raw source table of ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def decode_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted messages: log_offset, city, year, month, avg_month_aqi (2 decimals), updated_at."""
     return updates.decode_updates(read_source(spark, base_dir, "aqi_updates"))
 
 
@@ -431,6 +489,7 @@ def raw_update_tap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The state row with the greatest updated_at (ties: first city by code point)."""
     return updates.latest_update(latest_aqi_per_city(spark, base_dir))
 
 
@@ -481,18 +540,22 @@ def reading_source_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_trend_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month change of each city's mean AQI, with the length of the current run."""
     return quality.monthly_trend_change(marts.monthly_aqi(readings(spark, base_dir)))
 
 
 def city_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and month, from its first to its last reading month: days covered and missing."""
     return quality.city_coverage_gaps(readings(spark, base_dir))
 
 
 def weather_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city: its newest weather answer's date against its latest reading's date."""
     return advisory.weather_freshness(city_weather(spark, base_dir), latest_reading(spark, base_dir))
 
 
 def main(argv: list[str]) -> int:
+    """Run the job named in ``argv[1]`` over the tables in ``argv[2]`` and show its rows."""
     if len(argv) != 3:
         print("usage: python -m hazeline.queries NAME BASE_DIR", file=sys.stderr)
         return 2
