@@ -102,3 +102,18 @@ def test_briefings_cover_every_city(spark):
             assert r.last_three == [h.aqi for h in c.history[:3]]
         else:
             assert r.last_three is None
+
+
+def test_temperature_boundaries(spark):
+    # Made-up weather answers for the test at 9, 10, 30 and 31 degrees.
+    ts = dt.datetime(2025, 12, 1)
+    temps = {"1": "9", "2": "10", "3": "30", "4": "31.0"}
+    bodies = [(i, code, ts, '{"status": "1", "lives": [{"weather": "阴", "temperature": "%s"}]}' % t)
+              for i, (code, t) in enumerate(temps.items(), start=1)]
+    df = spark.createDataFrame(bodies, "payload_id bigint, adcode string, fetched_at timestamp_ntz, body string")
+    cities = spark.createDataFrame([(c,) for c in "ABCD"], "city string")
+    codes = spark.createDataFrame(list(zip("ABCD", temps)), "city string, adcode string")
+    latest = spark.createDataFrame([(c, 50) for c in "ABCD"], "city string, aqi int")
+    adv = {r.city: (r.temperature_advice, r.sky_advice) for r in advisory.weather_advice(
+        advisory.city_weather(cities, codes, advisory.current_weather(df)), latest).collect()}
+    assert adv == {"A": ("cold", None), "B": ("mild", None), "C": ("mild", None), "D": ("hot", None)}

@@ -6,7 +6,9 @@ import pytest
 
 from conftest import assert_matches_sql, data_dir
 from hazeline import queries
+from hazeline.functions.scales import NO2_CUTS, SO2_CUTS
 from hazeline.operators import grades, recent, reports
+from hazeline.schema import GRADES
 
 CASES = [
     ("aqi_grades", grades.AQI_GRADES_SQL),
@@ -45,3 +47,19 @@ def test_report_matches_reference_sql(spark, sf, name, sql):
 def test_grade_days_match_reference_sql(spark, sf):
     base = data_dir(sf)
     assert_matches_sql(queries.monthly_grade_days(spark, base), grades.MONTHLY_GRADE_DAYS_SQL, base)
+
+
+def test_gas_grade_cut_points(spark):
+    rows = []
+    for i, (s, n) in enumerate(zip(SO2_CUTS, NO2_CUTS)):
+        rows.append((f"on{i}", s, n, GRADES[i]))
+        rows.append((f"above{i}", s + 1, n + 1, GRADES[i + 1]))
+    peaks = spark.createDataFrame([(c, s, n) for c, s, n, _ in rows] + [("none", None, None)],
+                                  "city string, max_so2 int, max_no2 int")
+    got = {r.city: (r.so2_level, r.no2_level, r.overall_level) for r in grades.gas_grades(peaks).collect()}
+    for city, _, _, level in rows:
+        assert got[city] == (level, level, level)
+    assert got["none"] == (None, None, None)
+    mixed = spark.createDataFrame([("m", 10, 566), ("h", None, 81)], "city string, max_so2 int, max_no2 int")
+    got = {r.city: r.overall_level for r in grades.gas_grades(mixed).collect()}
+    assert got == {"m": "严重污染", "h": "轻度污染"}
