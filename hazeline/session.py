@@ -62,6 +62,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+# Private folders of local sessions started without spark.checkpoint.dir, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -75,9 +79,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    root = tempfile.mkdtemp(prefix="hazeline-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="hazeline-")
+    return _LOCAL_ROOTS[app]
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
@@ -87,13 +92,3 @@ def work_dir(spark: SparkSession, label: str) -> str:
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
-
-def ensure_spark_checkpoint(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder if unset; return it."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    sc.setCheckpointDir(f"{root}/hazeline/rdd-checkpoints")
-    return sc.getCheckpointDir()
