@@ -139,3 +139,34 @@ FROM (SELECT city, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS
         {_grade_sql('aqi', scales.AQI_CUTS)} AS lvl FROM readings WHERE aqi IS NOT NULL)
 GROUP BY ALL"""
 )
+
+
+def monthly_exceedance_days(readings: DataFrame) -> DataFrame:
+    """Days per city and month with PM2.5 or PM10 over the limit (the '超标' status).
+
+    Limits are the top cut points of the particulate scales (above 75 for
+    PM2.5, above 150 for PM10); days with a null value are not counted.
+    One aggregate with map-side combine.
+    """
+    return (
+        readings.select("city", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), "pm25", "pm10")
+        .groupBy("city", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.count_if(F.col("pm25") > scales.PM25_CUTS[-1]).alias("pm25_over"),
+            F.count_if(F.col("pm10") > scales.PM10_CUTS[-1]).alias("pm10_over"),
+            F.count_if((F.col("pm25") > scales.PM25_CUTS[-1]) | (F.col("pm10") > scales.PM10_CUTS[-1])).alias(
+                "any_over"
+            ),
+        )
+    )
+
+
+MONTHLY_EXCEEDANCE_DAYS_SQL = with_readings(
+    """SELECT city, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+  CAST(count(*) AS BIGINT) AS days,
+  CAST(count(*) FILTER (WHERE pm25 > 75) AS BIGINT) AS pm25_over,
+  CAST(count(*) FILTER (WHERE pm10 > 150) AS BIGINT) AS pm10_over,
+  CAST(count(*) FILTER (WHERE pm25 > 75 OR pm10 > 150) AS BIGINT) AS any_over
+FROM readings GROUP BY ALL"""
+)

@@ -134,6 +134,11 @@ def monthly_grade_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return grades.monthly_grade_days(readings(spark, base_dir))
 
 
+def monthly_exceedance_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days per city and month with PM2.5 or PM10 over the limit."""
+    return grades.monthly_exceedance_days(readings(spark, base_dir))
+
+
 def update_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected update-log records per reason."""
     return updates.rejection_counts(read_source(spark, base_dir, "aqi_updates"))

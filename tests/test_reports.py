@@ -63,3 +63,9 @@ def test_gas_grade_cut_points(spark):
     mixed = spark.createDataFrame([("m", 10, 566), ("h", None, 81)], "city string, max_so2 int, max_no2 int")
     got = {r.city: r.overall_level for r in grades.gas_grades(mixed).collect()}
     assert got == {"m": "严重污染", "h": "轻度污染"}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_exceedance_days_match_reference_sql(spark, sf):
+    base = data_dir(sf)
+    assert_matches_sql(queries.monthly_exceedance_days(spark, base), grades.MONTHLY_EXCEEDANCE_DAYS_SQL, base)
