@@ -107,3 +107,19 @@ def test_load_job_writes_tables_and_reports(spark, tmp_path):
     write_stream_seed(seed, "load_test.seed", export)
     assert spark.table("load_test.seed").count() == seed.count()
     assert spark.read.parquet(export).count() == 2 * seed.count()
+
+
+def test_sql_over_view_and_partitioned_save(spark, tmp_path):
+    from hazeline.sources.tables import save_table, sql_over_view
+
+    readings = marts.with_month(queries.load_readings(spark, data_dir("sf0.001")))
+    top = sql_over_view(readings, "readings_view", "SELECT city, count(*) AS n FROM readings_view GROUP BY city")
+    assert {r.city: r.n for r in top.collect()} == {
+        r.city: r["count"] for r in readings.groupBy("city").count().collect()
+    }
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS save_test LOCATION '{tmp_path}/save_test.db'")
+    save_table(readings, "save_test.readings_by_year", partition_by=["year"])
+    year = readings.select(F.min("year")).first()[0]
+    pruned = spark.table("save_test.readings_by_year").where(F.col("year") == year)
+    assert pruned.count() == readings.where(F.col("year") == year).count()
+    assert "PartitionFilters: [isnotnull(year" in pruned._jdf.queryExecution().executedPlan().toString()
