@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm import html_text, jaccard_join, language, licences, neighbours, quality
+from hazeline.llm import html_text, jaccard_join, language, licences, mixing, neighbours, packing, quality, sharding, tokens
+from hazeline.llm import personal_data as pii
 from hazeline.llm.storage import written
+from hazeline.session import work_dir
+
+SHARD_BYTES = 32 << 20
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -57,3 +61,36 @@ def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product of every 20th vector (by id)."""
     return neighbours.nearest_vectors(read(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as token pieces of at most 2048, each with its place in a training sequence."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    pieces = tokens.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = written(pieces.withColumn("_id", F.monotonically_increasing_id()), "token-pieces")
+    places = packing.pack(pieces, tokens.MAX_TOKENS, "_id").withColumnRenamed("id", "_id")
+    return pieces.join(places, "_id").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the documents as shards of at most 32 MB of text; return each one's shard, read from the files."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    docs = read(spark, base_dir, "documents").select("*", place.alias("_row"))
+    path = f"{work_dir(spark, 'shards')}/documents"
+    sharding.write_shards(sharding.assign_shards(docs, [F.col("_row")], SHARD_BYTES).drop("_row"), path)
+    back = spark.read.schema("doc_id long, text string, shard string").parquet(path)
+    return back.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A training mixture of all sources, weighted by the square root of their sizes, in random order."""
+    return mixing.mix_sources(read(spark, base_dir, "documents").select("doc_id", "source", "text"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: counts of addresses, cards and phone numbers, a digest of them, and all spans found."""
+    found = read(spark, base_dir, "documents").select("doc_id", pii.find_spans(F.col("text")).alias("_spans"))
+    of = lambda *kinds: F.filter("_spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS]
+    digest = F.sha2(pii.listed(of(*pii.BASE_KINDS)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, pii.listed(F.col("_spans")).alias("spans"))
