@@ -7,8 +7,8 @@ shingle among the first few of each (their prefixes).
 1. Documents with equal sets are one *class*; only classes are compared.
 2. Classes with identical prefixes and set size form one *group*.
 3. Groups sharing a prefix shingle are candidates.  Their sizes, the places
-   of the shared shingle and a 512-bit parity map of each set (two maps
-   differ in no more bits than the sets do in shingles) rule most pairs out.
+   of the shared shingle and a parity map of each set (two maps differ in no
+   more bits than the sets do in shingles) rule most pairs out.
 4. The pairs left are expanded to members and verified on whole sets.
 
 Links only matter between documents that are not connected yet.  So each
@@ -45,7 +45,8 @@ SIMILAR_PERCENT = 90
 # others keep their place among the rare ones, which costs time, not results.
 COMMON_DOCS = 48
 MAX_COMMON = 1 << 20
-MAP_LONGS = 8
+# Bits of the parity map of a set of up to 1,024 shingles; larger sets get twice as many, and so on.
+MAP_BITS = 512
 _COUNT_KEYS = 1 << 22
 _EXACT_BELOW = np.uint64(1 << 60)
 
@@ -105,8 +106,26 @@ def _prefix_length(n: int, percent: int) -> int:
     return n - (n * percent + 99) // 100 + 1
 
 
+def _parity_maps(shingles: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, which slots hold an odd number of its shingles; and where each map's integers begin."""
+    bits = MAP_BITS << np.ceil(np.log2(np.maximum(1, n / (2 * MAP_BITS)))).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(bits)])
+    slot = np.repeat(first[:-1], n) + ((shingles >> np.uint64(20)).astype(np.int64) & (np.repeat(bits, n) - 1))
+    odd = np.bincount(slot, minlength=first[-1]) & 1
+    return first // 64, np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _keys(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A 128-bit key of each set of shingles."""
+    sums = np.zeros((2, len(shingles) + 1), np.uint64)
+    np.cumsum(wd.mix(shingles + np.uint64(1)), out=sums[0, 1:])
+    np.cumsum(wd.mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1, 1:])
+    code = np.ascontiguousarray((sums[:, bounds[1:]] - sums[:, bounds[:-1]]).T)
+    return pa.array([x.tobytes() for x in code], pa.binary())
+
+
 def _set_rows(size: int, percent: int, common, whole: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of (id, set size, set key, prefix, parity map), or of (set key, whole set)."""
+    """Rows of (id, set size, set key, prefix key, prefix, parity map), or of (set key, whole set)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,20 +133,14 @@ def _set_rows(size: int, percent: int, common, whole: bool) -> Callable[[Iterato
             for part in wd.slices(texts):
                 bounds, keys = shingle_sets(part, size)
                 n = np.diff(bounds)
-                sums = np.zeros((2, len(keys) + 1), np.uint64)
-                np.cumsum(wd.mix(keys + np.uint64(1)), out=sums[0, 1:])
-                np.cumsum(wd.mix(keys ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1, 1:])
-                code = np.ascontiguousarray((sums[:, bounds[1:]] - sums[:, bounds[:-1]]).T)
-                set_key = pa.array([x.tobytes() for x in code], pa.binary())
+                set_key = _keys(keys, bounds)
                 if whole:
                     sets = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(keys.view(np.int64)))
                     yield pa.RecordBatch.from_arrays([set_key, sets], ["set_key", "shingles"])
                     continue
                 shingle, rank = common.value
                 prefixes, at = [], [0]
-                bits = np.zeros((len(n), MAP_LONGS * 64), np.uint8)
-                owner = np.repeat(np.arange(len(n)), n)
-                np.bitwise_xor.at(bits, (owner, (keys >> np.uint64(20)).astype(np.int64) % (MAP_LONGS * 64)), 1)
+                longs, maps = _parity_maps(keys, n)
                 place = np.searchsorted(shingle, keys) if len(shingle) else np.zeros(len(keys), np.int64)
                 known = shingle[np.minimum(place, len(shingle) - 1)] == keys if len(shingle) else np.zeros(len(keys), bool)
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -140,33 +153,54 @@ def _set_rows(size: int, percent: int, common, whole: bool) -> Callable[[Iterato
                         prefixes.append(rare)
                     at.append(at[-1] + (len(prefixes[-1]) if b > a else 0))
                 flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
-                maps = np.packbits(bits, axis=1).view(np.int64).reshape(-1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(part.first, len(n)),
                         pa.array(n.astype(np.int64)),
                         set_key,
+                        _keys(flat, np.array(at)),
                         pa.ListArray.from_arrays(pa.array(np.array(at, np.int32)), pa.array(flat.view(np.int64))),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, len(maps) + 1, MAP_LONGS, dtype=np.int32)), pa.array(maps)),
+                        pa.ListArray.from_arrays(pa.array(longs.astype(np.int32)), pa.array(maps)),
                     ],
-                    ["id", "n", "set_key", "prefix", "map"],
+                    ["id", "n", "set_key", "prefix_key", "prefix", "map"],
                 )
 
     return run
 
 
-def _may_link(percent: int, a: str = "a", b: str = "b", place: bool = True) -> Column:
-    """Whether two groups can hold a pair similar enough, by size, place of the shared shingle and parity map."""
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sets may be similar enough by their sizes and parity maps."""
     na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
-    least = F.ceil((na + nb) * percent / F.lit(100 + percent) - F.lit(1e-9))
-    differ = sum((F.bit_count(F.col(f"{a}.map")[i].bitwiseXOR(F.col(f"{b}.map")[i])) for i in range(MAP_LONGS)), F.lit(0))
-    fits = (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & (differ <= na + nb - 2 * least)
-    return fits & (F.least(na - F.col(f"{a}.pos"), nb - F.col(f"{b}.pos")) >= least) if place else fits
+    least = F.least(F.size(f"{a}.map"), F.size(f"{b}.map"))
+
+    def folded(side: str, i: Column) -> Column:
+        """A map of twice the length says the same as a shorter one once its halves are combined."""
+        whole = F.col(f"{side}.map")
+        return F.when(F.size(whole) == least, F.get(whole, i)).otherwise(F.get(whole, i).bitwiseXOR(F.get(whole, i + least)))
+
+    step = lambda total, i: total + F.bit_count(folded(a, i).bitwiseXOR(folded(b, i)))
+    differ = F.aggregate(F.sequence(F.lit(0), least - 1), F.lit(0), step)
+    sizes = 100 * F.least(na, nb) >= percent * F.greatest(na, nb)
+    # Sets of like size have maps of equal length or one twice the other; for laxer thresholds others stay in.
+    comparable = F.greatest(F.size(f"{a}.map"), F.size(f"{b}.map")) <= 2 * least
+    return sizes & F.when(comparable, differ <= na + nb - 2 * _least_shared(na, nb, percent)).otherwise(True)
+
+
+def _least_shared(na: Column, nb: Column, percent: int) -> Column:
+    return F.ceil((na + nb) * percent / F.lit(100 + percent) - F.lit(1e-9))
+
+
+def _reach(na: Column, at_a: Column, nb: Column, at_b: Column, percent: int) -> Column:
+    """Whether sets whose first shared shingle is at these places of their prefixes may be similar enough."""
+    fits = 100 * F.least(na, nb) >= percent * F.greatest(na, nb)
+    return fits & (F.least(na - at_a, nb - at_b) >= _least_shared(na, nb, percent))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, text: str, id_col: str, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose whole sets are similar enough."""
-    pairs = written(pairs.distinct(), "candidate-pairs")
+    sides = classes.select("set_key", F.struct("n", "map").alias("s"))
+    left, right = sides.toDF("a", "_a"), sides.toDF("b", "_b")
+    pairs = written(pairs.distinct().join(left, "a").join(right, "b").where(_alike("_a", "_b", percent)).select("a", "b"), "candidate-pairs")
     keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     # A map of the needed documents' hashed ids, 1 MB at any size, spares the other
     # texts the work; what it lets through in error is dropped by the joins below.
@@ -184,12 +218,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, text: str,
             yield from pick([batch.filter(pa.array(wanted)).select([1, 2])])
 
     sets = docs.select(slot(id_col).alias("slot"), F.col(id_col), F.col(text)).mapInArrow(run, "set_key binary, shingles array<long>")
-    sets = written(sets.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]), "candidate-sets")
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y"))
+    sets = written(sets, "candidate-sets")
     shared_size = F.size(F.array_intersect("x", "y"))
     similar = 100 * shared_size >= percent * (F.size("x") + F.size("y") - shared_size)
-    return written(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"), "verified-links")
+    return written(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(similar).select("a", "b"), "verified-links")
 
 
 def similar_documents(
@@ -205,58 +237,54 @@ def similar_documents(
     common = spark.sparkContext.broadcast(common_shingles(docs, text, size))
     kind = docs.schema[id_col].dataType.simpleString()
     sets = docs.select(id_col, text).mapInArrow(
-        _set_rows(size, percent, common, False), f"id {kind}, n long, set_key binary, prefix array<long>, map array<long>"
+        _set_rows(size, percent, common, False), f"id {kind}, n long, set_key binary, prefix_key binary, prefix array<long>, map array<long>"
     )
     sets = written(sets, "shingle-sets")
     filled = sets.where("n > 0")
     classes = written(
-        filled.groupBy("set_key").agg(F.min("id").alias("lead"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("map").alias("map")),
+        filled.groupBy("set_key").agg(F.min("id").alias("lead"), F.first("n").alias("n"), F.first("prefix_key").alias("prefix_key"), F.first("map").alias("map")),
         "set-classes",
     )
-    grouped = classes.groupBy("n", "prefix").agg(F.min(F.struct("set_key", "map")).alias("g"), F.count("*").alias("members"))
-    groups = written(grouped.select(F.col("g.set_key").alias("gid"), "n", F.col("g.map").alias("map"), "prefix", "members"), "prefix-groups")
-    crowd = groups.where("members > 1")
-    members = written(classes.join(crowd.select("n", "prefix", "gid"), ["n", "prefix"]).select("gid", "set_key", "n", "map"), "group-members")
+    grouped = filled.groupBy("n", "prefix_key").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"), F.first("prefix").alias("prefix"))
+    groups = written(grouped.withColumn("gid", F.monotonically_increasing_id()), "prefix-groups")
+    crowd = groups.where("first != last").select("n", "prefix_key", "gid", "first")
+    members = written(classes.join(crowd, ["n", "prefix_key"]).select("gid", "first", "set_key"), "group-members")
 
-    entries = groups.select("gid", F.posexplode("prefix").alias("pos", "shingle"))
-    leaders = entries.groupBy("shingle").agg(F.count("*").alias("c"), F.min(F.struct("pos", "gid")).alias("top")).where("c > 1")
-    shared = entries.join(leaders.select("shingle", F.col("top.gid").alias("leader"), F.col("top.pos").alias("leader_pos")), "shingle")
-    shared = written(shared.join(groups.select("gid", "n", "map"), "gid"), "shared-shingles")
+    entries = groups.select("gid", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    tops = entries.groupBy("shingle").agg(F.count("*").alias("c"), F.min(F.struct("pos", "gid", "n")).alias("top")).where("c > 1")
+    shared = written(entries.join(tops.select("shingle", "top"), "shingle"), "shared-shingles")
 
     # First everything against one leader: of each shingle's groups, and of each group's members.
-    tops = groups.select(F.col("gid").alias("leader"), F.struct(F.col("n"), F.col("map")).alias("t"))
-    stars = shared.where("gid != leader").join(tops, "leader").select(
-        F.struct("gid", "n", "map", "pos").alias("a"), F.struct(F.col("leader").alias("gid"), F.col("t.n"), F.col("t.map"), F.col("leader_pos").alias("pos")).alias("b")
-    )
-    stars = stars.where(_may_link(percent)).select(F.col("a.gid").alias("a"), F.col("b.gid").alias("b"))
-    stars = stars.union(members.where("gid != set_key").select(F.col("gid").alias("a"), F.col("set_key").alias("b")))
+    names = groups.select("gid", "first")
+    reach = _reach(F.col("n"), F.col("pos"), F.col("top.n"), F.col("top.pos"), percent)
+    stars = shared.where((F.col("gid") != F.col("top.gid")) & reach).select("gid", F.col("top.gid").alias("leader")).distinct()
+    stars = stars.join(names, "gid").withColumnRenamed("first", "a").join(names.toDF("leader", "b"), "leader").select("a", "b")
+    stars = stars.union(members.where("first != set_key").select("first", "set_key"))
     verify = lambda pairs: _verified(pairs, docs, classes, text, id_col, size, percent)
     links = verify(stars)
     labels = written(connected_components(links), "first-components")
 
-    # Then the pairs that may still join two components, by groups first and expanded to members after.
-    label = F.coalesce("component", "set_key").alias("label")
-    inside = members.join(labels, F.col("set_key") == F.col("node"), "left").select("gid", "set_key", "n", "map", label)
-    spread = inside.groupBy("gid").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    alone = shared.join(spread, "gid", "left").join(labels.withColumnRenamed("node", "gid"), "gid", "left").select(
-        "gid", "n", "map", "pos", "shingle", F.coalesce("low", "component", "gid").alias("low"), F.coalesce("high", "component", "gid").alias("high")
-    )
-    open_pair = (F.col("a.low") != F.col("a.high")) | (F.col("b.low") != F.col("b.high")) | (F.col("a.low") != F.col("b.low"))
-    rest = alone.alias("a").join(alone.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.gid") < F.col("b.gid")) & open_pair & _may_link(percent))
-    rest = rest.select(F.col("a.gid").alias("ga"), F.col("b.gid").alias("gb")).union(
-        spread.where("low != high").select(F.col("gid").alias("ga"), F.col("gid").alias("gb"))
-    ).distinct()
-    lone = classes.join(crowd, ["n", "prefix"], "left_anti").join(labels, F.col("set_key") == F.col("node"), "left")
-    everyone = inside.union(lone.select(F.col("set_key").alias("gid"), "set_key", "n", "map", label))
-    everyone = written(everyone, "labelled-classes")
-    left, right = everyone.alias("a"), everyone.alias("b")
-    expanded = rest.join(left, F.col("ga") == F.col("a.gid")).join(
-        right, (F.col("gb") == F.col("b.gid")) & (F.col("a.label") != F.col("b.label")) & _may_link(percent, place=False)
+    # Then the pairs that may still join two components: by groups first, expanded to members after.
+    everyone = members.select("gid", "set_key").union(groups.where("first = last").select("gid", "first"))
+    everyone = written(
+        everyone.join(labels.toDF("set_key", "component"), "set_key", "left").select("gid", "set_key", F.coalesce("component", "set_key").alias("label")),
+        "labelled-classes",
     )
-    more = verify(expanded.select(F.least("a.set_key", "b.set_key").alias("a"), F.greatest("a.set_key", "b.set_key").alias("b")))
+    spread = everyone.groupBy("gid").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    settled = shared.select("gid", "n", "pos", "shingle").join(spread, "gid")
+    unsettled = settled.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h").select("shingle")
+    left = written(settled.join(unsettled, "shingle"), "open-shingles")
+    a, b = left.alias("a"), left.alias("b")
+    still_open = (F.col("a.low") != F.col("b.low")) | (F.col("a.low") != F.col("a.high")) | (F.col("b.low") != F.col("b.high"))
+    near = _reach(F.col("a.n"), F.col("a.pos"), F.col("b.n"), F.col("b.pos"), percent)
+    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.gid") < F.col("b.gid")) & still_open & near)
+    rest = rest.select(F.col("a.gid").alias("ga"), F.col("b.gid").alias("gb")).distinct()
+    rest = rest.union(spread.where("low != high").select("gid", "gid"))
+    expanded = rest.join(everyone.toDF("ga", "a", "la"), "ga").join(everyone.toDF("gb", "b", "lb"), "gb").where("la != lb")
+    more = verify(expanded.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
     final = connected_components(links.union(more))
-    keyed = sets.join(final, F.col("set_key") == F.col("node"), "left").select("id", "n", F.coalesce("component", "set_key").alias("c"))
+    keyed = sets.select("id", "n", "set_key").join(final, F.col("set_key") == F.col("node"), "left").select("id", "n", F.coalesce("component", "set_key").alias("c"))
     keyed = written(keyed, "document-components")
     least = keyed.where("n > 0").groupBy("c").agg(F.min("id").alias("component_id"))
     empty = keyed.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
