@@ -20,14 +20,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.storage import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS_PER_SWEEP = 50_000
+ROWS_PER_SWEEP = 100_000
 STALLED = 0.05
 MAX_ROUNDS = 500
 _SWEPT = "what string, part int, rank long, id long, size long, bin long, offset long"
@@ -77,10 +77,11 @@ def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held), kinds)], _NAMES)
 
 
-def _sweep(pieces: DataFrame, gaps: DataFrame, capacity: int, parts: int) -> DataFrame:
+def _sweep(pieces: DataFrame, gaps: DataFrame, capacity: int) -> DataFrame:
     rows = pieces.select("size", "id", F.lit(None).cast("long").alias("bin")).union(gaps.select("size", F.lit(None).cast("long"), "bin"))
-    order = [F.desc("size"), F.asc("salt")]
-    dealt = rows.withColumn("salt", F.xxhash64("id", "bin")).repartitionByRange(parts, *order)
+    parts = max(1, -(-rows.count() // ROWS_PER_SWEEP))
+    rows = rows.withColumn("salt", F.xxhash64("id", "bin"))
+    dealt = rows.coalesce(1) if parts == 1 else rows.repartitionByRange(parts, F.desc("size"), F.asc("salt"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(3))))
@@ -121,22 +122,22 @@ def _match_leftovers(swept: DataFrame, capacity: int) -> DataFrame:
     return written(unmet.union(placed).union(gaps), "packing-leftovers")
 
 
-def _openers(pieces: DataFrame, capacity: int, first: bool) -> DataFrame | None:
-    """The longest pieces, about as many as the sequences that all of ``pieces`` need at least.
+def _openers(pieces: DataFrame, capacity: int, number: int) -> Column:
+    """Which pieces open a sequence: the longest, about as many as all of ``pieces`` need at least.
 
-    At first also all pieces of over half the capacity, as no two of them fit together.
+    In the first round also all of over half the capacity, as no two of them
+    fit together.  Where only some of one length are needed, a hash picks them.
     """
     lengths = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}  # at most ``capacity`` sizes
     need = -(-sum(size * n for size, n in lengths.items()) // capacity)
-    whole, share = capacity + 1, 0.0
+    whole = capacity + 1
     for size in sorted(lengths, reverse=True):
-        if need <= 0 and not (first and 2 * size > capacity):
-            break
-        whole, share = (size, 0.0) if lengths[size] <= need or (first and 2 * size > capacity) else (whole, need / lengths[size])
-        need -= lengths[size]
-        if share:
-            part = (F.col("size") == size) & (F.pmod(F.xxhash64("id", F.lit(size)), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
-            return (F.col("size") >= whole) | part
+        if lengths[size] > need and not (number == 0 and 2 * size > capacity):
+            # A few more than needed when few are, so that hardly ever none is picked.
+            share = min(1.0, max(0, need if need >= 100 or not need else need + 3) / lengths[size])
+            picked = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(1 << 30)) < int(share * (1 << 30))
+            return (F.col("size") >= whole) | ((F.col("size") == size) & picked)
+        whole, need = size, max(0, need - lengths[size])
     return F.col("size") >= whole
 
 
@@ -153,13 +154,13 @@ def pack(pieces: DataFrame, capacity: int, id_col: str = "id", length: str = "le
         if not left:
             break
         if stalled:
-            opens = _openers(waiting, capacity, number == 0)
+            opens = _openers(waiting, capacity, number)
             opened = waiting.where(opens)
             done.append(opened.select("id", F.col("id").alias("bin"), F.lit(0).cast("long").alias("offset")))
             new = opened.select((capacity - F.col("size")).alias("size"), F.col("id").alias("bin"))
             gaps = new if gaps is None else gaps.union(new)
             waiting = waiting.where(~opens)
-        swept = _sweep(waiting, gaps, capacity, max(1, -(-left // ROWS_PER_SWEEP)))
+        swept = _sweep(waiting, gaps, capacity)
         matched = _match_leftovers(swept, capacity)
         done += [t.where("what = 'placed'").select("id", "bin", "offset") for t in (swept, matched)]
         waiting = matched.where("what = 'unmet'").select("id", "size")

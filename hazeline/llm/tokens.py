@@ -13,6 +13,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import tokenizers
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 MAX_TOKENS = 2048
 # Words a worker remembers before it starts afresh (about 150 bytes each).
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 1_200_000
 _TEXTS_AT_ONCE = 200
 _MARKS = ".,;:!?%&$#*|()"
-_ENCODERS: dict[int, WordEncoder] = {}
 
 
 class WordEncoder:
@@ -37,21 +37,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         vocab = self.tokenizer.get_vocab()
-        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        parts = json.loads(spec)
+        suffix = parts["model"].get("end_of_word_suffix")
         if not suffix:
             raise ValueError("the tokenizer must mark the ends of words")
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+        # Lower-case ASCII words need no normalising and no splitting but at spaces.
+        self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}))
         self.known: dict[str, bytes] = {"": b""}
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn_words(self, words: list[str]) -> None:
+    def _learn_words(self, words: list[str], tokenizer: Tokenizer) -> None:
         """Encode many words in one call; each ends with a token that says so."""
         for first in range(0, len(words), 1000):
             some = words[first : first + 1000]
-            ids = self._encode(" ".join(some))
+            ids = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) == len(some):
                 at = [0, *ends.tolist()]
@@ -70,7 +73,10 @@ class WordEncoder:
                     split.append((chunk, head, tail))
             else:
                 self.known[chunk] = self._encode(chunk).tobytes()
-        self._learn_words(sorted(w for w in words if w not in self.known))
+        words = [w for w in words if w not in self.known]
+        plain = [w for w in words if w.isascii() and w.islower() and w.isalpha()]
+        self._learn_words(plain, self.plain)
+        self._learn_words(list(set(words).difference(plain)), self.tokenizer)
         self.known.update((chunk, self.known[head] + self.known[tail]) for chunk, head, tail in split)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -87,11 +93,23 @@ class WordEncoder:
                 chunked.append(text.replace("\n", " ").split(" "))
             if len(self.known) > _CACHED_WORDS:
                 self.known = {"": b""}
-            self._learn(set().union(*chunked) - self.known.keys())
+            self._learn({c for c in set().union(*chunked) if c not in self.known})
             out += [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
         return out
 
 
+def shared_encoder(path: str, spec: str) -> WordEncoder:
+    """This worker's encoder.
+
+    This module is sent anew with every task, so what it remembers is kept on
+    an installed one, which stays for as long as the worker does.
+    """
+    kept = vars(tokenizers).setdefault("_word_encoders", {})
+    if path not in kept:
+        kept[path] = WordEncoder(spec)
+    return kept[path]
+
+
 def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -106,14 +124,12 @@ def token_pieces(docs: DataFrame, text: str = "text", path: str | None = None, m
     """
     with open(tokenizer_path(path), encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    key, step = hash(tokenizer_path(path)), 4 * max_tokens
+    name, step = tokenizer_path(path), 4 * max_tokens
 
     @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array) -> pa.Array:
-        if key not in _ENCODERS:
-            _ENCODERS[key] = WordEncoder(spec.value)
         end = END_ID.to_bytes(4, "little")
-        whole = [ids + end for ids in _ENCODERS[key].encode(texts.to_pylist())]
+        whole = [ids + end for ids in shared_encoder(name, spec.value).encode(texts.to_pylist())]
         return pa.array([[ids[i : i + step] for i in range(0, len(ids), step)] for ids in whole], pa.list_(pa.binary()))
 
     others = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
