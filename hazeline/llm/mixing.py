@@ -42,9 +42,9 @@ def repetition_rates(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     The mixture has as many bytes as the sources with a target.
     """
     both = sizes.where("bytes > 0").join(weights.withColumnRenamed("source", "_to"), F.col("source").eqNullSafe(F.col("_to"))).where("weight > 0")
-    total = both.agg(F.sum("weight").alias("_weights"), F.sum("bytes").alias("_bytes"))
-    rate = F.col("weight") / F.col("_weights") * F.col("_bytes") / F.col("bytes")
-    rates = both.join(total).select("source", rate.alias("rate")).withColumn("draws", F.ceil(F.col("rate") / MAX_RATE).cast("int"))
+    weight, size = both.agg(F.sum(F.col("weight").cast("double")), F.sum(F.col("bytes").cast("double"))).first()
+    rate = F.col("weight") / F.lit(weight) * F.lit(size) / F.col("bytes")
+    rates = both.select("source", rate.alias("rate")).withColumn("draws", F.ceil(F.col("rate") / MAX_RATE).cast("int"))
     mean = F.col("rate") / F.col("draws")
     first = F.struct(F.exp(-mean).alias("p"), F.array(F.exp(-mean)).alias("sums"))
     step = lambda acc, k: F.struct((acc["p"] * mean / k).alias("p"), F.concat(acc["sums"], F.array(F.element_at(acc["sums"], -1) + acc["p"] * mean / k)).alias("sums"))
@@ -65,12 +65,12 @@ def mix_sources(
     rates = rates.select(F.col("source").alias("_source"), F.col("draws").alias("_draws"), F.col("sums").alias("_sums"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c != copy]
     known = docs.join(rates, F.col(source).eqNullSafe(F.col("_source")))
-    own = F.xxhash64(F.lit(seed), F.col(id_col), F.col(source), F.length(text))
-    uniform = lambda draw: F.shiftrightunsigned(F.xxhash64(own, draw), 11) / F.lit(float(1 << 53))
-    count = lambda draw: F.size(F.filter("_sums", lambda s: s <= uniform(draw)))
-    copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, draw: n + count(draw))
+    own = [F.col(id_col), F.col(source), F.octet_length(text)]
+    uniform = lambda draw: F.shiftrightunsigned(F.xxhash64(F.lit(seed), *own, draw), 11) / F.lit(float(1 << 53))
+    uniforms = F.transform(F.sequence(F.lit(1), F.col("_draws")), uniform)
+    copies = F.aggregate(uniforms, F.lit(0), lambda n, u: n + F.size(F.filter("_sums", lambda s: s <= u)))
     drawn = known.select(*columns, copies.alias("_copies")).where("_copies > 0")
     out = drawn.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(copy))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(source), F.length(text), F.col(copy))
+    place = F.xxhash64(F.lit(seed + 1), *own, F.col(copy))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return out.withColumn("_place", place).repartition(parts, "_place").sortWithinPartitions("_place").drop("_place")
