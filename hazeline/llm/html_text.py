@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from hazeline.llm.storage import written
 
@@ -171,13 +172,13 @@ def main_text(source: str | None, winner: str | None) -> str:
     return "\n".join(found)
 
 
-@F.arrow_udf("array<struct<path: string, share: double>>")
+@F.arrow_udf(ArrayType(StructType([StructField("path", StringType()), StructField("share", DoubleType())])))
 def _votes(pages: pa.Array) -> pa.Array:
     kind = pa.list_(pa.struct([("path", pa.string()), ("share", pa.float64())]))
     return pa.array([best_paths(x.as_py()) for x in pages], kind)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _main_text(pages: pa.Array, winners: pa.Array) -> pa.Array:
     return pa.array([main_text(x.as_py(), w.as_py()) for x, w in zip(pages, winners)], pa.string())
 

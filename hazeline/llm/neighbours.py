@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from hazeline.llm.storage import written
 
@@ -55,7 +56,7 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.packbits(turned > 0, axis=1), length, np.abs(turned).sum(1) / (length * np.sqrt(vectors.shape[1]))
 
 
-@F.arrow_udf("struct<code: binary, length: double, fit: double>")
+@F.arrow_udf(StructType([StructField("code", BinaryType()), StructField("length", DoubleType()), StructField("fit", DoubleType())]))
 def _codes(vectors: pa.Array) -> pa.Array:
     sizes = np.diff(vectors.offsets.to_numpy())
     code, length, fit = [b""] * len(vectors), np.zeros(len(vectors)), np.zeros(len(vectors))

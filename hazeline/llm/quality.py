@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hazeline.llm import words as wd
 
@@ -79,7 +80,7 @@ def measure_slice(part: wd.Slice) -> list[np.ndarray]:
     return [n_words, word_chars, flags[0], n_lines - distinct_lines, n_repeat, n_lines, *flags[1:], distinct_words]
 
 
-@F.arrow_udf(", ".join(f"{name} long" for name in _MEASURES).join(["struct<", ">"]))
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in _MEASURES]))
 def measures(texts: pa.Array) -> pa.Array:
     """Counts of words, lines, letters and repeats of each whole text."""
     parts = [measure_slice(part) for part in wd.slices(texts)]
