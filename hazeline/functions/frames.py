@@ -55,19 +55,3 @@ def consecutive_ids(
         .drop("_offset", "_within")
     )
 
-
-
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition a batch input over all cores when it arrives in fewer splits than cores.
-
-    A table stored as one unsplittable file (a single Parquet row group, a
-    small landing file) is otherwise parsed by one task.  Large inputs come
-    in many splits and are returned unchanged, as are streams.  Hashing on
-    the table's unique key needs no sort and spreads any hot value evenly.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)

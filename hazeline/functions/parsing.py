@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # Accepted shapes of a cell: an optional minus and ASCII digits for integers;
 # the same with an optional fraction for decimals; a four-digit year and a
 # one- or two-digit month and day for dates.
-INT_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+INT_PATTERN = r"\A-?[0-9]+\z"
+DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Cell values that mean "no value" for text cells.
 MISSING_TEXT = ["", "-"]
@@ -23,6 +23,18 @@ MISSING_TEXT = ["", "-"]
 BOM = "\ufeff"
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one strict JSON object: no single quotes, NaN, or anything after it."""
+    one = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce(json_type(text, "").startswith("OBJECT") & F.try_variant_get(one, "$[1]", "variant").isNull(), F.lit(False))
+
+
+def json_type(text: Column, field: str) -> Column:
+    """The JSON type of ``field`` (``.name``; empty for the whole) of a JSON text, such as ``STRING`` or ``BIGINT``."""
+    one = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.schema_of_variant(F.try_variant_get(one, f"$[0]{field}", "variant"))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hazeline.functions import scales
+from hazeline.functions.parsing import is_json_object, json_type
 from hazeline.functions.text import WHITE_SPACE_CLASS, normalise_question, strip_white_space
 from hazeline.schema import GRADES
 
@@ -55,7 +56,7 @@ FALLBACK_INTENT = "help"
 COLD_BELOW, HOT_ABOVE = 10.0, 30.0
 RAIN, CLEAR = "雨", "晴"
 OUTDOOR_MAX_AQI = 100
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 MISSING = "n/a"
 
 
@@ -65,9 +66,18 @@ def current_weather(payloads: DataFrame) -> DataFrame:
     A missing field of the entry becomes the empty string.
     """
     body = F.from_json("body", WEATHER_BODY_SCHEMA, STRICT_JSON)
-    parsed = payloads.select("payload_id", "adcode", "fetched_at", body.alias("b"))
+    parsed = payloads.select(
+        "payload_id",
+        "adcode",
+        "fetched_at",
+        is_json_object(F.col("body")).alias("strict"),
+        json_type(F.col("body"), ".status").alias("status_type"),
+        body.alias("b"),
+    )
     accepted = parsed.where(
-        F.col("b._corrupt").isNull()
+        F.col("strict")
+        & (F.col("status_type") == "STRING")
+        & F.col("b._corrupt").isNull()
         & (F.col("b.status") == "1")
         & (F.coalesce(F.size("b.lives"), F.lit(0)) > 0)
     )

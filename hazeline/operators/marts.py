@@ -22,9 +22,11 @@ def exact_mean(c: str) -> Column:
 
     A double sum depends on the order partitions are combined in; the decimal
     sum does not, so the mean is the same however the data is partitioned.
+    Values too large for the decimal fall back to the plain mean.
     """
-    total = F.sum(F.col(c).cast("decimal(38,10)")).cast("double")
-    return F.try_divide(total, F.count(c).cast("double"))
+    exact = F.col(c).try_cast("decimal(38,10)")
+    total = F.when(F.count(exact) == F.count(c), F.try_sum(exact).cast("double"))
+    return F.coalesce(F.try_divide(total, F.count(c).cast("double")), F.avg(c))
 
 
 def with_month(readings: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def rank_change(readings: DataFrame) -> DataFrame:
     """Previous reading's published rank minus this one, per city in date order.
 
     The subtraction comes first; afterwards a null previous rank or change
-    (first row, or a null rank on either side) becomes 0.  The window is
+    (first row, a null rank on either side, or one beyond 32 bits) becomes 0.  The window is
     partitioned by city: readings hold at most one row per city and calendar
     day, so a city's partition is bounded by the days it covers.
     """
@@ -120,7 +122,7 @@ def rank_change(readings: DataFrame) -> DataFrame:
         "obs_date",
         "aqi_rank",
         F.coalesce(prev, F.lit(0)).alias("prev_rank"),
-        F.coalesce(prev - F.col("aqi_rank"), F.lit(0)).alias("rank_change"),
+        F.coalesce(F.try_subtract(prev, F.col("aqi_rank")), F.lit(0)).alias("rank_change"),
     )
 
 

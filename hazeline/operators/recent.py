@@ -78,10 +78,10 @@ def trend_forecast(readings: DataFrame) -> DataFrame:
         .when(F.col("trend") == FALLING, F.lit(FACTOR[FALLING]))
         .otherwise(F.lit(FACTOR[FLAT]))
     )
-    mean3 = (F.col("a0") + F.col("a1") + F.col("a2")).cast("double") / F.lit(3.0)
+    mean3 = sum((F.col(c).cast("double") for c in ("a0", "a1", "a2")), F.lit(0.0)) / F.lit(3.0)
     return (
         per_city.withColumn("trend", trend)
-        .withColumn("predicted_aqi", (mean3 * factor).cast("int"))
+        .withColumn("predicted_aqi", (mean3 * factor).try_cast("int"))
         .select(
             "city",
             "trend",

@@ -157,7 +157,9 @@ def search_cities(peaks: DataFrame, term: str) -> DataFrame:
     """Peak-gas rows whose city contains ``term``, ignoring case; an empty term keeps all."""
     if term == "":
         return peaks
-    return peaks.where(F.lower(F.col("city")).contains(term.lower()))
+    # One lower-case letter for every letter, wherever it stands in a word.
+    folded = lambda c: F.lower(F.translate(c, "İΣ", "iσ"))
+    return peaks.where(folded(F.col("city")).contains(folded(F.lit(term))))
 
 
 def approx_aqi_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -27,7 +27,7 @@ from hazeline.functions.frames import keep_latest
 from hazeline.functions.parsing import date_from_text, double_from_text, int_from_text, text_or_null
 from hazeline.functions.text import WHITE_SPACE_CLASS
 
-ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
+ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</table\s*>)"
 CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
 CELLS_PER_ROW = 10
 # Position of each readings column among a row's cells.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from hazeline.functions.frames import keep_latest, spread
+from hazeline.functions.frames import keep_latest
 from hazeline.sources.csv_lines import REASON_BAD_DATE, parse_lines
 from hazeline.sources.versioned import VersionedTable
 
@@ -70,8 +70,7 @@ def month_means(winners: DataFrame) -> DataFrame:
 def upsert_batch(spark: SparkSession, state_root: str, mart: VersionedTable, quarantine_root: str):
     """A foreachBatch function applying one batch of landed lines to the state and the mart."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = spread(batch, ["src_file", "line_no"])
+    def apply(rows: DataFrame, batch_id: int) -> None:
         parse_lines(rows).where(F.col("reason") == REASON_BAD_DATE).select(
             "src_file", "line_no", "city", "reason"
         ).write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")

@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from hazeline.functions.frames import spread
+from hazeline.functions.parsing import is_json_object, json_type
 from hazeline.sources.files import stream_parquet
 from hazeline.sources.versioned import VersionedTable
 
@@ -48,9 +48,9 @@ PAYLOAD_SCHEMA = StructType(
 )
 STRICT_JSON = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
-DIGITS = r"^[0-9]+$"
-NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-UPDATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DIGITS = r"\A[0-9]+\z"
+NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+UPDATE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 STATE_SCHEMA = StructType(
     [
@@ -89,7 +89,13 @@ def parse_updates(log: DataFrame) -> DataFrame:
     JSON payload twice.
     """
     j = F.from_json("payload", PAYLOAD_SCHEMA, STRICT_JSON)
-    parsed = log.select("log_offset", "payload", F.explode(F.array(j)).alias("j"))
+    parsed = log.select(
+        "log_offset",
+        "payload",
+        is_json_object(F.col("payload")).alias("strict"),
+        json_type(F.col("payload"), ".city").alias("city_type"),
+        F.explode(F.array(j)).alias("j"),
+    )
     aqi_text = F.col("j.month_AQI")
     aqi = F.when(aqi_text.rlike(NUMBER), aqi_text.try_cast("double"))
     finite = ~F.isnan(aqi) & (F.abs(aqi) < F.lit(float("inf")))
@@ -99,8 +105,8 @@ def parse_updates(log: DataFrame) -> DataFrame:
     value = F.when(finite, aqi)
     updated_at = _local_time(F.col("j.updatetime"))
     reason = (
-        F.when(F.col("j").isNull() | F.col("j._corrupt").isNotNull(), "malformed")
-        .when(city.isNull() | (city == ""), "no_city")
+        F.when(~F.col("strict") | F.col("j").isNull() | F.col("j._corrupt").isNotNull(), "malformed")
+        .when(city.isNull() | (city == "") | (F.col("city_type") != "STRING"), "no_city")
         .when(year.isNull(), "bad_year")
         .when(month.isNull(), "bad_month")
         .when(aqi_text.isNull(), "no_aqi")
@@ -178,7 +184,7 @@ def upsert_batch(serving: VersionedTable, quarantine_root: str):
     """A foreachBatch function: merge one micro-batch into the serving table, atomically."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_updates(spread(batch, ["log_offset"])).persist()
+        parsed = parse_updates(batch).persist()
         parsed.where(F.col("reason").isNotNull()).select("log_offset", "reason", "payload").write.mode(
             "overwrite"
         ).parquet(f"{quarantine_root}/batch={batch_id}")
@@ -224,7 +230,8 @@ def message_columns(rows: DataFrame) -> DataFrame:
             F.col("month"),
             F.col("month_aqi").alias("month_AQI"),
             sent.alias("updatetime"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
     return rows.select(
         "id", "city", "year", "month", "month_aqi", F.col("city").alias("msg_key"), payload.alias("payload")
