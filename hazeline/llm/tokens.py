@@ -1,13 +1,12 @@
 """Documents as token pieces of bounded length.
 
 A tokenizer whose words never depend on their neighbours is run once per
-distinct word and worker; texts are then put together from cached words.
-The result equals encoding each whole text.
+distinct word and worker; texts are then put together from the ids of their
+words, found by the words' hashes.  The result equals encoding each whole text.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import sys
 
@@ -18,85 +17,115 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
+
+from hazeline.llm import words as wd
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 MAX_TOKENS = 2048
-# Words a worker remembers before it starts afresh (about 150 bytes each).
-_CACHED_WORDS = 1_200_000
-_TEXTS_AT_ONCE = 200
-_MARKS = ".,;:!?%&$#*|()"
+# Words a worker remembers before it starts afresh (about 40 bytes each).
+_CACHED_WORDS = 1 << 20
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?%&$#*|()"))
+_ENDS_HEAD = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit integers."""
+    """Token ids of texts, from a table of the words met so far: hashes in ascending order, and where each one's ids are."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        vocab = self.tokenizer.get_vocab()
-        parts = json.loads(spec)
-        suffix = parts["model"].get("end_of_word_suffix")
+        suffix = self.tokenizer.model.end_of_word_suffix
         if not suffix:
             raise ValueError("the tokenizer must mark the ends of words")
-        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+        size = self.tokenizer.get_vocab_size()
+        self.ends_word = np.fromiter((self.tokenizer.id_to_token(i).endswith(suffix) for i in range(size)), bool, size)
         # Lower-case ASCII words need no normalising and no splitting but at spaces.
-        self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}))
-        self.known: dict[str, bytes] = {"": b""}
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn_words(self, words: list[str], tokenizer: Tokenizer) -> None:
-        """Encode many words in one call; each ends with a token that says so."""
+    def _encode_many(self, words: list[str], tokenizer: Tokenizer) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of many words in few calls, and how many each has; every word ends with a token that says so."""
+        out = []
         for first in range(0, len(words), 1000):
             some = words[first : first + 1000]
             ids = np.array(tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some):
-                at = [0, *ends.tolist()]
-                self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, at, at[1:]))
-            else:
-                self.known.update((w, self._encode(w).tobytes()) for w in some)
-
-    def _learn(self, chunks: set[str]) -> None:
-        split, words = [], set()
-        for chunk in chunks:
-            head = chunk.rstrip(_MARKS)
-            if head.isalpha() or not head:
-                tail = chunk[len(head) :]
-                words.update((head, tail))
-                if head and tail:
-                    split.append((chunk, head, tail))
-            else:
-                self.known[chunk] = self._encode(chunk).tobytes()
-        words = [w for w in words if w not in self.known]
-        plain = [w for w in words if w.isascii() and w.islower() and w.isalpha()]
-        self._learn_words(plain, self.plain)
-        self._learn_words(list(set(words).difference(plain)), self.tokenizer)
-        self.known.update((chunk, self.known[head] + self.known[tail]) for chunk, head, tail in split)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        out = []
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            chunked = []
-            for text in texts[first : first + _TEXTS_AT_ONCE]:
-                text = text or ""
-                try:  # in Latin-1 every letter has one lower-case letter, whatever stands around it
-                    text.encode("latin-1")
-                    text = text.lower()
-                except UnicodeEncodeError:
-                    pass
-                chunked.append(text.replace("\n", " ").split(" "))
-            if len(self.known) > _CACHED_WORDS:
-                self.known = {"": b""}
-            self._learn({c for c in set().union(*chunked) if c not in self.known})
-            out += [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
+            out += [(ids, np.diff(ends, prepend=0))] if len(ends) == len(some) else self._encode_each(some)
         return out
 
+    def _encode_each(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(ids, np.array([len(ids)])) for ids in map(self._encode, words)]
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Add words to the table."""
+        kinds: tuple[list[int], ...] = ([], [], [])
+        for i, word in enumerate(words):
+            kinds[2 if not word.isalpha() else 0 if word.isascii() else 1].append(i)
+        plain, other, mixed = ([words[i] for i in kind] for kind in kinds)
+        found = self._encode_many(plain, self.plain) + self._encode_many(other, self.tokenizer) + self._encode_each(mixed)
+        order, lengths = np.array(sum(kinds, [])), np.concatenate([n for _, n in found])
+        count, first = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        count[order], first[order] = lengths, len(self.ids) + np.cumsum(lengths) - lengths
+        at = np.searchsorted(self.words, keys)
+        self.words, self.count, self.first = (
+            np.insert(old, at, new) for old, new in ((self.words, keys), (self.count, count), (self.first, first))
+        )
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+
+    def encode(self, part: wd.Slice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a slice's texts, each closed by ``END_ID``, and how many each text has."""
+        hasher = wd.Hasher(part.data, fold_case=True)
+        words = split_marks(part, wd.split_words(part, hasher), hasher)
+        keys, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
+        if len(self.words) > _CACHED_WORDS:
+            self._forget()
+        new = ~np.isin(keys, self.words, assume_unique=True)
+        if new.any():
+            spans = zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())
+            chunks = [part.data[a:b].tobytes().decode() for a, b in spans]
+            self._learn(keys[new], [c.lower() if c.isascii() else c for c in chunks])
+        at = np.searchsorted(self.words, keys)[which]
+        count = self.count[at]
+        sizes = np.bincount(words.text, count, len(part.bounds) - 1).astype(np.int64) + 1
+        out, place = np.full(sizes.sum(), END_ID, "<u4"), np.arange(count.sum())
+        known = np.repeat(self.first[at] - (np.cumsum(count) - count), count) + place
+        out[place + np.repeat(words.text, count)] = self.ids[known]
+        return out, sizes
+
+
+def cut_pieces(ids: np.ndarray, sizes: np.ndarray, most: int) -> pa.Array:
+    """For each text the list of its pieces of at most ``most`` ids, as bytes."""
+    pieces = -(-sizes // most)
+    last = np.cumsum(pieces)
+    number = np.arange(last[-1]) - np.repeat(last - pieces, pieces)
+    start = np.repeat(np.cumsum(sizes) - sizes, pieces) + number * most
+    offsets = (np.append(start, len(ids)) * 4).astype(np.int32)
+    binary = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, last).astype(np.int32)), binary)
+
+
+def split_marks(part: wd.Slice, words: wd.Words, hasher: wd.Hasher) -> wd.Words:
+    """Make marks at the end of a word one of their own, as the tokenizer does after ASCII letters and digits."""
+    solid = np.maximum.accumulate(np.where(_IS_MARK[part.data], -1, np.arange(len(part.data))))
+    cut = np.maximum(solid[words.end - 1] + 1, words.start)
+    has = (cut > words.start) & (cut < words.end)
+    has &= _ENDS_HEAD[part.data[cut - 1]]
+    start = np.insert(words.start, np.flatnonzero(has) + 1, cut[has])
+    end = np.insert(words.end, np.flatnonzero(has), cut[has])
+    return wd.Words(np.repeat(words.text, has + 1), start, end, hasher(start, end))
+
 
 def shared_encoder(path: str, spec: str) -> WordEncoder:
     """This worker's encoder.
@@ -124,13 +153,13 @@ def token_pieces(docs: DataFrame, text: str = "text", path: str | None = None, m
     """
     with open(tokenizer_path(path), encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    name, step = tokenizer_path(path), 4 * max_tokens
+    name = tokenizer_path(path)
 
     @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array) -> pa.Array:
-        end = END_ID.to_bytes(4, "little")
-        whole = [ids + end for ids in shared_encoder(name, spec.value).encode(texts.to_pylist())]
-        return pa.array([[ids[i : i + step] for i in range(0, len(ids), step)] for ids in whole], pa.list_(pa.binary()))
+        encoder = shared_encoder(name, spec.value)
+        out = [cut_pieces(*encoder.encode(part), max_tokens) for part in wd.slices(texts)]
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.binary()))
 
     others = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
     pieces = docs.select(*others, F.posexplode(cut(F.col(text))).alias("piece", "ids"))
