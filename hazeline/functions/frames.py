@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.session import work_dir
+
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first row under ``order`` (give descending columns for "latest").
@@ -31,27 +33,39 @@ def top_n_per_group(
     return df.withColumn(pos, F.row_number().over(w)).where(F.col(pos) <= n)
 
 
-def consecutive_ids(
-    df: DataFrame, group: str, order: Sequence[str], id_col: str = "id"
-) -> DataFrame:
-    """Number rows 1, 2, 3 ... without gaps in the order (group, *order).
+def in_ranges(df: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``df`` dealt into ranges of (within, order), and the size of each range.
 
-    A single unpartitioned window would pull the whole table into one task.
-    Instead the rows are numbered within their group (a bounded window), and
-    each group's offset is the running total of the group sizes, computed on
-    the small table of one row per group.
+    The rows are written once with the number of their range in ``_range``, so
+    that every later pass sees the same ranges.  The second table has one row
+    per range and ``within`` group in it: ``_n`` rows, after ``_before`` rows of
+    the same group in earlier ranges.
     """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        group,
-        (F.sum("_n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    w = Window.partitionBy(group).orderBy(*order)
-    numbered = df.withColumn("_within", F.row_number().over(w))
-    return (
-        numbered.join(offsets, group)
-        .withColumn(id_col, (F.col("_offset") + F.col("_within")).cast("int"))
-        .drop("_offset", "_within")
-    )
+    spark = df.sparkSession
+    path = f"{work_dir(spark, 'ranges')}/rows"
+    df.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range", *within).agg(F.count(F.lit(1)).alias("_n"))
+    return rows, sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+
+
+def number_in_ranges(
+    rows: DataFrame, sizes: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), id_col: str = "id"
+) -> DataFrame:
+    """Number the rows of the ranges in ``sizes`` from 1 in ``order`` (see ``in_ranges``)."""
+    own = Window.partitionBy("_range", *within).orderBy(*order)
+    joined = rows.join(sizes.select("_range", *within, "_before"), ["_range", *within])
+    return joined.withColumn(id_col, F.col("_before") + F.row_number().over(own)).drop("_range", "_before")
+
 
+def number_rows(df: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), id_col: str = "id") -> DataFrame:
+    """Number rows 1, 2, 3 ... without gaps in ``order``, from 1 again for each group of ``within``.
+
+    A window over the whole table, or over a group that grows with it, would
+    be one task.  Here each task numbers one range of the order and adds the
+    sizes of earlier ranges.  ``order`` must be unique within a group, and the
+    columns of ``within`` not null.
+    """
+    rows, sizes = in_ranges(df, order, within)
+    return number_in_ranges(rows, sizes, order, within, id_col)

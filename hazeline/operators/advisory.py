@@ -181,6 +181,13 @@ def _num(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(MISSING))
 
 
+def _decimal(c: Column) -> Column:
+    """A fractional value as decimal text, never with an exponent."""
+    digits = F.rtrim(F.format_string("%.18f", c), F.lit("0"))
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    return F.when(c.cast("string").contains("E"), plain).otherwise(_num(c))
+
+
 def city_facts(context: DataFrame, weather: DataFrame, forecast: DataFrame, advice: DataFrame) -> DataFrame:
     """One row per city with every fact an answer can need (all one-row-per-city joins)."""
     level_idx = scales.aqi_level_index(F.col("aqi"))
@@ -235,7 +242,7 @@ def answer_questions(
     overview = F.format_string(
         "%s: AQI %s (%s), PM2.5 %s, PM10 %s, O3 %s, CO %s. Weather: %s. %s",
         city, _num(F.col("aqi")), F.col("level"), _num(F.col("pm25")), _num(F.col("pm10")),
-        _num(F.col("o3")), _num(F.col("co")), F.coalesce(F.col("weather"), F.lit(MISSING)), F.col("advice"),
+        _num(F.col("o3")), _decimal(F.col("co")), F.coalesce(F.col("weather"), F.lit(MISSING)), F.col("advice"),
     )
     ok_answer = (
         F.when(intent == "overview", overview)
@@ -288,7 +295,7 @@ def city_briefings(context: DataFrame, weather: DataFrame) -> DataFrame:
         F.format_string(
             "%s on %s: AQI %s (%s), PM2.5 %s, PM10 %s, O3 %s, CO %s; all-time mean AQI %s.",
             F.col("city"), _num(F.col("obs_date")), _num(F.col("aqi")), F.coalesce(level, F.lit(MISSING)),
-            _num(F.col("pm25")), _num(F.col("pm10")), _num(F.col("o3")), _num(F.col("co")), _num(F.col("mean_aqi")),
+            _num(F.col("pm25")), _num(F.col("pm10")), _num(F.col("o3")), _decimal(F.col("co")), _num(F.col("mean_aqi")),
         ),
         F.when(has_weather, F.format_string("Weather: %s, %s °C.", F.col("weather"), F.col("temperature"))),
         F.when(F.col("last_three").isNotNull(), F.format_string("Last three AQIs: %s.", three_text)),

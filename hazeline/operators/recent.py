@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.frames import keep_latest, top_n_per_group
+from hazeline.functions.frames import in_ranges, keep_latest, number_in_ranges, top_n_per_group
 from hazeline.functions.scales import AQI_CUTS, grade
 from hazeline.schema import GRADES, READINGS_COLUMNS
 from hazeline.sources.csv_lines import with_readings
@@ -126,10 +126,12 @@ def readings_page(readings: DataFrame, page: str | None, size: int = 20) -> Data
     """One page of ``size`` readings ordered by city then date, with page, pages and total.
 
     A missing or non-integer page is page 1; an integer below 1 or above the
-    last page is the last page.  The total is one count; the page itself is
-    a sorted offset-limit (each task keeps only its top offset + size rows).
+    last page is the last page.  The readings are dealt into ranges of city
+    and date; only the ranges that hold the page are sorted.
     """
-    total = readings.count()
+    order = ["city", "obs_date"]
+    rows, sizes = in_ranges(readings, order)
+    total = sizes.agg(F.sum("_n")).first()[0] or 0
     pages = max(1, math.ceil(total / size))
     served = 1
     if page is not None:
@@ -139,8 +141,10 @@ def readings_page(readings: DataFrame, page: str | None, size: int = 20) -> Data
             served = int(text)
             if served < 1 or served > pages:
                 served = pages
-    rows = readings.orderBy("city", "obs_date").offset((served - 1) * size).limit(size)
-    return rows.select(
+    first, last = (served - 1) * size + 1, served * size
+    held = sizes.where((F.col("_before") < last) & (F.col("_before") + F.col("_n") >= first))
+    numbered = number_in_ranges(rows, held, order, id_col="_pos").where(F.col("_pos").between(first, last))
+    return numbered.orderBy("_pos").select(
         *READINGS_COLUMNS,
         F.lit(served).cast("int").alias("page"),
         F.lit(pages).cast("int").alias("pages"),

@@ -1,10 +1,8 @@
 """Reports over the marts: leaderboards, summaries, shares, top-k lists and numbered copies.
 
 These read the small mart tables (one row per city and month, or per
-band), not the readings.  Windows are partitioned by month or by scale;
-where a consecutive numbering spans a whole mart, ``consecutive_ids``
-numbers within cities and adds running offsets instead of pulling the mart
-into one task.
+band), not the readings.  Numberings that span all cities go through
+``number_rows``, which numbers ranges of cities in parallel.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.frames import consecutive_ids
+from hazeline.functions.frames import number_rows
 from hazeline.functions.scales import good_days_band
 from hazeline.sources.csv_lines import with_readings
 
@@ -23,16 +21,16 @@ def good_days_leaderboard(good_days: DataFrame) -> DataFrame:
     ``position`` increases by one per city, so ties get different positions;
     ``pct_of_best`` is 0 when the month's best is 0.
     """
-    month = Window.partitionBy("year", "month")
-    ranked = month.orderBy(F.col("good_days").desc(), F.col("city"))
-    best = F.max("good_days").over(month)
-    return good_days.select(
+    month = ["year", "month"]
+    ranked = number_rows(good_days, [F.col("good_days").desc(), F.col("city")], month, "position")
+    best = good_days.groupBy(*month).agg(F.max("good_days").alias("_best"))
+    return ranked.join(best, month).select(
         "year",
         "month",
         "city",
         "good_days",
-        F.row_number().over(ranked).alias("position"),
-        F.coalesce(F.try_divide(F.col("good_days").cast("double"), best) * 100.0, F.lit(0.0)).alias("pct_of_best"),
+        F.col("position").cast("int").alias("position"),
+        F.coalesce(F.try_divide(F.col("good_days").cast("double"), "_best") * 100.0, F.lit(0.0)).alias("pct_of_best"),
     )
 
 
@@ -57,7 +55,7 @@ def period_options(good_days: DataFrame) -> DataFrame:
     """Distinct years (newest first), months and cities (ascending) offered as report filters."""
     years = good_days.select(F.lit("year").alias("kind"), F.col("year").alias("v")).distinct()
     months = good_days.select(F.lit("month").alias("kind"), F.col("month").alias("v")).distinct()
-    cities = good_days.select(F.lit("city").alias("kind"), F.col("city").alias("value")).distinct()
+    cities = number_rows(good_days.select(F.col("city").alias("value")).distinct(), ["value"], id_col="pos")
 
     def numbered(df: DataFrame, descending: bool) -> DataFrame:
         order = F.col("v").desc() if descending else F.col("v")
@@ -67,9 +65,7 @@ def period_options(good_days: DataFrame) -> DataFrame:
             F.row_number().over(Window.partitionBy("kind").orderBy(order)).alias("pos"),
         )
 
-    city_rows = cities.select(
-        "kind", "value", F.row_number().over(Window.partitionBy("kind").orderBy("value")).alias("pos")
-    )
+    city_rows = cities.select(F.lit("city").alias("kind"), "value", F.col("pos").cast("int").alias("pos"))
     return numbered(years, True).unionByName(numbered(months, False)).unionByName(city_rows)
 
 
@@ -129,8 +125,8 @@ def numbered_band_counts(co_hist: DataFrame, o3_hist: DataFrame) -> DataFrame:
 
 def numbered_monthly_pm(pm: DataFrame) -> DataFrame:
     """Monthly particulate means numbered 1, 2, ... by city, year and month."""
-    return consecutive_ids(pm, "city", ["year", "month"]).select(
-        "id", "city", "year", "month", "avg_pm25", "avg_pm10"
+    return number_rows(pm, ["city", "year", "month"]).select(
+        F.col("id").cast("int").alias("id"), "city", "year", "month", "avg_pm25", "avg_pm10"
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators import advisory, grades, marts, model, quality, recent, reports
-from hazeline.functions.frames import consecutive_ids
+from hazeline.functions.frames import number_rows
 from hazeline.plans.incremental import CrawlMerge
 from hazeline.session import work_dir
 from hazeline.sources.files import stream_parquet
@@ -490,8 +490,8 @@ def latest_update(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly AQI numbered by city, year and month, every row marked unsent."""
     mart = marts.monthly_aqi(readings(spark, base_dir))
-    return consecutive_ids(mart, "city", ["year", "month"]).select(
-        "id", "city", "year", "month", "month_aqi", F.lit(0).alias("processed")
+    return number_rows(mart, ["city", "year", "month"]).select(
+        F.col("id").cast("int").alias("id"), "city", "year", "month", "month_aqi", F.lit(0).alias("processed")
     )
 
 

@@ -78,39 +78,36 @@ LINE_CELLS = ["city", "date_text", "aqi_text", "quality_text", "rank_text", "pm2
               "so2_text", "no2_text", "co_text", "o3_text"]
 
 
+# Cells read per line; landing files have eleven.
+MAX_CELLS = 32
+
+
 def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landing CSV files as crawled lines: src_file, line_no and the eleven text cells.
 
-    Cells are bound by header word (a leading byte-order mark is ignored),
-    never by position.  The first header line of each file is consumed by
-    the reader; repeated header lines inside a file stay as lines and are
-    dropped by the loader.  ``line_no`` numbers a file's data lines from 2 in
-    file order (the header is line 1), within each file only.
+    Every file's cells are bound by the words of its own first line (a leading
+    byte-order mark is ignored), never by position, so files of both orders can
+    share a folder.  Header lines repeated inside a file stay as lines and are
+    dropped by the loader.  ``line_no`` counts within the file; its header is line 1.
     """
-    from pyspark.sql import Window
-
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(", ".join(f"c{i} string" for i in range(MAX_CELLS)))
         .option("encoding", "UTF-8")
-        .option("multiLine", True)
+        .option("multiLine", True)  # one task reads a whole file, so its lines are numbered in file order
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    named = {}
-    for column in raw.columns:
-        word = column.lstrip("\ufeff").strip()
-        if word in HEADER_CELLS and HEADER_CELLS[word] not in named:
-            named[HEADER_CELLS[word]] = F.col(f"`{column}`")
-    missing = [c for c in LINE_CELLS if c not in named]
-    if missing:
-        raise ValueError(f"landing CSV header lacks cells for {missing}")
-    ordered = raw.select(
-        F.input_file_name().alias("src_file"),
-        F.monotonically_increasing_id().alias("_order"),
-        *[named[c].alias(c) for c in LINE_CELLS],
+    lines = raw.select(
+        F.input_file_name().alias("src_file"), F.monotonically_increasing_id().alias("_order"), F.array(*raw.columns).alias("_cells")
     )
-    within_file = Window.partitionBy("src_file").orderBy("_order")
-    return ordered.select(
-        "src_file", (F.row_number().over(within_file) + 1).cast("bigint").alias("line_no"), *LINE_CELLS
+    cell_of = F.create_map(*[F.lit(x) for pair in HEADER_CELLS.items() for x in pair])
+    named = F.transform("_cells", lambda word: F.try_element_at(cell_of, F.trim(F.translate(word, "\ufeff", ""))))
+    files = lines.groupBy("src_file").agg(F.min("_order").alias("_first"), F.min_by(named, "_order").alias("_names"))
+    lacking = files.select("src_file", F.array_except(F.array(*map(F.lit, LINE_CELLS)), "_names").alias("cells")).where(F.size("cells") > 0).first()
+    if lacking:
+        raise ValueError(f"the header of {lacking.src_file} lacks cells for {lacking.cells}")
+    place = lambda name: (F.array_position("_names", F.lit(name)) - 1).cast("int")
+    return lines.join(files, "src_file").where("_order > _first").select(
+        "src_file", (F.col("_order") - F.col("_first") + 1).alias("line_no"), *[F.get("_cells", place(c)).alias(c) for c in LINE_CELLS]
     )

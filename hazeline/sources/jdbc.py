@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Text columns stored as VARCHAR so equality filters and Unicode work across drivers.
-TEXT_COLUMN_TYPES = "city VARCHAR(200), quality VARCHAR(50)"
+TEXT_COLUMN_TYPES = {"city": "VARCHAR(200)", "quality": "VARCHAR(50)"}
+
+
+def column_types(df: DataFrame) -> str:
+    """The fixed types of those text columns that ``df`` has (Spark rejects types of absent columns)."""
+    return ", ".join(f"{name} {kind}" for name, kind in TEXT_COLUMN_TYPES.items() if name in df.columns)
 
 
 def _execute(spark: SparkSession, url: str, properties: dict, statements: list[str]) -> None:
@@ -46,9 +51,10 @@ def overwrite_table(
 ) -> None:
     """Replace ``table`` with the rows of ``df``: write a staging table, then swap it in."""
     staging = f"{table}_staging"
+    types = column_types(df)
+    writer = df.write.option("createTableColumnTypes", types) if types else df.write
     (
-        df.write.mode("overwrite")
-        .option("createTableColumnTypes", TEXT_COLUMN_TYPES)
+        writer.mode("overwrite")
         .option("batchsize", 10000)
         .option("isolationLevel", "READ_COMMITTED")
         .jdbc(url, staging, properties=properties)

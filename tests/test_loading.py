@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, data_dir, rows_of
 from hazeline import queries
+from hazeline.functions.frames import number_rows
 from hazeline.operators import recent
 from hazeline.sources import csv_lines
 
@@ -71,6 +73,21 @@ def test_page_parameter_rules(spark):
     assert queries.readings_page(spark, base, " 3 ").first().page == min(3, pages)
     assert queries.readings_page(spark, base, "-2").first().page == pages
     assert queries.readings_page(spark, base, None).first().page == 1
+    ordered = sorted((r.city, r.obs_date) for r in queries.load_readings(spark, base).collect())
+    for page in (2, pages):
+        served = [(r.city, r.obs_date) for r in queries.readings_page(spark, base, str(page)).collect()]
+        assert served == ordered[(page - 1) * 20 : page * 20]
+
+
+def test_rows_are_numbered_over_ranges_and_groups(spark):
+    rows = spark.createDataFrame([(i % 3, f"n{i * 7919 % 1000:03d}") for i in range(1000)], "g int, name string")
+    by_name = {r.name: r.id for r in number_rows(rows, ["name"]).collect()}
+    assert by_name == {f"n{i:03d}": i + 1 for i in range(1000)}
+    for g in range(3):
+        own = sorted((r.id, r.name) for r in number_rows(rows, [F.desc("name")], ["g"]).collect() if r.g == g)
+        names = sorted((r.name for r in rows.collect() if r.g == g), reverse=True)
+        assert own == list(enumerate(names, 1))
+    assert number_rows(rows.limit(0), ["name"]).count() == 0
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

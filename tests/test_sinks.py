@@ -76,6 +76,7 @@ def test_landing_csv_files_bind_by_header(spark, tmp_path):
     second = (
         "city,date,airQuality,AQI,rank,PM,PM10,So2,No2,Co,O3\n"
         "A,2025-01-01,优,42,3,20,30,4,5,0.5,60\n"
+        "C,2025-01-02,轻度污染,101,7,21,31,4,5,0.5,60\n"
     )
     folder = tmp_path / "landing"
     folder.mkdir()
@@ -83,9 +84,11 @@ def test_landing_csv_files_bind_by_header(spark, tmp_path):
     (folder / "aqi_002.csv").write_text(second, encoding="utf-8")
     lines = csv_files.read_landing_csv(spark, str(folder))
     assert {(r.src_file.rsplit("/", 1)[1], r.line_no, r.city) for r in lines.collect()} == {
-        ("aqi_001.csv", 2, "A"), ("aqi_001.csv", 3, "city"), ("aqi_001.csv", 4, "B"), ("aqi_002.csv", 2, "A")}
+        ("aqi_001.csv", 2, "A"), ("aqi_001.csv", 3, "city"), ("aqi_001.csv", 4, "B"), ("aqi_002.csv", 2, "A"), ("aqi_002.csv", 3, "C")}
+    assert {(r.aqi_text, r.quality_text) for r in lines.where("city IN ('A', 'C')").collect()} == {("57", "良"), ("42", "优"), ("101", "轻度污染")}
     got = {r.city: r for r in csv_lines.load_readings(lines).collect()}
     assert (got["A"].aqi, got["A"].quality) == (42, "优")
+    assert (got["C"].aqi, got["C"].quality) == (101, "轻度污染")
     assert (got["B"].aqi, got["B"].quality, got["B"].co, got["B"].o3) == (None, None, -0.1, -5)
 
 
