@@ -70,22 +70,29 @@ def shingle_sets(part: wd.Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _count_shingles(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts of the shingles of a partition: those seen again, and a sixteenth of all others."""
 
-    def tally(keys: list[np.ndarray]) -> pa.RecordBatch:
-        shingle, n = np.unique(np.concatenate(keys), return_counts=True)
-        keep = (n > 1) | (shingle < _EXACT_BELOW)
-        return pa.RecordBatch.from_arrays([pa.array(shingle[keep].view(np.int64)), pa.array(n[keep])], ["shingle", "n"])
+    def tally(keys: np.ndarray) -> pa.RecordBatch:
+        keys.sort()
+        first, again = np.ones(len(keys), bool), np.zeros(len(keys), bool)
+        np.not_equal(keys[1:], keys[:-1], out=first[1:])
+        again[:-1] = ~first[1:]
+        at = np.flatnonzero(first & (again | (keys < _EXACT_BELOW)))
+        n = np.searchsorted(keys, keys[at], "right") - at
+        return pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), pa.array(n)], ["shingle", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = [], 0
+        held, filled = np.empty(_COUNT_KEYS, np.uint64), 0  # one block, sorted in place
         for batch in batches:
             for part in wd.slices(batch.column(0)):
-                held.append(shingle_sets(part, size)[1])
-                total += len(held[-1])
-                if total > _COUNT_KEYS:
-                    yield tally(held)
-                    held, total = [], 0
-        if held:
-            yield tally(held)
+                keys = shingle_sets(part, size)[1]
+                while len(keys):
+                    some = keys[: _COUNT_KEYS - filled]
+                    held[filled : filled + len(some)] = some
+                    filled, keys = filled + len(some), keys[len(some) :]
+                    if filled == _COUNT_KEYS:
+                        yield tally(held)
+                        filled = 0
+        if filled:
+            yield tally(held[:filled])
 
     return run
 

@@ -24,6 +24,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.llm.words import worker_store
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PROFILE_SIZE = 300
@@ -31,7 +33,6 @@ MAX_LANGUAGES = 1000
 # Labelled texts read per language at most, picked by the hash of their id.
 SAMPLE_PER_LANGUAGE = 2000
 UNKNOWN = "und"
-_LETTERS: list[np.ndarray] = []
 
 
 class Profiles(NamedTuple):
@@ -44,9 +45,10 @@ class Profiles(NamedTuple):
 
 def _letters() -> np.ndarray:
     """Which code points are letters."""
-    if not _LETTERS:
-        _LETTERS.append(np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000))
-    return _LETTERS[0]
+    store = worker_store()
+    if "letters" not in store:
+        store["letters"] = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
+    return store["letters"]
 
 
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:

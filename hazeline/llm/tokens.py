@@ -12,7 +12,6 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import tokenizers
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,12 +127,8 @@ def split_marks(part: wd.Slice, words: wd.Words, hasher: wd.Hasher) -> wd.Words:
 
 
 def shared_encoder(path: str, spec: str) -> WordEncoder:
-    """This worker's encoder.
-
-    This module is sent anew with every task, so what it remembers is kept on
-    an installed one, which stays for as long as the worker does.
-    """
-    kept = vars(tokenizers).setdefault("_word_encoders", {})
+    """This worker's encoder."""
+    kept = wd.worker_store().setdefault("encoders", {})
     if path not in kept:
         kept[path] = WordEncoder(spec)
     return kept[path]

@@ -13,6 +13,7 @@ slice (about ``SLICE_BYTES`` or one longer text) at a time.
 from __future__ import annotations
 
 import sys
+import types
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -80,17 +81,31 @@ _IS_SPACE = _table(_SPACES)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FOLDED = _CODES.copy()
 _FOLDED[65:91] = _CODES[97:123]
-_POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+
+
+def worker_store() -> dict:
+    """Tables that last as long as this Python worker.
+
+    Modules sent by value are built anew for every task; what they held would
+    be made again each time, and stay in memory until Python collects cycles.
+    """
+    return vars(sys.modules.setdefault("_hazeline_worker", types.ModuleType("_hazeline_worker")))
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_POWERS["up"]) < n:
-        size = max(n, SLICE_BYTES + 4096)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.cumprod(steps)
-    return _POWERS["up"], _POWERS["down"]
+    """Powers of the hash base and of its inverse, ``n`` or more of each."""
+
+    def table(base: int, size: int) -> np.ndarray:
+        steps = np.full(size, base, np.uint64)
+        steps[0] = 1
+        return np.cumprod(steps, out=steps)
+
+    store = worker_store()
+    if n > SLICE_BYTES + 4096:  # one long text: not worth keeping
+        return table(_BASE, n), table(pow(_BASE, -1, 1 << 64), n)
+    if "powers" not in store:
+        store["powers"] = tuple(table(base, SLICE_BYTES + 4096) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    return store["powers"]
 
 
 class Hasher:
