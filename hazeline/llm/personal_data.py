@@ -3,10 +3,10 @@
 Each kind of data has a pattern.  Its matches (leftmost first, never
 overlapping) are confirmed by a checksum or a range where the kind has one:
 Luhn for cards, mod 97 for bank accounts, 255 for the parts of an address.
-A span's score is that of its kind, raised by telling words just before it;
-spans under ``MIN_SCORE`` are dropped.  Confirmed e-mail and network
-addresses, cards and phone numbers pass without context; national ids and
-access keys, which look like any other number or word, need it.
+A span's score is that of its kind, raised by telling words close to it, on
+either side; spans under ``MIN_SCORE`` are dropped.  Confirmed e-mail and
+network addresses, cards and phone numbers pass without context; national ids
+and access keys, which look like any other number or word, need it.
 
 Everything is built-in Spark expressions.  Places are code points, ends
 exclusive.  Null texts have no spans.
@@ -87,8 +87,10 @@ def find_spans(text: Column) -> Column:
 
         def span(m: Column) -> Column:
             first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-            before = F.lower(F.substring(text, (first + 1).cast("int"), (m["start"] - first).cast("int")))
-            score = F.lit(kind.score) + F.when(F.rlike(before, F.lit(kind.context)), CONTEXT_SCORE).otherwise(0.0)
+            before = F.substring(text, (first + 1).cast("int"), (m["start"] - first).cast("int"))
+            after = F.substring(text, (m["end"] + 1).cast("int"), F.lit(CONTEXT_CHARS))
+            around = F.lower(F.concat(before, F.lit("\n"), after))
+            score = F.lit(kind.score) + F.when(F.rlike(around, F.lit(kind.context)), CONTEXT_SCORE).otherwise(0.0)
             return F.struct(F.lit(kind.name).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.least(score, F.lit(1.0)).alias("score"))
 
         spans = F.filter(F.transform(found, span), lambda s: s["score"] >= MIN_SCORE)

@@ -204,3 +204,12 @@ def test_personal_data_is_found_and_masked(spark):
         ("iban", "GB82 WEST 1234 5698 7654 32"), ("national_id", "123-45-6789")]
     masked = {r.doc_id: r.text for r in personal_data.redact_documents(rows).collect()}
     assert masked == {1: "é [EMAIL] from [IP] not 10.0.0.256, card [CARD] not 4111 1111 1111 1112, [PHONE], [IBAN], ssn [NATIONAL_ID]", 2: None, 3: "", 4: "plain"}
+
+
+def test_labels_after_a_value_count_as_much_as_labels_before_it(spark):
+    # Made-up numbers and keys.
+    key = "aB3dE6gH9jK2mN5pQ8sT"
+    texts = ["123-45-6789 (SSN)", f"{key} is the API key", "SSN: 123-45-6789", f"parts 123-45-6789 and {key}", "123-45-6789" + " far" * 20 + " ssn"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in personal_data.redact_documents(rows).orderBy("doc_id").collect()] == [
+        "[NATIONAL_ID] (SSN)", "[ACCESS_KEY] is the API key", "SSN: [NATIONAL_ID]", *texts[3:]]
