@@ -213,3 +213,18 @@ def test_labels_after_a_value_count_as_much_as_labels_before_it(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.text for r in personal_data.redact_documents(rows).orderBy("doc_id").collect()] == [
         "[NATIONAL_ID] (SSN)", "[ACCESS_KEY] is the API key", "SSN: [NATIONAL_ID]", *texts[3:]]
+
+
+def test_licences_are_told_apart_by_name_version_and_variant():
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    cases = {
+        "Licensed under the BSD License": "BSD", "Released under the BSD 2-Clause License": "BSD-2-Clause", "Licensed under the Zeta License": None,
+        header.format("", "2"): "GPL-2.0", header.format("", "3"): "GPL-3.0", header.format("Lesser ", "2.1"): "LGPL-2.1", header.format("Affero ", "3"): "AGPL-3.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
+    }
+    known = licences.prepare(licences.WORDINGS, licences.MIN_COVERAGE)
+    got = {text: [n["licence"] for n in licences.find_notices(text, known, licences.MIN_COVERAGE)] for text in cases}
+    assert got == {text: [licence] if licence else [] for text, licence in cases.items()}
