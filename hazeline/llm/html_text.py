@@ -34,7 +34,7 @@ VOTES_PER_PAGE = 3
 # Comments, elements whose content is never text, tags, declarations, and a tag cut off by the end.
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|select|button|svg|iframe|title|object)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<raw>script|noscript|template|textarea|iframe|(?:style|title)\b(?![^>]*/>))\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*+)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<(?P<end2>/?)(?P<tag2>[a-z][a-z0-9]*+)(?P<attrs2>[^>]*+)>
     |<[!?][^>]*+>
@@ -49,7 +49,12 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
            "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th"}
-_LEFT_OUT = {"nav", "footer", "aside", "form", "head", "menu", "dialog"}
+_LEFT_OUT = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "svg", "button", "select", "object"}
+# Of these, the ones that may stand inside a line of text; and the elements that are empty when written <svg/>.
+_WITHIN_LINES = {"svg", "button", "select", "object"}
+_SELF_CLOSED = {"svg", "style", "title"}
+# Tags that end a drawing left open.
+_NOT_DRAWN = {"p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "table", "blockquote", "pre", "article", "section", "main"}
 _LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|aside|ad|ads|advert|adverts|advertisement|banner|promo|promotion"
     r"|sponsor|sponsored|cookie|cookies|consent|notice|alert|popup|modal|comment|comments|disqus|share|sharing|social|related|recommended"
@@ -74,14 +79,14 @@ def parse(source: str) -> Page:
     def flush() -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(pieces)).split())
-        if text and not stack[-1][2]:
+        if text:
             blocks.append((stack[-1][1], text, min(links, len(text))))
         pieces.clear()
         links = 0
 
     def add(text: str) -> None:
         nonlocal links
-        if text:
+        if text and not stack[-1][2]:
             pieces.append(text)
             if in_link:
                 links += len(text)
@@ -92,21 +97,30 @@ def parse(source: str) -> Page:
         tag = (m["tag"] or m["tag2"] or "").lower()
         if not tag:
             continue
-        if tag not in _INLINE:
+        closing = m["end"] or m["end2"]
+        if stack[-1][2] and not closing and tag in _NOT_DRAWN:
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth][0] in ("svg", "foreignobject"):
+                    if stack[depth][0] == "svg":
+                        del stack[depth:]
+                    break
+        if tag not in _INLINE and tag not in _WITHIN_LINES and not stack[-1][2]:
             flush()
         elif tag == "br":
-            pieces.append(" ")
+            add(" ")
         if tag == "a":
-            in_link = 0 if m["end"] or m["end2"] else 1
-        if m["end"] or m["end2"]:
+            in_link = 0 if closing else 1
+        if closing:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
+                    if tag not in _INLINE and tag not in _WITHIN_LINES:
+                        flush()
                     del stack[depth:]
                     break
             continue
-        if tag in _VOID:
-            continue
         attrs = m["attrs"] or m["attrs2"] or ""
+        if tag in _VOID or (tag in _SELF_CLOSED and attrs.endswith("/")):
+            continue
         if tag not in _INLINE:
             for depth in range(len(stack) - 1, 0, -1):
                 open_tag = stack[depth][0]

@@ -228,3 +228,8 @@ def test_licences_are_told_apart_by_name_version_and_variant():
     known = licences.prepare(licences.WORDINGS, licences.MIN_COVERAGE)
     got = {text: [n["licence"] for n in licences.find_notices(text, known, licences.MIN_COVERAGE)] for text in cases}
     assert got == {text: [licence] if licence else [] for text, licence in cases.items()}
+
+
+def test_icons_and_unclosed_controls_do_not_swallow_the_page():
+    page = "<body><svg class='logo'/><article><p>One <svg viewBox='0 0 1 1'/>line.</p><div><button>Share</div><p>Two <button>Copy</button>words.</p><svg><path d=''><p>Three.</p></article>"
+    assert html_text.main_text(page, None) == "One line.\nTwo words.\nThree."
