@@ -7,8 +7,9 @@
    or under its own best container where it lacks that path.
 
 Scripts, styles, forms, menus, site headers and footers, sidebars, notices,
-adverts and reader comments are left out, by tag or by class name.  Blocks
-keep page order, one per line.  A null or empty page gives an empty text; a
+adverts and reader comments are left out, by tag or by class name.  A class
+name that marks most of the article's text (``with-sidebar``) says nothing on
+that page and is ignored.  Blocks keep page order, one per line.  A null or empty page gives an empty text; a
 page without a host (null URL) belongs to the host ``''``.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,8 +60,10 @@ _NOT_DRAWN = {"p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li",
 _LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|aside|ad|ads|advert|adverts|advertisement|banner|promo|promotion"
     r"|sponsor|sponsored|cookie|cookies|consent|notice|alert|popup|modal|comment|comments|disqus|share|sharing|social|related|recommended"
-    r"|breadcrumb|breadcrumbs|pagination|newsletter|subscribe|login|signup|search|widget|contentinfo|complementary)(?:$|[\s_-])", re.I,
+    r"|breadcrumb|breadcrumbs|pagination|newsletter|subscribe|login|signup|search|widget|contentinfo|complementary)(?=$|[\s_-])", re.I,
 )
+_READERS = ("comment", "comments", "disqus")
+_HEADERS = ("header", "masthead")
 
 
 class Page(NamedTuple):
@@ -69,10 +73,71 @@ class Page(NamedTuple):
     blocks: list[tuple[int, str, int]]
 
 
+class Doubt(NamedTuple):
+    """An element whose class names speak against it: the doubtful element around it, and those names."""
+
+    around: int
+    names: frozenset[str]
+
+
+class Block(NamedTuple):
+    """A block of text as in ``Page``, with the innermost doubtful element that holds it."""
+
+    container: int
+    text: str
+    links: int
+    doubt: int
+    in_article: bool
+    headline: bool
+
+
+def doubtful_names(names: str) -> frozenset[str]:
+    """Class names that speak against an element, each up to the word that does: ``site-sidebar`` of ``site-sidebar-left``."""
+    return frozenset(name[: m.end()] for name in names.lower().split() for m in _LEFT_OUT_NAMES.finditer(name))
+
+
+def weight(text: str, links: int) -> float:
+    """Characters of a block, fewer the more of them are in links."""
+    return len(text) * (1 - links / len(text)) ** 2
+
+
+def without_boilerplate(blocks: list[Block], doubts: list[Doubt]) -> list[tuple[int, str, int]]:
+    """The blocks outside doubtful elements, once names that mark the article itself are cleared."""
+    if not doubts:
+        return [b[:3] for b in blocks]
+    names: list[frozenset[str]] = []  # all doubtful names around each doubtful element and on it
+    for doubt in doubts:
+        names.append(doubt.names | names[doubt.around] if doubt.around >= 0 else doubt.names)
+    around = [names[b.doubt] if b.doubt >= 0 else frozenset() for b in blocks]
+    weights = [weight(b.text, b.links) for b in blocks]
+    # The article is what stands in article or main elements, unless more plain text stands outside them.
+    of_readers = [any(n.endswith(_READERS) for n in ns) for ns in around]
+    article = [b.in_article and not readers for b, readers in zip(blocks, of_readers)]
+    inside = sum(w for w, a in zip(weights, article) if a)
+    if inside <= sum(w for w, b, ns in zip(weights, blocks, around) if not b.in_article and not ns):
+        article = [True] * len(blocks)
+    if not any(w for w, a in zip(weights, article) if a):
+        article = [True] * len(blocks)
+    whole, marked = 0.0, Counter()
+    for w, a, ns in zip(weights, article, around):
+        if a:
+            whole += w
+            for name in ns:
+                marked[name] += w
+    # Readers may write more than the author, so their part is only cleared when it is nearly everything.
+    cleared = {name for name, w in marked.items() if w > whole * (0.9 if name.endswith(_READERS) else 0.5)}
+    headlines = [i for i, b in enumerate(blocks) if b.headline]
+    if headlines and all(around[i] - cleared for i in headlines):  # no headline is left: the last one in a header is the article's
+        cleared |= {name for name in around[headlines[-1]] if name.endswith(_HEADERS)}
+    return [b[:3] for b, ns in zip(blocks, around) if ns <= cleared]
+
+
 def parse(source: str) -> Page:
     """The containers and the text blocks of a page, without what is never main text."""
     containers, blocks = [(-1, "")], []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, left out
+    doubts: list[Doubt] = []
+    # Tag, container, left out, innermost doubtful element, inside an article, inside a headline.
+    stack: list[tuple[str, int, bool, int, bool, bool]] = [("", 0, False, -1, False, False)]
     pieces: list[str] = []
     links, in_link, at = 0, 0, 0
 
@@ -80,7 +145,8 @@ def parse(source: str) -> Page:
         nonlocal links
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append((stack[-1][1], text, min(links, len(text))))
+            _, container, _, *marks = stack[-1]
+            blocks.append(Block(container, text, min(links, len(text)), *marks))
         pieces.clear()
         links = 0
 
@@ -129,10 +195,19 @@ def parse(source: str) -> Page:
                     break
                 if open_tag not in _INLINE:
                     break
-        _, container, out = stack[-1]
-        names = " ".join(x.strip("\"'") for x in _NAMES.findall(attrs)) if attrs else ""
-        out = out or tag in _LEFT_OUT or bool(names and tag not in ("body", "html", "main", "article") and _LEFT_OUT_NAMES.search(names))
-        out = out or (tag == "header" and not any(t in ("article", "main") for t, _, _ in stack))
+        _, container, out, doubt, in_article, headline = stack[-1]
+        out = out or tag in _LEFT_OUT
+        in_article = in_article or tag in ("article", "main")
+        headline = headline or tag == "h1"
+        if (attrs or tag == "header") and not out and tag not in _INLINE and tag not in ("body", "html", "main", "article"):
+            names = doubtful_names(" ".join(x.strip("\"'") for x in _NAMES.findall(attrs)))
+            if in_article:
+                names = frozenset(n for n in names if not n.endswith(_HEADERS))
+            elif tag == "header" and not names:
+                names = frozenset(["header"])
+            if names:
+                doubts.append(Doubt(doubt, names))
+                doubt = len(doubts) - 1
         if tag in _CONTAINERS and not out:
             label = tag
             if (found := _CLASS.search(attrs)) is not None:
@@ -140,17 +215,17 @@ def parse(source: str) -> Page:
             path = containers[container][1]
             containers.append((container, f"{path}>{label}" if path else label))
             container = len(containers) - 1
-        stack.append((tag, container, out))
+        stack.append((tag, container, out, doubt, in_article, headline))
     add(source[at:])
     flush()
-    return Page(containers, blocks)
+    return Page(containers, without_boilerplate(blocks, doubts))
 
 
 def container_scores(page: Page) -> list[float]:
     """Characters outside links in each container's own blocks, plus half of what its children score."""
     scores = [0.0] * len(page.containers)
     for container, text, links in page.blocks:
-        scores[container] += len(text) * (1 - links / len(text)) ** 2
+        scores[container] += weight(text, links)
     for i in range(len(scores) - 1, 0, -1):
         scores[page.containers[i][0]] += scores[i] / 2
     return scores

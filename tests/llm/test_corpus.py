@@ -233,3 +233,16 @@ def test_licences_are_told_apart_by_name_version_and_variant():
 def test_icons_and_unclosed_controls_do_not_swallow_the_page():
     page = "<body><svg class='logo'/><article><p>One <svg viewBox='0 0 1 1'/>line.</p><div><button>Share</div><p>Two <button>Copy</button>words.</p><svg><path d=''><p>Three.</p></article>"
     assert html_text.main_text(page, None) == "One line.\nTwo words.\nThree."
+
+
+def test_class_names_do_not_remove_the_article():
+    story = "<p>The first paragraph of a story.</p><p>The second paragraph of it.</p>"
+    side = "<div class='sidebar'>Other things</div><div class='comments'>I agree with all of this story, and more.</div>"
+    widget = "<div class='elementor-widget elementor-widget-text'>{}</div>"
+    pages = [
+        f"<body><div class='layout with-sidebar'><article><div class='entry-header'><h1>News</h1></div>{story}</article>{side}</div>",
+        f"<body><div class='layout with-sidebar'><div class='entry-header'><h1>News</h1></div>{story}{side}</div>",
+        f"<body><header>Site</header><div class='post'><header class='entry-header'><h1>News</h1></header>{story}</div>{side}",
+        f"<body><div class='page'>{widget.format('<h1>News</h1>')}{''.join(widget.format(p + '</p>') for p in story.split('</p>')[:2])}{side}</div>",
+    ]
+    assert [html_text.main_text(page, None) for page in pages] == ["News\nThe first paragraph of a story.\nThe second paragraph of it."] * 4
