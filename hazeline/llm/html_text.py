@@ -1,10 +1,12 @@
 """Main text of web pages by the container that pages of one host agree on.
 
-1. Every page scores its containers by the text they hold outside links.
-2. Its best containers vote for their path, a list of tags and classes with
-   numbers generalised (``body>div.post-#``); Spark sums the votes per host.
-3. Every page is read again, taking the text under its host's winning path,
-   or under its own best container where it lacks that path.
+1. Every page scores its containers by the text they hold outside links.  The
+   best one is widened to the article, headline or text that it stands in.
+2. It votes for its path, a list of tags and classes with numbers generalised
+   (``body>div.post-#``); Spark counts the votes per host.  A host with several
+   kinds of pages has several winning paths.
+3. Every page is read again, taking the text under the winning path that scores
+   best on it, or under its own best container where that holds far more.
 
 Scripts, styles, forms, menus, site headers and footers, sidebars, notices,
 adverts and reader comments are left out, by tag or by class name.  A class
@@ -23,15 +25,17 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from hazeline.llm.storage import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VOTES_PER_PAGE = 3
+# A host's winning paths: at most so many, each with at least this share of the votes of the first.
+PATHS_PER_HOST = 8
+LEAST_VOTES = 0.1
 
 # Comments, elements whose content is never text, tags, declarations, and a tag cut off by the end.
 _TOKEN = re.compile(
@@ -67,10 +71,10 @@ _HEADERS = ("header", "masthead")
 
 
 class Page(NamedTuple):
-    """Containers as (parent, path), and blocks as (container, text, characters in links)."""
+    """Containers as (parent, path), and blocks as (container, text, characters in links, whether a headline)."""
 
     containers: list[tuple[int, str]]
-    blocks: list[tuple[int, str, int]]
+    blocks: list[tuple[int, str, int, bool]]
 
 
 class Doubt(NamedTuple):
@@ -86,9 +90,9 @@ class Block(NamedTuple):
     container: int
     text: str
     links: int
+    headline: bool
     doubt: int
     in_article: bool
-    headline: bool
 
 
 def doubtful_names(names: str) -> frozenset[str]:
@@ -101,10 +105,10 @@ def weight(text: str, links: int) -> float:
     return len(text) * (1 - links / len(text)) ** 2
 
 
-def without_boilerplate(blocks: list[Block], doubts: list[Doubt]) -> list[tuple[int, str, int]]:
+def without_boilerplate(blocks: list[Block], doubts: list[Doubt]) -> list[tuple[int, str, int, bool]]:
     """The blocks outside doubtful elements, once names that mark the article itself are cleared."""
     if not doubts:
-        return [b[:3] for b in blocks]
+        return [b[:4] for b in blocks]
     names: list[frozenset[str]] = []  # all doubtful names around each doubtful element and on it
     for doubt in doubts:
         names.append(doubt.names | names[doubt.around] if doubt.around >= 0 else doubt.names)
@@ -129,7 +133,7 @@ def without_boilerplate(blocks: list[Block], doubts: list[Doubt]) -> list[tuple[
     headlines = [i for i, b in enumerate(blocks) if b.headline]
     if headlines and all(around[i] - cleared for i in headlines):  # no headline is left: the last one in a header is the article's
         cleared |= {name for name in around[headlines[-1]] if name.endswith(_HEADERS)}
-    return [b[:3] for b, ns in zip(blocks, around) if ns <= cleared]
+    return [b[:4] for b, ns in zip(blocks, around) if ns <= cleared]
 
 
 def parse(source: str) -> Page:
@@ -145,8 +149,8 @@ def parse(source: str) -> Page:
         nonlocal links
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            _, container, _, *marks = stack[-1]
-            blocks.append(Block(container, text, min(links, len(text)), *marks))
+            _, container, _, doubt, in_article, headline = stack[-1]
+            blocks.append(Block(container, text, min(links, len(text)), headline, doubt, in_article))
         pieces.clear()
         links = 0
 
@@ -224,47 +228,74 @@ def parse(source: str) -> Page:
 def container_scores(page: Page) -> list[float]:
     """Characters outside links in each container's own blocks, plus half of what its children score."""
     scores = [0.0] * len(page.containers)
-    for container, text, links in page.blocks:
+    for container, text, links, _ in page.blocks:
         scores[container] += weight(text, links)
     for i in range(len(scores) - 1, 0, -1):
         scores[page.containers[i][0]] += scores[i] / 2
     return scores
 
 
-def best_paths(source: str | None) -> list[dict]:
-    """The best-scoring container paths of a page with their shares of its score."""
+def widened(page: Page, best: int) -> int:
+    """The container that holds the best one's whole article.
+
+    That is the article or main element around it; without one, the outermost
+    container below the body with text of its own.  A headline further out is
+    taken in as well.
+    """
+    parents = [parent for parent, _ in page.containers]
+    own, headlines = [False] * len(parents), [False] * len(parents)
+    for container, text, links, headline in page.blocks:
+        own[container] |= 2 * links < len(text)
+        headlines[container] |= headline
+    for i in range(len(parents) - 1, 0, -1):
+        headlines[parents[i]] |= headlines[i]
+    tag = lambda i: page.containers[i][1].rpartition(">")[2].partition(".")[0]
+    around, i = [], best
+    while i > 0:
+        around.append(i)
+        i = parents[i]
+    articles = [i for i in around if tag(i) in ("article", "main")]
+    if articles:
+        best = articles[0]
+    else:
+        best = next((i for i in reversed(around) if own[i] and tag(i) != "body"), best)
+    if not headlines[best]:
+        best = next((i for i in around if i < best and headlines[i]), best)
+    return best
+
+
+def best_container(scores: list[float]) -> int:
+    return max(range(len(scores)), key=lambda i: (scores[i], -i))
+
+
+def best_path(source: str | None) -> str | None:
+    """The path of the container that holds a page's article; null for pages without text or containers."""
+    page = parse(source or "")
+    return page.containers[widened(page, best_container(container_scores(page)))][1] or None if page.blocks else None
+
+
+def main_text(source: str | None, winners: list[str] | None) -> str:
+    """The blocks under the winning path that suits the page, or under the page's own best container."""
     page = parse(source or "")
-    total: dict[str, float] = {}
-    for (_, path), score in zip(page.containers, container_scores(page)):
-        if path and score > 0:
-            total[path] = max(total.get(path, 0.0), score)
-    top = sorted(total.items(), key=lambda x: (-x[1], x[0]))[:VOTES_PER_PAGE]
-    whole = sum(score for _, score in top)
-    return [{"path": path, "share": score / whole} for path, score in top]
-
-
-def main_text(source: str | None, winner: str | None) -> str:
-    """The blocks under the winning path, or under the page's own best container without it."""
-    if not source:
+    if not page.blocks:
         return ""
-    page = parse(source)
+    scores = container_scores(page)
+    best = best_container(scores)
+    known = [i for i, (_, path) in enumerate(page.containers) if path and path in (winners or ())]
+    if known:
+        agreed = max(known, key=lambda i: (scores[i], -i))
+        if 2 * scores[agreed] >= scores[best]:
+            best = agreed
+    chosen = page.containers[widened(page, best)][1]
     inside = [False] * len(page.containers)
     for i, (parent, path) in enumerate(page.containers):
-        inside[i] = (parent >= 0 and inside[parent]) or (bool(winner) and path == winner)
-    found = [text for container, text, _ in page.blocks if inside[container]]
-    if not found and page.blocks:
-        scores = container_scores(page)
-        best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-        for i, (parent, _) in enumerate(page.containers):
-            inside[i] = i == best or (parent >= 0 and inside[parent])
-        found = [text for container, text, _ in page.blocks if inside[container]]
-    return "\n".join(found)
+        inside[i] = (parent >= 0 and inside[parent]) or path == chosen
+    return "\n".join(text for container, text, _, _ in page.blocks if inside[container])
 
 
-@F.arrow_udf(ArrayType(StructType([StructField("path", StringType()), StructField("share", DoubleType())])))
-def _votes(pages: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("path", pa.string()), ("share", pa.float64())]))
-    return pa.array([best_paths(x.as_py()) for x in pages], kind)
+@F.arrow_udf(StringType())
+def _vote(pages: pa.Array) -> pa.Array:
+    return pa.array([best_path(x.as_py()) for x in pages], pa.string())
 
 
 @F.arrow_udf(StringType())
@@ -277,15 +308,18 @@ def host_of(url: Column) -> Column:
 
 
 def winning_paths(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
-    """One row ``(host, path)`` per host: the container path with most votes (ties: first by name)."""
-    votes = pages.select(host_of(F.col(url)).alias("host"), F.explode(_votes(F.col(source))).alias("v"))
-    # Votes are summed as whole millionths, so that no order of adding changes a winner.
-    summed = votes.groupBy("host", "v.path").agg(F.sum(F.round(F.col("v.share") * 1e6).cast("long")).alias("votes"))
-    return summed.groupBy("host").agg(F.min(F.struct((-F.col("votes")).alias("votes"), "path")).alias("best")).select("host", "best.path")
+    """One row ``(host, paths)`` per host: the container paths with most votes (ties: first by name)."""
+    votes = pages.select(host_of(F.col(url)).alias("host"), _vote(F.col(source)).alias("path"))
+    counted = votes.groupBy("host", "path").agg(F.count("path").alias("votes")).where("path is not null")
+    order = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
+    first = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PATHS_PER_HOST)
+    ranked = first.groupBy("host").agg(F.max("votes").alias("most"), F.sort_array(F.collect_list(F.struct("place", "path", "votes"))).alias("all"))
+    kept = F.filter("all", lambda x: x["votes"] >= LEAST_VOTES * F.col("most"))
+    return ranked.select("host", F.transform(kept, lambda x: x["path"]).alias("paths"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html", to: str = "text") -> DataFrame:
     """``pages`` with the main text of each page in column ``to`` (a column of that name is replaced)."""
-    winners = written(winning_paths(pages, url, source), "host-paths").toDF("_host", "_path")
+    winners = written(winning_paths(pages, url, source), "host-paths").toDF("_host", "_paths")
     joined = pages.withColumn("_host", host_of(F.col(url))).join(winners, "_host", "left")
-    return joined.withColumn(to, _main_text(F.col(source), F.col("_path"))).drop("_host", "_path")
+    return joined.withColumn(to, _main_text(F.col(source), F.col("_paths"))).drop("_host", "_paths")

@@ -246,3 +246,13 @@ def test_class_names_do_not_remove_the_article():
         f"<body><div class='page'>{widget.format('<h1>News</h1>')}{''.join(widget.format(p + '</p>') for p in story.split('</p>')[:2])}{side}</div>",
     ]
     assert [html_text.main_text(page, None) for page in pages] == ["News\nThe first paragraph of a story.\nThe second paragraph of it."] * 4
+
+
+def test_whole_articles_on_hosts_with_several_kinds_of_pages(spark):
+    long = "A long sentence of the story that goes on and on. " * 8
+    news = f"<body><article><h1>News</h1><p>Lead.</p><div class='body'><p>{long}</p></div><section><p>More.</p></section></article>"
+    guide = f"<body><article><p>Short note.</p></article><div class='guide'><h1>Guide</h1><div class='steps'><p>{long}</p></div></div>"
+    rows = [(i, "http://a.example/x", news if i % 4 else guide) for i in range(12)] + [(12, "http://a.example/x", guide.replace("guide", "rare"))]
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = long.strip()
+    assert got == {i: f"News\nLead.\n{story}\nMore." if i % 4 else f"Guide\n{story}" for i in range(13)}
