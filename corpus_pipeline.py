@@ -19,12 +19,17 @@ SIMILAR_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; fill in missing language labels."""
+    """Drop documents without letters or in no recognisable language; label the others with the language found.
+
+    Without any label there is no language to recognise, and every document with letters stays as it is.
+    """
+    lettered = docs.where(F.rlike("text", F.lit(r"\p{L}")))
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
-        return docs
-    found = docs.withColumn("_found", language.identify(F.col("text"), profiles)).where(F.col("_found.lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
+        return lettered
+    found = lettered.withColumn("_found", language.identify(F.col("text"), profiles))
+    found = found.where((F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") > 0))
+    return found.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hazeline.llm import html_text, jaccard_join, language, licences, mixing, neighbours, packing, personal_data, quality, sharding, tokens
 from hazeline.llm.components import connected_components
 
@@ -256,3 +257,13 @@ def test_whole_articles_on_hosts_with_several_kinds_of_pages(spark):
     got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     story = long.strip()
     assert got == {i: f"News\nLead.\n{story}\nMore." if i % 4 else f"Guide\n{story}" for i in range(13)}
+
+
+def test_the_language_stage_keeps_recognised_texts_under_their_language(spark):
+    kind = "doc_id long, text string, lang string"
+    learned = [(i, "the and with this that" if i % 2 else "der und ich nicht ein", "en" if i % 2 else "de") for i in range(40)]
+    asked = [(100, "the and with", None), (101, "der und nicht", "en"), (102, "жук щит", None), (103, "12 !?", None), (104, None, "en")]
+    rows = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(learned + asked, kind), "").where("doc_id >= 100").collect()
+    assert {(r.doc_id, r.lang) for r in rows} == {(100, "en"), (101, "de")}
+    unlabelled = spark.createDataFrame([(i, text, None) for i, text, _ in asked], kind)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {100, 101, 102}
