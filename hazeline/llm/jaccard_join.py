@@ -225,7 +225,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, text: str,
             yield from pick([batch.filter(pa.array(wanted)).select([1, 2])])
 
     sets = docs.select(slot(id_col).alias("slot"), F.col(id_col), F.col(text)).mapInArrow(run, "set_key binary, shingles array<long>")
-    sets = written(sets, "candidate-sets")
+    # Copies pass the map too; one row per set keeps the joins below from pairing every copy with every other.
+    sets = written(sets.dropDuplicates(["set_key"]), "candidate-sets")
     shared_size = F.size(F.array_intersect("x", "y"))
     similar = 100 * shared_size >= percent * (F.size("x") + F.size("y") - shared_size)
     return written(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").where(similar).select("a", "b"), "verified-links")

@@ -267,3 +267,18 @@ def test_the_language_stage_keeps_recognised_texts_under_their_language(spark):
     assert {(r.doc_id, r.lang) for r in rows} == {(100, "en"), (101, "de")}
     unlabelled = spark.createDataFrame([(i, text, None) for i, text, _ in asked], kind)
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {100, 101, 102}
+
+
+def test_copies_are_not_paired_with_each_other(spark, monkeypatch):
+    rows, save = {}, jaccard_join.written
+
+    def counted(table, name):
+        out = save(table, name)
+        rows.setdefault(name, []).append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "written", counted)
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text)] * 6 + [(2, text + " more")] * 5, "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.similar_documents(docs).collect()} == {1}
+    assert max(rows["candidate-sets"]) == 2 and max(rows["verified-links"]) == 1
