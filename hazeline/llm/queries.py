@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm import html_text, jaccard_join, language, licences, mixing, neighbours, packing, quality, sharding, tokens
+from hazeline.llm import fill_middle, html_text, jaccard_join, language, licences, mixing, neighbours, packing, quality, sharding, tokens, vector_copies
 from hazeline.llm import personal_data as pii
 from hazeline.llm.storage import written
 from hazeline.session import work_dir
@@ -94,3 +94,18 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS]
     digest = F.sha2(pii.listed(of(*pii.BASE_KINDS)), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, pii.listed(F.col("_spans")).alias("spans"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per embedding: how many others of its label are near copies (cosine 0.98), their component, and whether it stays."""
+    return vector_copies.near_copies(read(spark, base_dir, "embeddings"))
+
+
+def fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: how it is rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    cut = fill_middle.fill_in_middle(read(spark, base_dir, "documents").select("doc_id", "text"))
+    restored = fill_middle.restore_text(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
