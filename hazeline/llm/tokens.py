@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
@@ -104,15 +106,15 @@ class WordEncoder:
         return out, sizes
 
 
-def cut_pieces(ids: np.ndarray, sizes: np.ndarray, most: int) -> pa.Array:
-    """For each text the list of its pieces of at most ``most`` ids, as bytes."""
+def cut_pieces(ids: np.ndarray, sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Pieces of at most ``most`` ids of each text: the text's index, the piece's number in it, and its ids as bytes."""
     pieces = -(-sizes // most)
     last = np.cumsum(pieces)
+    owner = np.repeat(np.arange(len(sizes)), pieces)
     number = np.arange(last[-1]) - np.repeat(last - pieces, pieces)
     start = np.repeat(np.cumsum(sizes) - sizes, pieces) + number * most
     offsets = (np.append(start, len(ids)) * 4).astype(np.int32)
-    binary = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-    return pa.ListArray.from_arrays(pa.array(np.append(0, last).astype(np.int32)), binary)
+    return owner, number, pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 def split_marks(part: wd.Slice, words: wd.Words, hasher: wd.Hasher) -> wd.Words:
@@ -150,13 +152,21 @@ def token_pieces(docs: DataFrame, text: str = "text", path: str | None = None, m
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
     name = tokenizer_path(path)
 
-    @F.arrow_udf("array<binary>")
-    def cut(texts: pa.Array) -> pa.Array:
-        encoder = shared_encoder(name, spec.value)
-        out = [cut_pieces(*encoder.encode(part), max_tokens) for part in wd.slices(texts)]
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.binary()))
+    others = [f for f in docs.schema.fields if f.name not in (text, "piece", "start", "length", "ids")]
+    added = [StructField("piece", IntegerType()), StructField("start", LongType()), StructField("length", LongType()), StructField("ids", BinaryType())]
 
-    others = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]
-    pieces = docs.select(*others, F.posexplode(cut(F.col(text))).alias("piece", "ids"))
-    start = (F.col("piece").cast("long") * max_tokens).alias("start")
-    return pieces.select(*others, "piece", start, (F.length("ids") / 4).cast("long").alias("length"), "ids")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One small batch per slice, so that a task holds the ids of one slice only.
+        encoder = shared_encoder(name, spec.value)
+        for batch in batches:
+            kept = batch.select(list(range(len(others))))
+            for part in wd.slices(batch.column(len(others))):
+                owner, number, ids = cut_pieces(*encoder.encode(part), max_tokens)
+                length = np.diff(np.frombuffer(ids.buffers()[1], np.int32)).astype(np.int64) // 4
+                columns = [*kept.take(pa.array(part.first + owner)).columns, pa.array(number, pa.int32()), number * max_tokens, length, ids]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [f.name for f in (*others, *added)])
+                part = owner = number = ids = columns = None
+            wd.release_memory()
+
+    quoted = [F.col(f"`{f.name}`") for f in others]
+    return docs.select(*quoted, text).mapInArrow(cut, StructType([*others, *added]))

@@ -12,6 +12,7 @@ slice (about ``SLICE_BYTES`` or one longer text) at a time.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Iterator
@@ -92,6 +93,13 @@ def worker_store() -> dict:
     return vars(sys.modules.setdefault("_hazeline_worker", types.ModuleType("_hazeline_worker")))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: idle workers stay, with all they hold, beside those of later stages."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, ``n`` or more of each."""
 
