@@ -47,7 +47,7 @@ COMMON_DOCS = 48
 MAX_COMMON = 1 << 20
 # Bits of the parity map of a set of up to 1,024 shingles; larger sets get twice as many, and so on.
 MAP_BITS = 512
-_COUNT_KEYS = 1 << 22
+_COUNT_KEYS = 1 << 21
 _EXACT_BELOW = np.uint64(1 << 60)
 
 
@@ -93,6 +93,8 @@ def _count_shingles(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                         filled = 0
         if filled:
             yield tally(held[:filled])
+        held = keys = part = None
+        wd.release_memory()
 
     return run
 
@@ -171,6 +173,8 @@ def _set_rows(size: int, percent: int, common, whole: bool) -> Callable[[Iterato
                     ],
                     ["id", "n", "set_key", "prefix_key", "prefix", "map"],
                 )
+            part = keys = flat = prefixes = maps = None
+            wd.release_memory()
 
     return run
 
