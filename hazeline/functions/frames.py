@@ -33,20 +33,20 @@ def top_n_per_group(
     return df.withColumn(pos, F.row_number().over(w)).where(F.col(pos) <= n)
 
 
-def in_ranges(df: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def in_ranges(df: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), weight: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``df`` dealt into ranges of (within, order), and the size of each range.
 
     The rows are written once with the number of their range in ``_range``, so
     that every later pass sees the same ranges.  The second table has one row
     per range and ``within`` group in it: ``_n`` rows, after ``_before`` rows of
-    the same group in earlier ranges.
+    the same group in earlier ranges.  With ``weight`` a row stands for so many.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark, 'ranges')}/rows"
     df.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy("_range", *within).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = rows.groupBy("_range", *within).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     return rows, sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
 
 

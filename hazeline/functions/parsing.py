@@ -7,7 +7,7 @@ ANSI mode on and on batch and streaming input alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted shapes of a cell: an optional minus and ASCII digits for integers;
@@ -23,16 +23,34 @@ MISSING_TEXT = ["", "-"]
 BOM = "\ufeff"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether a text is exactly one strict JSON object: no single quotes, NaN, or anything after it."""
-    one = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(json_type(text, "").startswith("OBJECT") & F.try_variant_get(one, "$[1]", "variant").isNull(), F.lit(False))
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
-def json_type(text: Column, field: str) -> Column:
-    """The JSON type of ``field`` (``.name``; empty for the whole) of a JSON text, such as ``STRING`` or ``BIGINT``."""
-    one = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.schema_of_variant(F.try_variant_get(one, f"$[0]{field}", "variant"))
+def with_json_fields(df: DataFrame, text: str, fields: str, out: str = "json") -> DataFrame:
+    """``df`` with the named fields of a JSON text in ``out``, parsed once per row.
+
+    ``fields`` lists them with their types, such as ``city variant``; a variant
+    keeps the type the text gives.  ``out`` is null unless the text is exactly
+    one strict JSON object: no single quotes or NaN, nothing after it.  Other
+    fields are skipped, repeated ones too.
+    """
+    # Inside a list of a larger object, a second value or a stray end shows.
+    whole = F.concat(F.lit('{"one":['), F.col(text), F.lit('],"end":0}'))
+    parsed = F.from_json(whole, f"one array<struct<{fields}>>, end int, _corrupt string", _JSON_OPTIONS)
+    # The one-element generator keeps later filters from repeating the parse.
+    rows = df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    single = F.col("_parsed._corrupt").isNull() & (F.size("_parsed.one") == 1)
+    return rows.withColumn(out, F.when(single, F.get("_parsed.one", F.lit(0)))).drop("_parsed")
+
+
+def json_type(value: Column) -> Column:
+    """The type of a JSON value: ``STRING``, ``BIGINT``, ``DECIMAL(p,s)``, ``DOUBLE``, ``VOID`` and so on."""
+    return F.schema_of_variant(value)
+
+
+def json_text(value: Column) -> Column:
+    """A JSON string, unescaped, or a number or truth value as text."""
+    return F.try_variant_get(value, "$", "string")
 
 
 def _col(c: Column | str) -> Column:

@@ -15,28 +15,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hazeline.functions import scales
-from hazeline.functions.parsing import is_json_object, json_type
+from hazeline.functions.parsing import json_text, json_type, with_json_fields
 from hazeline.functions.text import WHITE_SPACE_CLASS, normalise_question, strip_white_space
 from hazeline.schema import GRADES
 
 WEATHER_FIELDS = ["weather", "temperature", "winddirection", "windpower", "humidity", "reporttime"]
 
-# Stored weather answer: status, and a list of live observations (all values text).
-WEATHER_BODY_SCHEMA = StructType(
-    [
-        StructField("status", StringType()),
-        StructField(
-            "lives",
-            ArrayType(StructType([StructField(f, StringType()) for f in WEATHER_FIELDS])),
-        ),
-        StructField("_corrupt", StringType()),
-    ]
-)
-STRICT_JSON = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
-
 # Ordered intent rules: the first intent with a keyword contained in the
 # normalised question wins; anything else is "help".
 INTENT_RULES: list[tuple[str, list[str]]] = [
@@ -65,28 +51,15 @@ def current_weather(payloads: DataFrame) -> DataFrame:
 
     A missing field of the entry becomes the empty string.
     """
-    body = F.from_json("body", WEATHER_BODY_SCHEMA, STRICT_JSON)
-    parsed = payloads.select(
-        "payload_id",
-        "adcode",
-        "fetched_at",
-        is_json_object(F.col("body")).alias("strict"),
-        json_type(F.col("body"), ".status").alias("status_type"),
-        body.alias("b"),
-    )
-    accepted = parsed.where(
-        F.col("strict")
-        & (F.col("status_type") == "STRING")
-        & F.col("b._corrupt").isNull()
-        & (F.col("b.status") == "1")
-        & (F.coalesce(F.size("b.lives"), F.lit(0)) > 0)
-    )
-    first = F.col("b.lives")[0]
+    parsed = with_json_fields(payloads, "body", "status variant, lives array<variant>", "b")
+    status = F.col("b.status")
+    accepted = parsed.where((json_type(status) == "STRING") & (json_text(status) == "1") & (F.size("b.lives") > 0))
+    first = F.get("b.lives", F.lit(0))
     return accepted.select(
         "payload_id",
         "adcode",
         "fetched_at",
-        *[F.coalesce(first[f], F.lit("")).alias(f) for f in WEATHER_FIELDS],
+        *[F.coalesce(F.try_variant_get(first, f"$.{f}", "string"), F.lit("")).alias(f) for f in WEATHER_FIELDS],
     )
 
 

@@ -102,6 +102,12 @@ def o3_histogram(readings: DataFrame) -> DataFrame:
     return readings.groupBy(o3_band("o3").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def band_counts(readings: DataFrame) -> DataFrame:
+    """Readings per band of both scales, ``co`` and ``o3``, from one pass."""
+    scales = F.array(*[F.struct(F.lit(s).alias("scale"), band(s).alias("bucket")) for s, band in (("co", co_band), ("o3", o3_band))])
+    return readings.select(F.inline(scales)).groupBy("scale", "bucket").agg(F.count(F.lit(1)).alias("n"))
+
+
 def monthly_aqi(readings: DataFrame) -> DataFrame:
     """Mean daily AQI per city and calendar month, unrounded: the source of the update stream."""
     return with_month(readings).groupBy(*MONTH_KEYS).agg(F.avg("aqi").alias("month_aqi"))
@@ -139,6 +145,46 @@ MART_BUILDERS = {
     "rank_change": rank_change,
 }
 
+SUMMARY_KEYS = [*MONTH_KEYS, "co_bucket", "o3_bucket"]
+# The marts that are one group-by each: their keys and columns among those of ``summaries``.
+SUMMARY_MARTS = {
+    "city_avg_aqi": (["city"], {"avg_aqi": "avg_aqi"}),
+    "city_avg_pollutants": (["city"], {f"avg_{c}": f"avg_{c}" for c in ["pm25", "pm10", "so2", "no2", "co", "o3"]}),
+    "monthly_aqi_range": (MONTH_KEYS, {"max_aqi": "max_aqi", "min_aqi": "min_aqi"}),
+    "monthly_pm": (MONTH_KEYS, {"avg_pm25": "avg_pm25", "avg_pm10": "avg_pm10"}),
+    "monthly_good_days": (MONTH_KEYS, {"good_days": "good_days"}),
+    "city_peak_gases": (["city"], {"max_so2": "max_so2", "max_no2": "max_no2"}),
+    "co_histogram": (["co_bucket"], {"n": "n"}),
+    "o3_histogram": (["o3_bucket"], {"n": "n"}),
+    "monthly_aqi": (MONTH_KEYS, {"month_aqi": "avg_aqi"}),
+}
+
+
+def summaries(readings: DataFrame) -> DataFrame:
+    """Every measure of the plain marts per city, city and month, CO band and O3 band, from one pass.
+
+    ``level`` tells which of these a row belongs to (see ``mart_from_summaries``).
+    """
+    rows = with_month(readings).withColumn("co_bucket", co_band("co")).withColumn("o3_bucket", o3_band("o3"))
+    return rows.groupingSets([["city"], MONTH_KEYS, ["co_bucket"], ["o3_bucket"]], *SUMMARY_KEYS).agg(
+        F.grouping_id().alias("level"),
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"avg_{c}") for c in ["aqi", "pm25", "pm10", "so2", "no2", "o3"]],
+        exact_mean("co").alias("avg_co"),
+        *[F.max(c).alias(f"max_{c}") for c in ["aqi", "so2", "no2"]],
+        F.min("aqi").alias("min_aqi"),
+        F.count_if(F.col("aqi") < F.lit(GOOD_DAY_BELOW)).alias("good_days"),
+    )
+
+
+def mart_from_summaries(name: str, rows: DataFrame) -> DataFrame:
+    """The mart ``name`` read from the rows of ``summaries``."""
+    keys, measures = SUMMARY_MARTS[name]
+    level = sum(1 << i for i, key in enumerate(reversed(SUMMARY_KEYS)) if key not in keys)
+    named = [F.col(k).alias("bucket" if k.endswith("_bucket") else k) for k in keys]
+    return rows.where(F.col("level") == level).select(*named, *[F.col(c).alias(out) for out, c in measures.items()])
+
+
 # --- reference SQL (DuckDB) of each mart, over ``aqi_csv_rows``
 
 _MONTH = "city, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month"

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.frames import in_ranges, keep_latest, number_in_ranges, top_n_per_group
+from hazeline.functions.frames import in_ranges, keep_latest, top_n_per_group
 from hazeline.functions.scales import AQI_CUTS, grade
 from hazeline.schema import GRADES, READINGS_COLUMNS
 from hazeline.sources.csv_lines import with_readings
@@ -126,11 +126,11 @@ def readings_page(readings: DataFrame, page: str | None, size: int = 20) -> Data
     """One page of ``size`` readings ordered by city then date, with page, pages and total.
 
     A missing or non-integer page is page 1; an integer below 1 or above the
-    last page is the last page.  The readings are dealt into ranges of city
-    and date; only the ranges that hold the page are sorted.
+    last page is the last page.  Only a count per city and month is ordered; its
+    running total finds the few months that hold the page.
     """
-    order = ["city", "obs_date"]
-    rows, sizes = in_ranges(readings, order)
+    month = F.trunc("obs_date", "month")
+    counts, sizes = in_ranges(readings.groupBy("city", month.alias("_month")).agg(F.count(F.lit(1)).alias("_days")), ["city", "_month"], weight="_days")
     total = sizes.agg(F.sum("_n")).first()[0] or 0
     pages = max(1, math.ceil(total / size))
     served = 1
@@ -142,9 +142,15 @@ def readings_page(readings: DataFrame, page: str | None, size: int = 20) -> Data
             if served < 1 or served > pages:
                 served = pages
     first, last = (served - 1) * size + 1, served * size
-    held = sizes.where((F.col("_before") < last) & (F.col("_before") + F.col("_n") >= first))
-    numbered = number_in_ranges(rows, held, order, id_col="_pos").where(F.col("_pos").between(first, last))
-    return numbered.orderBy("_pos").select(
+    held = sizes.where((F.col("_before") < last) & (F.col("_before") + F.col("_n") >= first)).select("_range", "_before")
+    up_to = F.sum("_days").over(Window.partitionBy("_range").orderBy("city", "_month"))
+    months = counts.join(held, "_range").withColumn("_until", F.col("_before") + up_to)
+    months = months.where((F.col("_until") >= first) & (F.col("_until") - F.col("_days") < last))
+    # No more months than rows on a page.
+    chosen = F.broadcast(months.select("city", "_month", (F.col("_until") - F.col("_days")).alias("_from")))
+    position = F.col("_from") + F.row_number().over(Window.partitionBy("city", "_month").orderBy("obs_date"))
+    numbered = readings.withColumn("_month", month).join(chosen, ["city", "_month"]).withColumn("_pos", position)
+    return numbered.where(F.col("_pos").between(first, last)).orderBy("_pos").select(
         *READINGS_COLUMNS,
         F.lit(served).cast("int").alias("page"),
         F.lit(pages).cast("int").alias("pages"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.frames import number_rows
+from hazeline.functions.frames import in_ranges, number_in_ranges, number_rows, top_n_per_group
 from hazeline.functions.scales import good_days_band
 from hazeline.sources.csv_lines import with_readings
 
@@ -21,9 +21,10 @@ def good_days_leaderboard(good_days: DataFrame) -> DataFrame:
     ``position`` increases by one per city, so ties get different positions;
     ``pct_of_best`` is 0 when the month's best is 0.
     """
-    month = ["year", "month"]
-    ranked = number_rows(good_days, [F.col("good_days").desc(), F.col("city")], month, "position")
-    best = good_days.groupBy(*month).agg(F.max("good_days").alias("_best"))
+    month, order = ["year", "month"], [F.col("good_days").desc(), F.col("city")]
+    rows, sizes = in_ranges(good_days, order, month)
+    ranked = number_in_ranges(rows, sizes, order, month, "position")
+    best = rows.groupBy(*month).agg(F.max("good_days").alias("_best"))
     return ranked.join(best, month).select(
         "year",
         "month",
@@ -53,20 +54,11 @@ def good_days_distribution(good_days: DataFrame) -> DataFrame:
 
 def period_options(good_days: DataFrame) -> DataFrame:
     """Distinct years (newest first), months and cities (ascending) offered as report filters."""
-    years = good_days.select(F.lit("year").alias("kind"), F.col("year").alias("v")).distinct()
-    months = good_days.select(F.lit("month").alias("kind"), F.col("month").alias("v")).distinct()
-    cities = number_rows(good_days.select(F.col("city").alias("value")).distinct(), ["value"], id_col="pos")
-
-    def numbered(df: DataFrame, descending: bool) -> DataFrame:
-        order = F.col("v").desc() if descending else F.col("v")
-        return df.select(
-            "kind",
-            F.col("v").cast("string").alias("value"),
-            F.row_number().over(Window.partitionBy("kind").orderBy(order)).alias("pos"),
-        )
-
-    city_rows = cities.select(F.lit("city").alias("kind"), "value", F.col("pos").cast("int").alias("pos"))
-    return numbered(years, True).unionByName(numbered(months, False)).unionByName(city_rows)
+    option = lambda kind, value, order: F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"), order.alias("_order"))
+    year, month = F.col("year"), F.col("month")
+    options = F.array(option("year", year, -year), option("month", month, month), option("city", F.col("city"), F.lit(0)))
+    distinct = good_days.select(F.inline(options)).distinct()
+    return number_rows(distinct, ["_order", "value"], ["kind"], "pos").select("kind", "value", F.col("pos").cast("int").alias("pos"))
 
 
 def latest_period(good_days: DataFrame) -> DataFrame:
@@ -74,17 +66,14 @@ def latest_period(good_days: DataFrame) -> DataFrame:
     return good_days.select("year", "month").orderBy(F.col("year").desc(), F.col("month").desc()).limit(1)
 
 
-def band_shares(co_hist: DataFrame, o3_hist: DataFrame) -> DataFrame:
+def band_shares(band_counts: DataFrame) -> DataFrame:
     """Each band's count, its scale's total and its share in percent to one decimal.
 
     The share is rounded half away from zero on the exact fraction
     (integer arithmetic), so it does not depend on floating-point noise.
     """
-    both = co_hist.select(F.lit("co").alias("scale"), "bucket", "n").unionByName(
-        o3_hist.select(F.lit("o3").alias("scale"), "bucket", "n")
-    )
     total = F.sum("n").over(Window.partitionBy("scale"))
-    with_total = both.withColumn("total", total)
+    with_total = band_counts.withColumn("total", total)
     tenths = F.expr("div(n * 2000 + total, total * 2)")
     return with_total.select("scale", "bucket", "n", "total", (tenths / 10.0).alias("pct"))
 
@@ -101,26 +90,15 @@ def cleanest_cities(city_avg: DataFrame, k: int = 5) -> DataFrame:
 
 def top_cities_by_gas(peaks: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` cities with the highest peak SO2, and separately NO2 (ties by city)."""
+    gases = F.array(*[F.struct(F.lit(gas).alias("gas"), F.col(f"max_{gas}").alias("peak")) for gas in ("so2", "no2")])
+    rows = peaks.select("city", F.inline(gases)).where(F.col("peak").isNotNull())
+    return top_n_per_group(rows, ["gas"], [F.col("peak").desc(), F.col("city")], k, "position").select("gas", "position", "city", "peak")
 
-    def top(gas: str, column: str) -> DataFrame:
-        ranked = peaks.where(F.col(column).isNotNull()).orderBy(F.col(column).desc(), "city").limit(k)
-        return ranked.select(
-            F.lit(gas).alias("gas"),
-            F.row_number().over(Window.orderBy(F.col(column).desc(), "city")).alias("position"),
-            "city",
-            F.col(column).alias("peak"),
-        )
 
-    return top("so2", "max_so2").unionByName(top("no2", "max_no2"))
-
-
-def numbered_band_counts(co_hist: DataFrame, o3_hist: DataFrame) -> DataFrame:
+def numbered_band_counts(band_counts: DataFrame) -> DataFrame:
     """Band counts numbered 1, 2, ... per scale in code-point order of the label."""
-    both = co_hist.select(F.lit("co").alias("scale"), "bucket", "n").unionByName(
-        o3_hist.select(F.lit("o3").alias("scale"), "bucket", "n")
-    )
     ids = F.row_number().over(Window.partitionBy("scale").orderBy("bucket"))
-    return both.select("scale", ids.alias("id"), "bucket", "n")
+    return band_counts.select("scale", ids.alias("id"), "bucket", "n")
 
 
 def numbered_monthly_pm(pm: DataFrame) -> DataFrame:

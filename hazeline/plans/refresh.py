@@ -1,8 +1,9 @@
 """Recompute and replace every mart table from the readings in one run.
 
-The readings are written once as a snapshot table, and all ten marts are
-computed from that snapshot (one scan of the source, and a lost executor
-recomputes from the snapshot, not from the raw lines).  Each mart is
+The readings are written once as a snapshot table (a lost executor
+recomputes from it, not from the raw lines).  One aggregate over the snapshot
+holds the measures of nine marts, which are then picked from its few rows;
+only the rank changes read the snapshot again.  Each mart is
 written as a new managed table version ``<name>__v<N>``; the name
 readers use is a view that is then re-pointed at the new version, a
 single catalog operation, so readers see either the old or the new
@@ -46,10 +47,14 @@ def refresh_marts(
     snapshot_name = f"{database}.readings__v{version}"
     readings.write.mode("overwrite").saveAsTable(snapshot_name)
     snapshot = spark.table(snapshot_name)
+    summary_name = f"{database}.summaries__v{version}"
+    marts.summaries(snapshot).write.mode("overwrite").saveAsTable(summary_name)
+    summary = spark.table(summary_name)
     counts = []
     for name, build in marts.MART_BUILDERS.items():
         versioned = f"{database}.{name}__v{version}"
-        build(snapshot).write.mode("overwrite").saveAsTable(versioned)
+        mart = marts.mart_from_summaries(name, summary) if name in marts.SUMMARY_MARTS else build(snapshot)
+        mart.write.mode("overwrite").saveAsTable(versioned)
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {versioned}")
         counts.append((name, spark.table(versioned).count()))
         if hive_database:
@@ -60,9 +65,7 @@ def refresh_marts(
 
         numbered = {
             "monthly_pm_numbered": reports.numbered_monthly_pm(spark.table(f"{database}.monthly_pm")),
-            "band_counts_numbered": reports.numbered_band_counts(
-                spark.table(f"{database}.co_histogram"), spark.table(f"{database}.o3_histogram")
-            ),
+            "band_counts_numbered": reports.numbered_band_counts(marts.band_counts(snapshot)),
         }
         for table, df in numbered.items():
             overwrite_table(df, jdbc["url"], table, jdbc.get("properties", {}))

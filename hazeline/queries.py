@@ -90,10 +90,9 @@ def readings_with_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_readings_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the readings as a headed CSV folder (overwrite) and return the rows read back."""
     path = f"{work_dir(spark, 'readings-csv')}/csv"
-    rows = readings(spark, base_dir)
-    csv_files.write_readings_csv(rows, path, mode="overwrite")
+    written = csv_files.write_readings_csv(readings(spark, base_dir), path, mode="overwrite")
     back = csv_files.read_readings_csv(spark, path)
-    written, read = rows.count(), back.count()
+    read = back.count()
     if written != read:
         raise RuntimeError(f"CSV export wrote {written} rows but {read} were read back")
     return back
@@ -249,14 +248,12 @@ def latest_period(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def band_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each band's count, its scale's total and its share in percent to one decimal."""
-    r = readings(spark, base_dir)
-    return reports.band_shares(marts.co_histogram(r), marts.o3_histogram(r))
+    return reports.band_shares(marts.band_counts(readings(spark, base_dir)))
 
 
 def numbered_band_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Band counts numbered 1, 2, ... per scale in code-point order of the label."""
-    r = readings(spark, base_dir)
-    return reports.numbered_band_counts(marts.co_histogram(r), marts.o3_histogram(r))
+    return reports.numbered_band_counts(marts.band_counts(readings(spark, base_dir)))
 
 
 def cleanest_cities(spark: SparkSession, base_dir: str) -> DataFrame:

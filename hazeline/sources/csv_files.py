@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.schema import READINGS_SCHEMA
 
 
-def write_readings_csv(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write readings as comma-separated UTF-8 files, each with one header line.
+def write_readings_csv(readings: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write readings as comma-separated UTF-8 files, each with one header line; returns how many rows.
 
     Dates are yyyy-MM-dd, nulls are empty fields, and text holding commas,
     quotes or line breaks is quoted.  ``overwrite`` replaces the folder,
@@ -17,8 +17,10 @@ def write_readings_csv(readings: DataFrame, path: str, mode: str = "overwrite")
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode is 'overwrite' or 'append'")
+    counted = Observation()
     (
         readings.select(*READINGS_SCHEMA.fieldNames())
+        .observe(counted, F.count(F.lit(1)).alias("rows"))
         .write.mode(mode)
         .option("header", True)
         .option("encoding", "UTF-8")
@@ -28,6 +30,7 @@ def write_readings_csv(readings: DataFrame, path: str, mode: str = "overwrite")
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return counted.get["rows"]
 
 
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from hazeline.functions.parsing import is_json_object, json_type
+from hazeline.functions.parsing import json_text, json_type, with_json_fields
 from hazeline.sources.files import stream_parquet
 from hazeline.sources.versioned import VersionedTable
 
@@ -41,12 +41,10 @@ LOG_SCHEMA = StructType(
     ]
 )
 
-# Every field is read as text so numbers and numeric strings can be checked
-# alike; the corrupt-record column catches bodies that are not strict JSON.
-PAYLOAD_SCHEMA = StructType(
-    [StructField(f, StringType()) for f in ["city", "year", "month", "month_AQI", "updatetime", "_corrupt"]]
-)
-STRICT_JSON = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+# Variants keep the type of a value, so that a string can be told from a number;
+# for the others the text alone shows whether it is a number or a time.
+TOLD_BY_TYPE = ["city", "year", "month"]
+PAYLOAD_FIELDS = "city variant, year variant, month variant, month_AQI string, updatetime string"
 
 DIGITS = r"\A[0-9]+\z"
 NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -81,49 +79,48 @@ def _local_time(text: Column) -> Column:
     return F.when(text.rlike(UPDATE_TIME), ts)
 
 
+def _whole_number(name: str) -> Column:
+    """A JSON integer, or a string of ASCII digits, as an int; null if it is neither or too large."""
+    kind, text = F.col(f"f.{name}_type"), F.col(f"f.{name}")
+    return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(DIGITS)), text.try_cast("int"))
+
+
+def _finite_number(text: Column) -> Column:
+    """Decimal text as a finite double."""
+    double = text.try_cast("double")
+    return F.when(text.rlike(NUMBER) & (F.abs(double) < F.lit(float("inf"))), double)
+
+
 def parse_updates(log: DataFrame) -> DataFrame:
     """Every log record with its typed fields and a rejection ``reason`` (null when accepted).
 
-    The parsed record comes out of a one-element generator: Catalyst would
-    otherwise push the validity filter below the projection and parse each
-    JSON payload twice.
+    Each payload is parsed once; fields other than the five are ignored.
     """
-    j = F.from_json("payload", PAYLOAD_SCHEMA, STRICT_JSON)
-    parsed = log.select(
-        "log_offset",
-        "payload",
-        is_json_object(F.col("payload")).alias("strict"),
-        json_type(F.col("payload"), ".city").alias("city_type"),
-        F.explode(F.array(j)).alias("j"),
-    )
-    aqi_text = F.col("j.month_AQI")
-    aqi = F.when(aqi_text.rlike(NUMBER), aqi_text.try_cast("double"))
-    finite = ~F.isnan(aqi) & (F.abs(aqi) < F.lit(float("inf")))
-    city = F.col("j.city")
-    year = F.when(F.col("j.year").rlike(DIGITS), F.col("j.year").try_cast("int"))
-    month = F.when(F.col("j.month").rlike(DIGITS), F.col("j.month").try_cast("int"))
-    value = F.when(finite, aqi)
-    updated_at = _local_time(F.col("j.updatetime"))
-    reason = (
-        F.when(~F.col("strict") | F.col("j").isNull() | F.col("j._corrupt").isNotNull(), "malformed")
-        .when(city.isNull() | (city == "") | (F.col("city_type") != "STRING"), "no_city")
-        .when(year.isNull(), "bad_year")
-        .when(month.isNull(), "bad_month")
-        .when(aqi_text.isNull(), "no_aqi")
-        .when(value.isNull(), "bad_aqi")
-        .when(updated_at.isNull(), "bad_time")
-    )
+    parsed = with_json_fields(log.select("log_offset", "payload"), "payload", PAYLOAD_FIELDS, "j")
+    found = [c for f in TOLD_BY_TYPE for c in (json_type(F.col(f"j.{f}")).alias(f"{f}_type"), json_text(F.col(f"j.{f}")).alias(f))]
+    found += [F.col("j.month_AQI"), F.col("j.updatetime")]
+    # One-element generators keep later steps from repeating this work for every use of a value.
+    texts = parsed.select("log_offset", "payload", F.explode(F.array(F.struct(F.col("j").isNull().alias("malformed"), *found))).alias("f"))
     typed = F.struct(
-        city.alias("city"),
-        year.alias("year"),
-        month.alias("month"),
-        F.round(value, 2).alias("avg_month_aqi"),
-        updated_at.alias("updated_at"),
-        reason.alias("reason"),
+        F.when(F.col("f.city_type") == "STRING", F.col("f.city")).alias("city"),
+        _whole_number("year").alias("year"),
+        _whole_number("month").alias("month"),
+        F.round(_finite_number(F.col("f.month_AQI")), 2).alias("avg_month_aqi"),
+        _local_time(F.col("f.updatetime")).alias("updated_at"),
+        F.col("f.malformed"),
+        F.col("f.month_AQI").isNull().alias("no_aqi"),
     )
-    return parsed.select("log_offset", "payload", F.explode(F.array(typed)).alias("t")).select(
-        "log_offset", "payload", "t.*"
+    rows = texts.select("log_offset", "payload", F.explode(F.array(typed)).alias("t")).select("log_offset", "payload", "t.*")
+    reason = (
+        F.when(F.col("malformed"), "malformed")
+        .when(F.col("city").isNull() | (F.col("city") == ""), "no_city")
+        .when(F.col("year").isNull(), "bad_year")
+        .when(F.col("month").isNull(), "bad_month")
+        .when(F.col("no_aqi"), "no_aqi")
+        .when(F.col("avg_month_aqi").isNull(), "bad_aqi")
+        .when(F.col("updated_at").isNull(), "bad_time")
     )
+    return rows.withColumn("reason", reason).drop("malformed", "no_aqi")
 
 
 def decode_updates(log: DataFrame) -> DataFrame:
@@ -269,8 +266,8 @@ WITH v AS (
   FROM v
 ), typed AS (
   SELECT log_offset, city,
-    CASE WHEN regexp_full_match(year_s, '[0-9]+') THEN TRY_CAST(year_s AS INT) END AS year,
-    CASE WHEN regexp_full_match(month_s, '[0-9]+') THEN TRY_CAST(month_s AS INT) END AS month,
+    CASE WHEN year_t <> 'VARCHAR' OR regexp_full_match(year_s, '[0-9]+') THEN TRY_CAST(year_s AS INT) END AS year,
+    CASE WHEN month_t <> 'VARCHAR' OR regexp_full_match(month_s, '[0-9]+') THEN TRY_CAST(month_s AS INT) END AS month,
     CASE WHEN aqi_t IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
            OR (aqi_t = 'VARCHAR' AND regexp_full_match(aqi_s, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))
          THEN TRY_CAST(aqi_s AS DOUBLE) END AS aqi,

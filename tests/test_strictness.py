@@ -32,6 +32,19 @@ def message(**changes) -> str:
     (message(city={"x": 1}), "no_city"),
     (message(updatetime="2025-12-01 10:00:60"), "bad_time"),
     (message(year="2025\n"), "bad_year"),
+    (message(year=-5, month=-1), None),
+    (message(year=2025.0), "bad_year"),
+    (message(year=10**12), "bad_year"),
+    (message(month_AQI=True), "bad_aqi"),
+    (message(month_AQI="1e999"), "bad_aqi"),
+    (message(month_AQI=None), "no_aqi"),
+    (message(updatetime=20251201), "bad_time"),
+    (message()[:-1] + ', "note": 1, "note": [2]}', None),
+    (message()[:-1], "malformed"),
+    (message() + "]", "malformed"),
+    ("[" + message() + "]", "malformed"),
+    ("null", "malformed"),
+    (None, "malformed"),
 ])
 def test_update_messages(spark, payload, reason):
     log = spark.createDataFrame([(1, payload)], "log_offset long, payload string")
@@ -49,6 +62,22 @@ def test_cells_with_a_line_break_are_no_values(spark):
     assert tuple(got) == (None, None, 57, dt.date(2025, 1, 5))
 
 
+def test_messages_and_weather_answers_are_parsed_once(spark):
+    log = spark.createDataFrame([(1, message())], "log_offset long, payload string")
+    answers = spark.createDataFrame([(1, "1", None, "{}")], "payload_id long, adcode string, fetched_at timestamp_ntz, body string")
+    for parsed in (updates.decode_updates(log), updates.rejected_updates(log), advisory.current_weather(answers)):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1 and "parse_json(" not in plan
+
+
+def test_only_the_first_weather_entry_matters(spark):
+    body = {"status": "1", "lives": [{"weather": "晴", "temperature": 21, "humidity": None}, 7, "x"]}
+    odd = [body, body | {"lives": [7]}, body | {"lives": []}, body | {"lives": {"weather": "晴"}}, {"status": "1"}]
+    table = spark.createDataFrame([(i, "1", None, json.dumps(b)) for i, b in enumerate(odd)], "payload_id long, adcode string, fetched_at timestamp_ntz, body string")
+    got = [(r.payload_id, r.weather, r.temperature, r.humidity) for r in advisory.current_weather(table).orderBy("payload_id").collect()]
+    assert got == [(0, "晴", "21", ""), (1, "", "", "")]
+
+
 def test_weather_answers_must_be_strict(spark):
     body = {"status": "1", "lives": [{"city": "甲", "weather": "晴"}]}
     texts = [json.dumps(body), json.dumps(body | {"status": 1}), json.dumps(body).replace('"', "'"), json.dumps(body) + "x"]
