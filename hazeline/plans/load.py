@@ -1,4 +1,4 @@
-"""Load jobs that write tables: the readings table with its quarantine, and the stream seed."""
+"""Load jobs that write tables: the readings and the update log with their quarantines, and the stream seed."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from hazeline.schema import READINGS_COLUMNS
 from hazeline.sources.csv_lines import REASON_BAD_DATE, REASON_HEADER, parse_lines, resolve_latest
 from hazeline.sources.tables import save_table
+from hazeline.streaming.updates import parse_updates
 
 LOAD_REPORT_SCHEMA = StructType(
     [StructField(c, LongType()) for c in ["lines_read", "header_lines", "quarantined", "loaded"]]
@@ -49,3 +50,16 @@ def write_stream_seed(seed: DataFrame, table: str, export_path: str) -> None:
     """
     save_table(seed, table)
     seed.sparkSession.table(table).write.mode("append").parquet(export_path)
+
+
+def load_updates(log: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the update log once into the folder ``path``; returns accepted and quarantined messages.
+
+    Quarantined ones keep their offset, reason and payload; ``path`` is replaced.
+    """
+    parsed = parse_updates(log)
+    accepted = F.col("reason").isNull()
+    parsed.withColumn("payload", F.when(~accepted, F.col("payload"))).withColumn("accepted", accepted).write.mode("overwrite").partitionBy("accepted").parquet(path)
+    stored = log.sparkSession.read.schema(parsed.withColumn("accepted", accepted).schema).parquet(path)
+    good = stored.where("accepted").select("log_offset", "city", "year", "month", "avg_month_aqi", "updated_at")
+    return good, stored.where("not accepted").select("log_offset", "reason", "payload")

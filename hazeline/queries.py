@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from hazeline.operators import advisory, grades, marts, model, quality, recent, reports
 from hazeline.functions.frames import number_rows
+from hazeline.plans.load import load_readings_table, load_updates, write_stream_seed
 from hazeline.plans.incremental import CrawlMerge
 from hazeline.session import work_dir
 from hazeline.sources.files import stream_parquet
+from hazeline.sources.tables import save_table
 from hazeline.streaming import crawl, updates
 from hazeline.plans.refresh import refresh_marts as refresh_mart_tables
 from hazeline.sources import csv_files, csv_lines, pages
@@ -52,9 +54,24 @@ def readings_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- loading
 
 
+def new_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A database of its own under the shared work folder: its name and folder."""
+    work = work_dir(spark, label)
+    name = f"hazeline_{label.replace('-', '_')}_{work.rsplit('-', 1)[1]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{work}/{name}.db'")
+    return name, work
+
+
 def load_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed readings, one row per (city, obs_date), the latest crawl winning."""
-    return readings(spark, base_dir)
+    """Load the crawled lines into a readings table and return it: one row per (city, obs_date), the latest crawl winning.
+
+    The same database gets ``quarantine`` (lines that cannot be loaded) and
+    ``load_report`` (lines read, loaded and quarantined).
+    """
+    database, _ = new_database(spark, "load")
+    report = load_readings_table(spark, read_source(spark, base_dir, "aqi_csv_rows"), f"{database}.readings", f"{database}.quarantine")
+    save_table(report, f"{database}.load_report")
+    return spark.table(f"{database}.readings")
 
 
 def dedup_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,17 +475,18 @@ def source_path(base_dir: str, name: str) -> str:
 
 
 def decode_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted messages: log_offset, city, year, month, avg_month_aqi (2 decimals), updated_at."""
-    return updates.decode_updates(read_source(spark, base_dir, "aqi_updates"))
+    """Accepted messages: log_offset, city, year, month, avg_month_aqi (2 decimals), updated_at; the others are quarantined."""
+    return load_updates(read_source(spark, base_dir, "aqi_updates"), f"{work_dir(spark, 'updates')}/messages")[0]
 
 
 def latest_aqi_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the whole log into the serving table (checkpointed) and return its final state."""
-    work = work_dir(spark, "latest-aqi")
-    log = updates.read_log_stream(spark, source_path(base_dir, "aqi_updates"))
-    query, serving = updates.run_latest_per_city(spark, log, work)
+    """Stream the whole log into the serving table and the quarantine (checkpointed); return the table's final state."""
+    work, source = work_dir(spark, "latest-aqi"), source_path(base_dir, "aqi_updates")
+    query, serving = updates.run_latest_per_city(spark, updates.read_log_stream(spark, source), work)
+    quarantine = updates.run_quarantine(updates.read_log_stream(spark, source), work)
     query.awaitTermination()
-    return serving.read()
+    quarantine.awaitTermination()
+    return updates.serving_rows(serving)
 
 
 def raw_update_tap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -484,7 +502,7 @@ def latest_update(spark: SparkSession, base_dir: str) -> DataFrame:
     return updates.latest_update(latest_aqi_per_city(spark, base_dir))
 
 
-def stream_seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly AQI numbered by city, year and month, every row marked unsent."""
     mart = marts.monthly_aqi(readings(spark, base_dir))
     return number_rows(mart, ["city", "year", "month"]).select(
@@ -492,11 +510,18 @@ def stream_seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stream_seed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the numbered, unsent monthly AQI rows as seed table and stream export; return the table."""
+    database, work = new_database(spark, "seed")
+    write_stream_seed(seed_rows(spark, base_dir), f"{database}.seed", f"{work}/export")
+    return spark.table(f"{database}.seed")
+
+
 def publish_month_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the seed rows append-only, stream each once as a city-keyed JSON message, return the sink."""
     work = work_dir(spark, "publish")
     export = f"{work}/export"
-    stream_seed_rows(spark, base_dir).write.mode("append").parquet(export)
+    seed_rows(spark, base_dir).write.mode("append").parquet(export)
     seed_stream = spark.readStream.schema(spark.read.parquet(export).schema).parquet(export)
     query = updates.run_publisher(seed_stream, work)
     query.awaitTermination()

@@ -4,61 +4,59 @@ Pages sharing a URL are fetches of one city-month; only the latest fetch
 (greatest fetched_at, then page_id) is used.  Table rows are split out of
 the HTML with regular expressions on the JVM; every ``<tr>`` after the
 first is a data row whose first ten ``<td>`` cells are date, grade, AQI,
-rank, PM2.5, PM10, SO2, NO2, CO and O3.  Cell text is cleaned by a small
-Arrow-batched helper (inner tags removed, named and numeric character
-references decoded, Unicode white space trimmed) and then typed by the
-loader's rules.  Rows with fewer than ten cells, rows without a valid date
+rank, PM2.5, PM10, SO2, NO2, CO and O3.  Every page is read where it lies:
+only its typed rows are shuffled to the choice of fetches, never the HTML.
+Cell text (inner tags removed, character references decoded, Unicode white
+space trimmed) is typed by the loader's rules; only rows with references
+other than the no-break space pass through Python.  Rows with fewer than ten cells, rows without a valid date
 and pages without a table are counted, not loaded.
 """
 
 from __future__ import annotations
 
 import html
-import re
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from hazeline.functions.frames import keep_latest
 from hazeline.functions.parsing import date_from_text, double_from_text, int_from_text, text_or_null
-from hazeline.functions.text import WHITE_SPACE_CLASS
+from hazeline.functions.text import WHITE_SPACE_CLASS, strip_white_space
 
-ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</table\s*>)"
-CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
+# End tags may be missing: a row also ends at the next row or with its table or
+# page, and a cell at the next cell or with its row.
+ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</table\s*>|\z)"
+CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)(?=</td\s*>|<t[dh]\b|\z)"
 CELLS_PER_ROW = 10
 # Position of each readings column among a row's cells.
 CELL_ORDER = ["obs_date", "quality", "aqi", "aqi_rank", "pm25", "pm10", "so2", "no2", "co", "o3"]
 
-_TAG = re.compile(r"<[^>]*>")
-
-# The cleaning helper runs in Python workers; ship this module by value so
+# The decoding helper runs in Python workers; ship this module by value so
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def cell_text(raw: str | None) -> str | None:
-    """A cell's text: tags removed, character references decoded, white space trimmed."""
-    if raw is None:
-        return None
-    text = _TAG.sub("", raw)
-    if "&" in text:
-        text = html.unescape(text)
-    return text.strip()
+@F.pandas_udf(ArrayType(StringType()))
+def decode_references(cells: pd.Series) -> pd.Series:
+    """Named and numeric character references of each row's cells decoded; null rows stay null."""
+    return cells.map(lambda row: None if row is None else [html.unescape(c) for c in row])
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def clean_cells(cells: pd.Series) -> pd.Series:
-    """Arrow-batched cleaning of each row's list of raw cell contents."""
-    return cells.map(lambda row: None if row is None else [cell_text(c) for c in row])
+def cell_texts(raw: Column) -> Column:
+    """The texts of a row's raw cells."""
+    plain = F.transform(raw, lambda c: F.replace(F.regexp_replace(c, "<[^>]*>", ""), F.lit("&nbsp;"), F.lit("\u00a0")))
+    coded = F.when(F.exists(plain, lambda c: c.contains("&")), plain)
+    return F.transform(F.coalesce(decode_references(coded), plain), strip_white_space)
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each page URL (ties: greatest page_id)."""
-    return keep_latest(pages, ["page_url"], [F.col("fetched_at").desc(), F.col("page_id").desc()])
+    """The id of the latest fetch of each page URL (ties: greatest page_id)."""
+    fetches = pages.select("page_id", "page_url", "fetched_at")
+    return keep_latest(fetches, ["page_url"], [F.col("fetched_at").desc(), F.col("page_id").desc()]).select("page_id")
 
 
 def page_rows(pages: DataFrame, cell_order: list[str] = CELL_ORDER) -> DataFrame:
@@ -67,30 +65,18 @@ def page_rows(pages: DataFrame, cell_order: list[str] = CELL_ORDER) -> DataFrame
     ``status`` is ``ok``, ``short_row`` (fewer than ten cells) or
     ``bad_date``; a page without any table row appears once as ``no_table``.
     """
-    latest = latest_fetches(pages).select("page_id", "city", F.regexp_extract_all("html", F.lit(ROW_PATTERN), 1).alias("rows"))
-    no_table = latest.where(F.size("rows") == 0).select(
-        "page_id", "city", F.lit(None).cast("array<string>").alias("cells"), F.lit("no_table").alias("status")
-    )
-    rows = (
-        latest.select("page_id", "city", F.posexplode("rows").alias("pos", "row"))
-        .where(F.col("pos") > 0)
-        .select("page_id", "city", F.regexp_extract_all("row", F.lit(CELL_PATTERN), 1).alias("raw_cells"))
-        .withColumn("cells", clean_cells("raw_cells"))
-        .drop("raw_cells")
-    )
-    typed = rows.select(
-        "page_id",
-        "city",
-        "cells",
-        F.when(F.size("cells") < CELLS_PER_ROW, F.lit("short_row")).alias("_short"),
-    )
+    found = pages.select("page_id", "city", F.regexp_extract_all("html", F.lit(ROW_PATTERN), 1).alias("rows"))
+    # A page without any row still gives one, at no position; its header row gives none.
+    rows = found.select("page_id", "city", F.posexplode_outer("rows").alias("pos", "row")).where("pos is null or pos > 0")
+    rows = rows.select("page_id", "city", "pos", F.regexp_extract_all("row", F.lit(CELL_PATTERN), 1).alias("raw_cells"))
+    short = F.when(F.col("pos").isNull(), "no_table").when(F.size("cells") < CELLS_PER_ROW, "short_row")
+    typed = rows.select("page_id", "city", "pos", cell_texts(F.col("raw_cells")).alias("cells")).select("page_id", "city", "cells", short.alias("_short"))
     if sorted(cell_order) != sorted(CELL_ORDER):
         raise ValueError(f"cell_order must name each of {CELL_ORDER} once")
-    cell = {name: F.col("cells")[i] for i, name in enumerate(cell_order)}
+    cell = {name: F.get("cells", F.lit(i)) for i, name in enumerate(cell_order)}
     typed = typed.select(
         "page_id",
         "city",
-        "cells",
         "_short",
         F.when(F.col("_short").isNull(), date_from_text(cell["obs_date"])).alias("obs_date"),
         text_or_null(cell["quality"]).alias("quality"),
@@ -104,7 +90,7 @@ def page_rows(pages: DataFrame, cell_order: list[str] = CELL_ORDER) -> DataFrame
         int_from_text(cell["o3"]).alias("o3"),
     )
     status = F.coalesce(F.col("_short"), F.when(F.col("obs_date").isNull(), F.lit("bad_date")), F.lit("ok"))
-    return typed.withColumn("status", status).drop("_short").unionByName(no_table, allowMissingColumns=True)
+    return typed.withColumn("status", status).drop("_short", "cells").join(latest_fetches(pages), "page_id", "left_semi")
 
 
 def extract_page_readings(pages: DataFrame, cell_order: list[str] = CELL_ORDER) -> DataFrame:

@@ -58,6 +58,12 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path_of(v))
 
+    def read_all(self, versions: list[int]) -> DataFrame:
+        """The rows of several committed versions; an empty table for none."""
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self.path_of, versions))
+
     def write(self, df: DataFrame, version: int) -> None:
         """Write (or rewrite, after a failure) one version; it becomes visible on commit."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path_of(version))

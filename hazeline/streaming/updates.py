@@ -6,19 +6,20 @@ Every transform here is a plain DataFrame function, so it runs on the log
 read as a batch or as a stream.
 
 The serving state holds one row per city: the accepted message with the
-greatest offset, whatever its month or timestamp.  Each micro-batch is
-reduced to one row per city (``max_by`` with map-side combine, so a city
-holding a large share of the messages is combined before the shuffle),
-merged with the previous committed state, and written as the next
-version of the serving table.  The merge keeps the greater offset, so a
-replayed batch, or records at or below a city's applied offset, change
-nothing; a restart resumes from the stream checkpoint.
+greatest offset, whatever its month or timestamp.  Spark keeps it as keyed
+streaming state and hands each batch's changed cities, and no others, to the
+serving table, which stores them as the batch's own version.  Readers take each
+city's row with the greatest offset, so a replayed batch changes nothing; every
+``WHOLE_EVERY`` batches one version holds all cities, and older ones are no
+longer read.  Rejected records go to a quarantine through a stream of their
+own.  A restart resumes both from their checkpoints.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -46,6 +47,9 @@ LOG_SCHEMA = StructType(
 TOLD_BY_TYPE = ["city", "year", "month"]
 PAYLOAD_FIELDS = "city variant, year variant, month variant, month_AQI string, updatetime string"
 
+# Every so many batches the serving table is written whole.
+WHOLE_EVERY = 50
+
 DIGITS = r"\A[0-9]+\z"
 NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 UPDATE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
@@ -60,13 +64,6 @@ STATE_SCHEMA = StructType(
         StructField("log_offset", LongType()),
     ]
 )
-QUARANTINE_SCHEMA = StructType(
-    [
-        StructField("log_offset", LongType()),
-        StructField("reason", StringType()),
-        StructField("payload", StringType()),
-    ]
-)
 
 
 def _local_time(text: Column) -> Column:
@@ -141,9 +138,11 @@ def latest_per_city(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("city").agg(newest.alias("s")).select("city", "s.*")
 
 
-def merge_state(state: DataFrame, batch_latest: DataFrame) -> DataFrame:
-    """The previous state with each city replaced by a newer (greater-offset) message."""
-    return latest_per_city(state.unionByName(batch_latest))
+def serving_rows(serving: VersionedTable, below: int | None = None) -> DataFrame:
+    """The serving state: each city's newest row (as of the batches before ``below``)."""
+    batches = [v for v in serving.versions() if below is None or v < below]
+    whole = max((v for v in batches if v % WHOLE_EVERY == 0), default=0)
+    return latest_per_city(serving.read_all([v for v in batches if v >= whole]))
 
 
 def latest_update(state: DataFrame) -> DataFrame:
@@ -177,31 +176,35 @@ def read_log_stream(spark: SparkSession, source: str, options: dict | None = Non
     return stream_parquet(spark, reader, source)
 
 
-def upsert_batch(serving: VersionedTable, quarantine_root: str):
-    """A foreachBatch function: merge one micro-batch into the serving table, atomically."""
+def upsert_batch(serving: VersionedTable):
+    """A foreachBatch function: put one batch's changed cities into the serving table, atomically."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_updates(batch).persist()
-        parsed.where(F.col("reason").isNotNull()).select("log_offset", "reason", "payload").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_root}/batch={batch_id}")
-        accepted = parsed.where(F.col("reason").isNull()).select(*STATE_SCHEMA.fieldNames())
-        previous = serving.read(serving.latest(below=batch_id))
-        serving.write(merge_state(previous, latest_per_city(accepted)), batch_id)
-        parsed.unpersist()
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        if batch_id % WHOLE_EVERY == 0:
+            changed = latest_per_city(serving_rows(serving, below=batch_id).unionByName(changed))
+        serving.write(changed, batch_id)
 
     return apply
 
 
+def _start(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()
+
+
 def run_latest_per_city(spark: SparkSession, log: DataFrame, work: str, available_now: bool = True):
-    """Start the stream that keeps the serving table; returns (query, serving table)."""
+    """Start the stream that keeps the serving table; returns (query, serving table).
+
+    Read the table with ``serving_rows``.
+    """
     serving = VersionedTable(spark, f"{work}/serving", STATE_SCHEMA)
-    writer = (
-        log.writeStream.foreachBatch(upsert_batch(serving, f"{work}/quarantine"))
-        .option("checkpointLocation", f"{work}/checkpoints/serving")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start(), serving
+    changed = latest_per_city(decode_updates(log)).writeStream.outputMode("update").foreachBatch(upsert_batch(serving))
+    return _start(changed.option("checkpointLocation", f"{work}/checkpoints/serving"), available_now), serving
+
+
+def run_quarantine(log: DataFrame, work: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps rejected records with offset, reason and payload (exactly once)."""
+    writer = rejected_updates(log).writeStream.format("parquet").option("path", f"{work}/quarantine")
+    return _start(writer.option("checkpointLocation", f"{work}/checkpoints/quarantine"), available_now)
 
 
 def run_raw_tap(log: DataFrame, work: str, available_now: bool = True):
@@ -212,8 +215,7 @@ def run_raw_tap(log: DataFrame, work: str, available_now: bool = True):
         .option("path", f"{work}/tap")
         .option("checkpointLocation", f"{work}/checkpoints/tap")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    return _start(writer, available_now)
 
 
 def message_columns(rows: DataFrame) -> DataFrame:
@@ -246,8 +248,7 @@ def run_publisher(rows: DataFrame, work: str, sink: str = "files", options: dict
     else:
         writer = messages.writeStream.format("parquet").option("path", f"{work}/messages")
     writer = writer.option("checkpointLocation", f"{work}/checkpoints/publisher")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    return _start(writer, available_now)
 
 
 # --- reference SQL (DuckDB) over ``aqi_updates``
@@ -308,11 +309,11 @@ def rejection_counts(log: DataFrame) -> DataFrame:
 
 
 def run_update_streams(spark: SparkSession, source: str, work: str, available_now: bool = True):
-    """Start the serving stream and, alongside it, the raw tap, both from the same log.
+    """Start the serving stream, the quarantine and the raw tap over one log.
 
-    Returns (serving query, tap query, serving table); each query has its
-    own checkpoint, so either can be stopped and resumed on its own.
+    Returns (queries, serving table); each query has its own checkpoint, so
+    any of them can be stopped and resumed on its own.
     """
     serving_query, serving = run_latest_per_city(spark, read_log_stream(spark, source), work, available_now)
-    tap_query = run_raw_tap(read_log_stream(spark, source), work, available_now)
-    return serving_query, tap_query, serving
+    others = [run(read_log_stream(spark, source), work, available_now) for run in (run_quarantine, run_raw_tap)]
+    return [serving_query, *others], serving

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, assert_same_rows, data_dir, rows_of
 from hazeline import queries
+from hazeline.plans import load
 from hazeline.plans.incremental import CrawlMerge
 from hazeline.sources import csv_lines
 from hazeline.operators import marts
@@ -91,12 +92,31 @@ def test_serving_state_is_batch_and_restart_independent(spark, tmp_path):
             query, serving = updates.run_latest_per_city(spark, stream, work)
             query.awaitTermination()
     assert len(serving.versions()) == 4
-    assert_same_rows(serving.read(), rows_of(expected))
-    # Replaying an applied batch changes nothing.
-    before = rows_of(serving.read())
-    updates.upsert_batch(serving, str(tmp_path / "q"))(spark.read.parquet(f"{src}/000.parquet"), 0)
-    updates.upsert_batch(serving, str(tmp_path / "q"))(spark.read.parquet(f"{src}/003.parquet"), 3)
-    assert_same_rows(serving.read(), before)
+    assert_same_rows(updates.serving_rows(serving), rows_of(expected))
+    # Replaying an applied batch changes nothing, nor does an older record arriving again.
+    for i in (0, 3):
+        changed = updates.latest_per_city(updates.decode_updates(spark.read.parquet(f"{src}/{i:03d}.parquet")))
+        updates.upsert_batch(serving)(changed, i)
+        updates.upsert_batch(serving)(changed, i + 10)
+    assert_same_rows(updates.serving_rows(serving), rows_of(expected))
+
+
+@pytest.mark.parametrize("whole_every", [1, 2, 50])
+def test_a_batch_writes_only_its_changed_cities(spark, tmp_path, monkeypatch, whole_every):
+    monkeypatch.setattr(updates, "WHOLE_EVERY", whole_every)
+    message = lambda city, aqi: json.dumps({"city": city, "year": 2025, "month": 1, "month_AQI": aqi, "updatetime": "2025-02-01 00:00:00"})
+    batches = [[("A", 1), ("B", 2), ("C", 3)], [("B", 4)], [("A", 5), ("A", 6)], [("D", 7)]]
+    offset, want = 0, {}
+    for i, batch in enumerate(batches):
+        rows = [(offset + k, None, message(*m)) for k, m in enumerate(batch)]
+        offset += len(batch)
+        want |= dict(batch)
+        spark.createDataFrame(rows, updates.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        query, serving = updates.run_latest_per_city(spark, updates.read_log_stream(spark, str(tmp_path / "log")), str(tmp_path / "work"))
+        query.awaitTermination()
+        assert {r.city: r.avg_month_aqi for r in updates.serving_rows(serving).collect()} == want
+        held = {r.city for r in serving.read(i).collect()}
+        assert held == (set(want) if i % whole_every == 0 else {c for c, _ in batch})
 
 
 def test_monthly_stream_is_batch_and_restart_independent(spark, tmp_path):
@@ -150,6 +170,30 @@ def test_crawl_merge_incremental_restart_and_rerun(spark, tmp_path):
     assert_same_rows(merge.table(), expected)
 
 
+def test_registered_loads_keep_what_they_reject(spark):
+    base = data_dir("odd")
+    tables = lambda: {(d.name, t.name) for d in spark.catalog.listDatabases() for t in spark.catalog.listTables(d.name)}
+    before = tables()
+    loaded = queries.load_readings(spark, base)
+    (database,) = {d for d, _ in tables() - before}
+    lines = spark.read.parquet(os.path.join(base, "aqi_csv_rows.parquet"))
+    assert_same_rows(spark.table(f"{database}.quarantine"), rows_of(csv_lines.quarantined_lines(lines)))
+    report = spark.table(f"{database}.load_report").first()
+    assert (report.lines_read, report.loaded) == (lines.count(), loaded.count())
+    before = tables()
+    seed = queries.stream_seed_rows(spark, base)
+    (found,) = tables() - before
+    assert_same_rows(spark.table(".".join(found)), rows_of(seed))
+
+
+def test_update_log_and_its_quarantine_are_written(spark, tmp_path):
+    log = spark.read.parquet(os.path.join(data_dir("odd"), "aqi_updates.parquet"))
+    accepted, rejected = load.load_updates(log, str(tmp_path / "messages"))
+    assert_same_rows(accepted, rows_of(updates.decode_updates(log)))
+    assert_same_rows(rejected, rows_of(updates.rejected_updates(log)))
+    assert accepted.count() + rejected.count() == log.count()
+
+
 def test_publisher_sends_each_row_once(spark, tmp_path):
     base = data_dir("sf0.001")
     seed = queries.stream_seed_rows(spark, base)
@@ -180,8 +224,10 @@ def test_decode_runs_on_a_stream_and_tap_runs_alongside(spark, tmp_path):
     query.awaitTermination()
     batch = updates.decode_updates(spark.read.parquet(source))
     assert_same_rows(spark.table("decoded_updates_test"), rows_of(batch))
-    serving_q, tap_q, serving = updates.run_update_streams(spark, source, str(tmp_path / "both"))
-    serving_q.awaitTermination()
-    tap_q.awaitTermination()
+    started, serving = updates.run_update_streams(spark, source, str(tmp_path / "both"))
+    for query in started:
+        query.awaitTermination()
+    rejected = updates.rejected_updates(spark.read.parquet(source))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "both" / "quarantine")), rows_of(rejected))
     assert spark.read.parquet(str(tmp_path / "both" / "tap")).count() == spark.read.parquet(source).count()
-    assert_same_rows(serving.read(), rows_of(updates.latest_per_city(batch)))
+    assert_same_rows(updates.serving_rows(serving), rows_of(updates.latest_per_city(batch)))

@@ -107,3 +107,22 @@ def test_a_row_without_its_end_tag_does_not_swallow_the_next(spark):
     page = "<table><tr><th>day</th></tr><tr>" + cells.replace("{day}", "2025-01-01") + "<tr>" + cells.replace("{day}", "2025-01-02") + "</table>"
     table = spark.createDataFrame([(1, "甲", "u", dt.datetime(2025, 2, 1), page)], "page_id long, city string, page_url string, fetched_at timestamp_ntz, html string")
     assert sorted(r.obs_date.day for r in pages.extract_page_readings(table).collect()) == [1, 2]
+
+
+def test_rows_and_cells_without_end_tags(spark):
+    # A made-up page cut off inside its last row, with references, tags and white space in the cells.
+    values = ["优&amp;", "<b>40</b>", "&#49;", "\u3000 2&nbsp;", "3", "4", "5", "0.5", "6"]
+    row = lambda day: f"<TR class=x><TD>{day}" + "".join(f"\n<td>{v}" for v in values)
+    page = "<table><tr><th>day" + row("2025-01-01") + "</tr>" + row("2025-01-02") + "<tr><td>short" + row("2025-01-03")
+    fetches = [(1, page, 1), (2, page.replace("40", "41"), 2), (3, "<p>error", 2), (4, "", 3)]
+    rows = [(i, "甲", f"u{min(i, 3)}" if i > 2 else "u1", dt.datetime(2025, 2, day), text) for i, text, day in fetches]
+    table = spark.createDataFrame(rows, "page_id long, city string, page_url string, fetched_at timestamp_ntz, html string")
+    got = sorted(map(tuple, pages.extract_page_readings(table).collect()))
+    assert got == [(2, "甲", dt.date(2025, 1, d), "优&", 41, 1, 2, 3, 4, 5, 0.5, 6) for d in (1, 2, 3)]
+    assert {r.status: r.n for r in pages.page_extraction_counts(table).collect()} == {"ok": 3, "short_row": 1, "no_table": 1}
+
+
+def test_no_shuffle_carries_pages(spark):
+    table = spark.createDataFrame([], "page_id long, city string, page_url string, fetched_at timestamp_ntz, html string")
+    plan = pages.extract_page_readings(table.repartition(3))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and "html" not in plan.split("Generate")[0]
