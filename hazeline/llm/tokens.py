@@ -1,7 +1,7 @@
 """Documents as token pieces of bounded length.
 
 A tokenizer whose words never depend on their neighbours is run once per
-distinct word and worker; texts are then put together from the ids of their
+distinct word and task; texts are then put together from the ids of their
 words, found by the words' hashes.  The result equals encoding each whole text.
 """
 
@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 MAX_TOKENS = 2048
-# Words a worker remembers before it starts afresh (about 40 bytes each).
+# Words a task remembers before it starts afresh (about 40 bytes each).
 _CACHED_WORDS = 1 << 20
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?%&$#*|()"))
 _ENDS_HEAD = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
@@ -128,14 +128,6 @@ def split_marks(part: wd.Slice, words: wd.Words, hasher: wd.Hasher) -> wd.Words:
     return wd.Words(np.repeat(words.text, has + 1), start, end, hasher(start, end))
 
 
-def shared_encoder(path: str, spec: str) -> WordEncoder:
-    """This worker's encoder."""
-    kept = wd.worker_store().setdefault("encoders", {})
-    if path not in kept:
-        kept[path] = WordEncoder(spec)
-    return kept[path]
-
-
 def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -150,14 +142,13 @@ def token_pieces(docs: DataFrame, text: str = "text", path: str | None = None, m
     """
     with open(tokenizer_path(path), encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    name = tokenizer_path(path)
-
     others = [f for f in docs.schema.fields if f.name not in (text, "piece", "start", "length", "ids")]
     added = [StructField("piece", IntegerType()), StructField("start", LongType()), StructField("length", LongType()), StructField("ids", BinaryType())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One small batch per slice, so that a task holds the ids of one slice only.
-        encoder = shared_encoder(name, spec.value)
+        # One small batch per slice, so that a task holds the ids of one slice only.  The table
+        # of words ends with the task: idle workers would keep it beside those of later stages.
+        encoder = WordEncoder(spec.value)
         for batch in batches:
             kept = batch.select(list(range(len(others))))
             for part in wd.slices(batch.column(len(others))):
@@ -165,8 +156,8 @@ def token_pieces(docs: DataFrame, text: str = "text", path: str | None = None, m
                 length = np.diff(np.frombuffer(ids.buffers()[1], np.int32)).astype(np.int64) // 4
                 columns = [*kept.take(pa.array(part.first + owner)).columns, pa.array(number, pa.int32()), number * max_tokens, length, ids]
                 yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [f.name for f in (*others, *added)])
-                part = owner = number = ids = columns = None
-            wd.release_memory()
+        encoder = batch = kept = part = owner = number = ids = columns = None
+        wd.release_memory()
 
     quoted = [F.col(f"`{f.name}`") for f in others]
     return docs.select(*quoted, text).mapInArrow(cut, StructType([*others, *added]))

@@ -13,6 +13,7 @@ slice (about ``SLICE_BYTES`` or one longer text) at a time.
 from __future__ import annotations
 
 import ctypes
+import gc
 import sys
 import types
 from collections.abc import Iterator
@@ -95,6 +96,7 @@ def worker_store() -> dict:
 
 def release_memory() -> None:
     """Give freed memory back to the system: idle workers stay, with all they hold, beside those of later stages."""
+    gc.collect()  # modules sent by value hold cycles
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
     if trim:
         trim(0)
