@@ -35,6 +35,24 @@ def good_days_leaderboard(good_days: DataFrame) -> DataFrame:
     )
 
 
+def period_ranking(good_days: DataFrame, year: int | None = None, month: int | None = None) -> DataFrame:
+    """One month's leaderboard with each city's position in the month before and its climb since.
+
+    ``year`` and ``month`` are those of the newest month unless given.  A city
+    without a row in the month before has no ``previous_position`` and ``climb``.
+    """
+    if year is None or month is None:
+        newest = latest_period(good_days).first() or {"year": 0, "month": 0}
+        year, month = newest["year"] if year is None else year, newest["month"] if month is None else month
+    number, chosen = F.col("year") * 12 + F.col("month"), year * 12 + month
+    ranked = good_days_leaderboard(good_days.where(number.isin(chosen, chosen - 1)))
+    before = ranked.where(number == chosen - 1).select("city", F.col("position").alias("previous_position"))
+    return ranked.where(number == chosen).join(before, "city", "left").select(
+        "year", "month", "city", "good_days", "position", "pct_of_best", "previous_position",
+        (F.col("previous_position") - F.col("position")).alias("climb"),
+    )
+
+
 def month_summary(good_days: DataFrame) -> DataFrame:
     """Per month: cities, total and largest good days, and the leading city (ties by city)."""
     return good_days.groupBy("year", "month").agg(
@@ -170,6 +188,14 @@ GOOD_DAYS_LEADERBOARD_SQL = _with_good_days(
 FROM good"""
 )
 
+PERIOD_RANKING_SQL = f"""
+WITH ranked AS (SELECT *, year * 12 + month AS number FROM ({GOOD_DAYS_LEADERBOARD_SQL}) l)
+SELECT n.year, n.month, n.city, n.good_days, n.position, n.pct_of_best,
+  b.position AS previous_position, b.position - n.position AS climb
+FROM ranked n LEFT JOIN ranked b ON b.city = n.city AND b.number = n.number - 1
+WHERE n.number = (SELECT max(number) FROM ranked)
+"""
+
 MONTH_SUMMARY_SQL = _with_good_days(
     """SELECT year, month, CAST(count(*) AS BIGINT) AS cities, CAST(sum(good_days) AS BIGINT) AS total_days,
   max(good_days) AS max_days, arg_min(city, (-good_days, city)) AS best_city

@@ -243,6 +243,11 @@ def good_days_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.good_days_leaderboard(good_days(spark, base_dir))
 
 
+def period_ranking(spark: SparkSession, base_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """One month's good-days leaderboard, the newest by default, with each city's move since the month before."""
+    return reports.period_ranking(good_days(spark, base_dir), year, month)
+
+
 def month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: cities, total and largest good days, and the leading city (ties by city)."""
     return reports.month_summary(good_days(spark, base_dir))

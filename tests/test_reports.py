@@ -16,6 +16,7 @@ CASES = [
     ("gas_grades", grades.GAS_GRADES_SQL),
     ("health_advice", grades.HEALTH_ADVICE_SQL),
     ("good_days_leaderboard", reports.GOOD_DAYS_LEADERBOARD_SQL),
+    ("period_ranking", reports.PERIOD_RANKING_SQL),
     ("month_summary", reports.MONTH_SUMMARY_SQL),
     ("good_days_distribution", reports.GOOD_DAYS_DISTRIBUTION_SQL),
     ("period_options", reports.PERIOD_OPTIONS_SQL),
@@ -69,3 +70,13 @@ def test_gas_grade_cut_points(spark):
 def test_exceedance_days_match_reference_sql(spark, sf):
     base = data_dir(sf)
     assert_matches_sql(queries.monthly_exceedance_days(spark, base), grades.MONTHLY_EXCEEDANCE_DAYS_SQL, base)
+
+
+def test_ranking_of_a_chosen_month(spark):
+    rows = [("A", 2024, 12, 3), ("B", 2024, 12, 9), ("A", 2025, 1, 8), ("B", 2025, 1, 2), ("C", 2025, 1, 2), ("C", 2024, 11, 9), ("A", 2025, 3, 0)]
+    good_days = spark.createDataFrame(rows, "city string, year int, month int, good_days long")
+    ranking = lambda **period: [(r.city, r.position, r.previous_position, r.climb) for r in reports.period_ranking(good_days, **period).orderBy("position").collect()]
+    assert ranking(month=1) == [("A", 1, 2, 1), ("B", 2, 1, -1), ("C", 3, None, None)]
+    assert ranking() == [("A", 1, None, None)]
+    assert ranking(year=2024, month=10) == []
+    assert reports.period_ranking(good_days.limit(0)).collect() == []
