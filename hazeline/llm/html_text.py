@@ -4,15 +4,19 @@
    best one is widened to the article, headline or text that it stands in.
 2. It votes for its path, a list of tags and classes with numbers generalised
    (``body>div.post-#``); Spark counts the votes per host.  A host with several
-   kinds of pages has several winning paths.
+   kinds of pages has several winning paths: up to eight, each with a tenth or
+   more of the votes of the first.
 3. Every page is read again, taking the text under the winning path that scores
    best on it, or under its own best container where that holds far more.
 
 Scripts, styles, forms, menus, site headers and footers, sidebars, notices,
 adverts and reader comments are left out, by tag or by class name.  A class
 name that marks most of the article's text (``with-sidebar``) says nothing on
-that page and is ignored.  Blocks keep page order, one per line.  A null or empty page gives an empty text; a
-page without a host (null URL) belongs to the host ``''``.
+that page and is ignored, and so does a form that holds nearly all of it.
+Menus without an end tag end where other content begins.  Blocks keep page
+order, one per line.  A null or empty page gives an empty text; a page without
+a host (null URL) belongs to the host ``''``.  Time and memory grow with the
+length of a page, however deep its elements are nested.
 """
 
 from __future__ import annotations
@@ -55,10 +59,16 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
            "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th"}
-_LEFT_OUT = {"nav", "footer", "aside", "form", "head", "menu", "dialog", "svg", "button", "select", "object"}
+_LEFT_OUT = {"nav", "footer", "aside", "head", "menu", "dialog", "svg", "button", "select", "object"}
 # Of these, the ones that may stand inside a line of text; and the elements that are empty when written <svg/>.
 _WITHIN_LINES = {"svg", "button", "select", "object"}
 _SELF_CLOSED = {"svg", "style", "title"}
+# Names of fields, which are never the text of a page that stands in a form.
+_FIELD_NAMES = {"label", "legend"}
+# Elements often left open, and what ends each then.
+_ENDED_BY = dict.fromkeys(("footer", "aside", "menu", "dialog"), {"article", "main", "h1"}) | {
+    "nav": {"article", "main", "section", "header", "footer", "aside", "form", "div", "p", "table", "h1", "h2", "h3", "h4", "h5", "h6"},
+}
 # Tags that end a drawing left open.
 _NOT_DRAWN = {"p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "table", "blockquote", "pre", "article", "section", "main"}
 _LEFT_OUT_NAMES = re.compile(
@@ -68,13 +78,41 @@ _LEFT_OUT_NAMES = re.compile(
 )
 _READERS = ("comment", "comments", "disqus")
 _HEADERS = ("header", "masthead")
+_FORM = "form"
 
 
 class Page(NamedTuple):
-    """Containers as (parent, path), and blocks as (container, text, characters in links, whether a headline)."""
+    """Containers as (parent, kind), and blocks as (container, text, characters in links, whether a headline).
 
-    containers: list[tuple[int, str]]
+    Containers with the same path are of one kind; ``kinds`` has the kind around each one and its own label.
+    """
+
+    containers: list[tuple[int, int]]
     blocks: list[tuple[int, str, int, bool]]
+    kinds: list[tuple[int, str]]
+
+    def label(self, container: int) -> str:
+        return self.kinds[self.containers[container][1]][1]
+
+    def tag(self, container: int) -> str:
+        return self.label(container).partition(".")[0]
+
+    def path(self, container: int) -> str:
+        labels, kind = [], self.containers[container][1]
+        while kind > 0:
+            kind, label = self.kinds[kind]
+            labels.append(label)
+        return ">".join(reversed(labels))
+
+    def kinds_on(self, paths: list[str]) -> set[int]:
+        """The kinds of containers that have one of these paths."""
+        known, found = {kind: i for i, kind in enumerate(self.kinds)}, set()
+        for path in paths:
+            kind = 0
+            for label in path.split(">"):
+                kind = known.get((kind, label), -1)
+            found.add(kind)
+        return found - {-1}
 
 
 class Doubt(NamedTuple):
@@ -105,43 +143,90 @@ def weight(text: str, links: int) -> float:
     return len(text) * (1 - links / len(text)) ** 2
 
 
+def shares_of_names(doubts: list[Doubt], held: list[float]) -> Counter[str]:
+    """The weight that each name marks, given what each doubtful element holds; nested elements count once."""
+    marked, around, open_names = Counter(), [], Counter()
+    for i, doubt in enumerate(doubts):
+        while around and around[-1] != doubt.around:
+            open_names.subtract(doubts[around.pop()].names)
+        for name in doubt.names:
+            if not open_names[name]:
+                marked[name] += held[i]
+        open_names.update(doubt.names)
+        around.append(i)
+    return marked
+
+
 def without_boilerplate(blocks: list[Block], doubts: list[Doubt]) -> list[tuple[int, str, int, bool]]:
     """The blocks outside doubtful elements, once names that mark the article itself are cleared."""
     if not doubts:
         return [b[:4] for b in blocks]
-    names: list[frozenset[str]] = []  # all doubtful names around each doubtful element and on it
-    for doubt in doubts:
-        names.append(doubt.names | names[doubt.around] if doubt.around >= 0 else doubt.names)
-    around = [names[b.doubt] if b.doubt >= 0 else frozenset() for b in blocks]
     weights = [weight(b.text, b.links) for b in blocks]
+    of_readers: list[bool] = []
+    for doubt in doubts:
+        of_readers.append(any(n.endswith(_READERS) for n in doubt.names) or (doubt.around >= 0 and of_readers[doubt.around]))
     # The article is what stands in article or main elements, unless more plain text stands outside them.
-    of_readers = [any(n.endswith(_READERS) for n in ns) for ns in around]
-    article = [b.in_article and not readers for b, readers in zip(blocks, of_readers)]
+    article = [b.in_article and not (b.doubt >= 0 and of_readers[b.doubt]) for b in blocks]
     inside = sum(w for w, a in zip(weights, article) if a)
-    if inside <= sum(w for w, b, ns in zip(weights, blocks, around) if not b.in_article and not ns):
+    if inside <= sum(w for w, b in zip(weights, blocks) if not b.in_article and b.doubt < 0):
         article = [True] * len(blocks)
     if not any(w for w, a in zip(weights, article) if a):
         article = [True] * len(blocks)
-    whole, marked = 0.0, Counter()
-    for w, a, ns in zip(weights, article, around):
+    whole, held = 0.0, [0.0] * len(doubts)
+    for w, a, b in zip(weights, article, blocks):
         if a:
             whole += w
-            for name in ns:
-                marked[name] += w
-    # Readers may write more than the author, so their part is only cleared when it is nearly everything.
-    cleared = {name for name, w in marked.items() if w > whole * (0.9 if name.endswith(_READERS) else 0.5)}
+            if b.doubt >= 0:
+                held[b.doubt] += w
+    for i in range(len(doubts) - 1, -1, -1):
+        if doubts[i].around >= 0:
+            held[doubts[i].around] += held[i]
+    # Readers may write more than the author, and forms hold fields: they are only cleared when they are nearly everything.
+    most = lambda name: 0.9 if name == _FORM or name.endswith(_READERS) else 0.5
+    cleared = {name for name, w in shares_of_names(doubts, held).items() if w > whole * most(name)}
+
+    def kept() -> list[bool]:
+        clear: list[bool] = []
+        for doubt in doubts:
+            clear.append(doubt.names <= cleared and (doubt.around < 0 or clear[doubt.around]))
+        return [b.doubt < 0 or clear[b.doubt] for b in blocks]
+
+    keep = kept()
     headlines = [i for i, b in enumerate(blocks) if b.headline]
-    if headlines and all(around[i] - cleared for i in headlines):  # no headline is left: the last one in a header is the article's
-        cleared |= {name for name in around[headlines[-1]] if name.endswith(_HEADERS)}
-    return [b[:4] for b, ns in zip(blocks, around) if ns <= cleared]
+    if headlines and not any(keep[i] for i in headlines):  # no headline is left: the last one in a header is the article's
+        at = blocks[headlines[-1]].doubt
+        while at >= 0:
+            cleared |= {name for name in doubts[at].names if name.endswith(_HEADERS)}
+            at = doubts[at].around
+        keep = kept()
+    return [b[:4] for b, k in zip(blocks, keep) if k]
+
+
+def never_ended(source: str) -> set[int]:
+    """Where those elements begin that are often left open, and have no end tag."""
+    lower = source.lower()
+    if all(lower.count(f"<{tag}") <= lower.count(f"</{tag}") for tag in _ENDED_BY):
+        return set()
+    begun: dict[str, list[int]] = {tag: [] for tag in _ENDED_BY}
+    for m in _TOKEN.finditer(source):
+        places = begun.get((m["tag"] or m["tag2"] or "").lower())
+        if places is not None:
+            if not (m["end"] or m["end2"]):
+                places.append(m.start())
+            elif places:
+                places.pop()
+    return {at for places in begun.values() for at in places}
 
 
 def parse(source: str) -> Page:
     """The containers and the text blocks of a page, without what is never main text."""
-    containers, blocks = [(-1, "")], []
+    containers, blocks = [(-1, 0)], []
+    kinds = {(-1, ""): 0}
     doubts: list[Doubt] = []
     # Tag, container, left out, innermost doubtful element, inside an article, inside a headline.
     stack: list[tuple[str, int, bool, int, bool, bool]] = [("", 0, False, -1, False, False)]
+    opened: Counter[str] = Counter()  # tags on the stack
+    left_open, unended = never_ended(source), []  # places in the page, and depths on the stack
     pieces: list[str] = []
     links, in_link, at = 0, 0, 0
 
@@ -161,6 +246,12 @@ def parse(source: str) -> Page:
             if in_link:
                 links += len(text)
 
+    def leave(depth: int) -> None:
+        opened.subtract(entry[0] for entry in stack[depth:])
+        del stack[depth:]
+        while unended and unended[-1] >= depth:
+            unended.pop()
+
     for m in _TOKEN.finditer(source):
         add(source[at : m.start()])
         at = m.end()
@@ -168,11 +259,13 @@ def parse(source: str) -> Page:
         if not tag:
             continue
         closing = m["end"] or m["end2"]
-        if stack[-1][2] and not closing and tag in _NOT_DRAWN:
+        if not closing and unended and tag in _ENDED_BY[stack[unended[-1]][0]]:
+            leave(unended[-1])
+        if stack[-1][2] and not closing and tag in _NOT_DRAWN and opened["svg"]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] in ("svg", "foreignobject"):
                     if stack[depth][0] == "svg":
-                        del stack[depth:]
+                        leave(depth)
                     break
         if tag not in _INLINE and tag not in _WITHIN_LINES and not stack[-1][2]:
             flush()
@@ -181,48 +274,54 @@ def parse(source: str) -> Page:
         if tag == "a":
             in_link = 0 if closing else 1
         if closing:
+            if not opened[tag]:
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
                     if tag not in _INLINE and tag not in _WITHIN_LINES:
                         flush()
-                    del stack[depth:]
+                    leave(depth)
                     break
             continue
         attrs = m["attrs"] or m["attrs2"] or ""
         if tag in _VOID or (tag in _SELF_CLOSED and attrs.endswith("/")):
             continue
-        if tag not in _INLINE:
+        if tag not in _INLINE and (opened["p"] or (tag in _CLOSED_BY_NEXT and opened[tag])):
             for depth in range(len(stack) - 1, 0, -1):
                 open_tag = stack[depth][0]
                 if open_tag == tag and tag in _CLOSED_BY_NEXT or open_tag == "p":
-                    del stack[depth:]
+                    leave(depth)
                     break
                 if open_tag not in _INLINE:
                     break
         _, container, out, doubt, in_article, headline = stack[-1]
-        out = out or tag in _LEFT_OUT
+        out = out or tag in _LEFT_OUT or (tag in _FIELD_NAMES and opened[_FORM] > 0)
         in_article = in_article or tag in ("article", "main")
         headline = headline or tag == "h1"
-        if (attrs or tag == "header") and not out and tag not in _INLINE and tag not in ("body", "html", "main", "article"):
+        if (attrs or tag in ("header", _FORM)) and not out and tag not in _INLINE and tag not in ("body", "html", "main", "article"):
             names = doubtful_names(" ".join(x.strip("\"'") for x in _NAMES.findall(attrs)))
             if in_article:
                 names = frozenset(n for n in names if not n.endswith(_HEADERS))
             elif tag == "header" and not names:
                 names = frozenset(["header"])
+            if tag == _FORM:
+                names |= {_FORM}
             if names:
                 doubts.append(Doubt(doubt, names))
                 doubt = len(doubts) - 1
         if tag in _CONTAINERS and not out:
             label = tag
             if (found := _CLASS.search(attrs)) is not None:
-                label += "".join(f".{c}" for c in sorted(_DIGITS.sub("#", found[1].strip("\"'").lower()).split()))
-            path = containers[container][1]
-            containers.append((container, f"{path}>{label}" if path else label))
+                label += "".join(f".{c}" for c in sorted(_DIGITS.sub("#", found[1].strip("\"'").lower()).replace(">", "").split()))
+            containers.append((container, kinds.setdefault((containers[container][1], label), len(kinds))))
             container = len(containers) - 1
+        if m.start() in left_open:
+            unended.append(len(stack))
         stack.append((tag, container, out, doubt, in_article, headline))
+        opened[tag] += 1
     add(source[at:])
     flush()
-    return Page(containers, without_boilerplate(blocks, doubts))
+    return Page(containers, without_boilerplate(blocks, doubts), list(kinds))
 
 
 def container_scores(page: Page) -> list[float]:
@@ -235,12 +334,28 @@ def container_scores(page: Page) -> list[float]:
     return scores
 
 
-def widened(page: Page, best: int) -> int:
+def around_columns(page: Page, around: list[int]) -> int:
+    """The innermost of these nested containers with text in columns: another one in it holds half as much as the inner one, or more."""
+    held = [0.0] * len(page.containers)
+    for container, text, links, _ in page.blocks:
+        held[container] += weight(text, links)
+    for i in range(len(held) - 1, 0, -1):
+        held[page.containers[i][0]] += held[i]
+    place = {container: n for n, container in enumerate(around)}
+    beside = [0.0] * len(around)
+    for i in range(1, len(held)):
+        n = place.get(page.containers[i][0])
+        if n and i != around[n - 1]:
+            beside[n] = max(beside[n], held[i])
+    return next((i for n, i in enumerate(around) if n and 2 * beside[n] >= held[around[n - 1]]), around[0])
+
+
+def widened(page: Page, best: int, columns: bool = True) -> int:
     """The container that holds the best one's whole article.
 
     That is the article or main element around it; without one, the outermost
-    container below the body with text of its own.  A headline further out is
-    taken in as well.
+    container below the body with text of its own, or the one around its
+    ``columns``.  A headline further out is taken in as well.
     """
     parents = [parent for parent, _ in page.containers]
     own, headlines = [False] * len(parents), [False] * len(parents)
@@ -249,16 +364,17 @@ def widened(page: Page, best: int) -> int:
         headlines[container] |= headline
     for i in range(len(parents) - 1, 0, -1):
         headlines[parents[i]] |= headlines[i]
-    tag = lambda i: page.containers[i][1].rpartition(">")[2].partition(".")[0]
     around, i = [], best
     while i > 0:
         around.append(i)
         i = parents[i]
-    articles = [i for i in around if tag(i) in ("article", "main")]
+    articles = [i for i in around if page.tag(i) in ("article", "main")]
     if articles:
         best = articles[0]
     else:
-        best = next((i for i in reversed(around) if own[i] and tag(i) != "body"), best)
+        best = next((i for i in reversed(around) if own[i] and page.tag(i) != "body"), best)
+        if columns and best:
+            best = around_columns(page, around[around.index(best) :])
     if not headlines[best]:
         best = next((i for i in around if i < best and headlines[i]), best)
     return best
@@ -271,7 +387,7 @@ def best_container(scores: list[float]) -> int:
 def best_path(source: str | None) -> str | None:
     """The path of the container that holds a page's article; null for pages without text or containers."""
     page = parse(source or "")
-    return page.containers[widened(page, best_container(container_scores(page)))][1] or None if page.blocks else None
+    return page.path(widened(page, best_container(container_scores(page)))) or None if page.blocks else None
 
 
 def main_text(source: str | None, winners: list[str] | None) -> str:
@@ -281,15 +397,15 @@ def main_text(source: str | None, winners: list[str] | None) -> str:
         return ""
     scores = container_scores(page)
     best = best_container(scores)
-    known = [i for i, (_, path) in enumerate(page.containers) if path and path in (winners or ())]
-    if known:
-        agreed = max(known, key=lambda i: (scores[i], -i))
-        if 2 * scores[agreed] >= scores[best]:
-            best = agreed
-    chosen = page.containers[widened(page, best)][1]
+    agreed = page.kinds_on(winners or [])
+    known = [i for i, (_, kind) in enumerate(page.containers) if kind in agreed]
+    voted = max(known, key=lambda i: (scores[i], -i)) if known else best
+    # What the host's pages agree on has its columns already; on this page, something else may stand beside it.
+    suits = bool(known) and 2 * scores[voted] >= scores[best]
+    chosen = page.containers[widened(page, voted if suits else best, columns=not suits)][1]
     inside = [False] * len(page.containers)
-    for i, (parent, path) in enumerate(page.containers):
-        inside[i] = (parent >= 0 and inside[parent]) or path == chosen
+    for i, (parent, kind) in enumerate(page.containers):
+        inside[i] = (parent >= 0 and inside[parent]) or kind == chosen
     return "\n".join(text for container, text, _, _ in page.blocks if inside[container])
 
 
