@@ -9,7 +9,8 @@ network addresses, cards and phone numbers pass without context; national ids
 and access keys, which look like any other number or word, need it.
 
 Everything is built-in Spark expressions.  Places are code points, ends
-exclusive.  Null texts have no spans.
+exclusive.  Null texts have no spans.  Long texts are looked up by pages and
+long lists added up in blocks, so the time grows with the length of a text.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 MIN_SCORE = 0.5
 CONTEXT_SCORE = 0.35
 CONTEXT_CHARS = 40
-_SPAN = "struct<start: long, end: long, value: string>"
+# Code points per page of a text, and entries per block of a list.
+PAGE_CHARS = 2048
+BLOCK_ENTRIES = 256
 
 
 class Kind(NamedTuple):
@@ -64,31 +67,78 @@ KINDS = [
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used inside other lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _pages(text: Column) -> Column:
+    """A text cut into pages of ``PAGE_CHARS`` code points: a place in it is found without reading from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), F.lit(0))
+
+
+def _cut(pages: Column, start: Column, end: Column) -> Column:
+    """The text between two places."""
+    page = lambda place: F.floor(place / PAGE_CHARS).cast("int")
+    at = lambda place: (place % PAGE_CHARS).cast("int")
+    text = lambda number: F.coalesce(F.get(pages, number), F.lit(""))
+    within = F.substring(text(page(start)), at(start) + 1, (end - start).cast("int"))
+    first = F.substring(text(page(start)), at(start) + 1, F.lit(PAGE_CHARS))
+    between = F.when(page(end) - page(start) > 1, F.array_join(F.slice(pages, page(start) + 2, page(end) - page(start) - 1), "")).otherwise("")
+    return F.when(page(start) == page(end), within).otherwise(F.concat(first, between, F.substring(text(page(end)), F.lit(1), at(end))))
+
+
+def _before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of some numbers, what ``combine`` makes of 0 and all numbers before it.
+
+    An aggregate copies what it has gathered at every step, so it only ever gathers a block.
+    """
+    zero, none = F.lit(0).cast("long"), F.array().cast("array<bigint>")
+
+    def in_blocks(values: Column) -> Column:
+        last = F.size(values) - 1
+        block = lambda first: F.transform(F.sequence(first, F.least(first + (BLOCK_ENTRIES - 1), last)), lambda i: F.get(values, i))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK_ENTRIES)), block)
+
+    def along(blocks: Column, totals: Column) -> Column:
+        def of_block(block: Column, n: Column) -> Column:
+            start = F.struct(F.aggregate(F.slice(totals, F.lit(1), n), zero, combine).alias("at"), none.alias("all"))
+            step = lambda acc, x: F.struct(combine(acc["at"], x).alias("at"), F.concat(acc["all"], F.array(acc["at"])).alias("all"))
+            return F.aggregate(block, start, step, lambda acc: acc["all"])
+
+        return F.flatten(F.transform(blocks, of_block))
+
+    totals = lambda blocks: F.transform(blocks, lambda block: F.aggregate(block, zero, combine))
+    of_blocks = lambda blocks: _once(totals(blocks), lambda sums: along(blocks, sums))
+    return _once(values, lambda v: F.when(F.size(v) > 0, _once(in_blocks(v), of_blocks)).otherwise(none))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches with their places, added up from the lengths of the matches and of the text between them."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    pieces = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
     pieces = F.filter(pieces, lambda p: p["value"].isNotNull())
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
 
-    def step(acc: Column, piece: Column) -> Column:
-        first = acc["at"] + F.length(piece["gap"])
-        end = first + F.length(piece["value"])
-        return F.struct(end.alias("at"), F.concat(acc["found"], F.array(F.struct(first.alias("start"), end.alias("end"), piece["value"].alias("value")))).alias("found"))
+    def placed(pieces: Column) -> Column:
+        def span(starts: Column) -> Callable[[Column, Column], Column]:
+            first = lambda p, i: F.get(starts, i) + p["gap"]
+            return lambda p, i: F.struct(first(p, i).alias("start"), (first(p, i) + F.length(p["value"])).alias("end"), p["value"].alias("value"))
+
+        lengths = F.transform(pieces, lambda p: (p["gap"] + F.length(p["value"])).cast("long"))
+        return _once(_before_each(lengths, lambda a, b: a + b), lambda starts: F.transform(pieces, span(starts)))
 
-    return F.aggregate(pieces, start, step, lambda acc: acc["found"])
+    return _once(pieces, placed)
 
 
 def find_spans(text: Column) -> Column:
     """An array of ``(kind, start, end, score)``, by kind in the order of ``KINDS``, then by place."""
 
-    def of(kind: Kind) -> Column:
+    def of(kind: Kind, pages: Column) -> Column:
         found = F.filter(_matches(text, kind.pattern), lambda m: kind.check(m["value"]))
 
         def span(m: Column) -> Column:
-            first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-            before = F.substring(text, (first + 1).cast("int"), (m["start"] - first).cast("int"))
-            after = F.substring(text, (m["end"] + 1).cast("int"), F.lit(CONTEXT_CHARS))
+            before = _cut(pages, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)), m["start"])
+            after = _cut(pages, m["end"], m["end"] + CONTEXT_CHARS)
             around = F.lower(F.concat(before, F.lit("\n"), after))
             score = F.lit(kind.score) + F.when(F.rlike(around, F.lit(kind.context)), CONTEXT_SCORE).otherwise(0.0)
             return F.struct(F.lit(kind.name).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.least(score, F.lit(1.0)).alias("score"))
@@ -99,23 +149,27 @@ def find_spans(text: Column) -> Column:
 
     # Most texts have no digit, and only an e-mail address can do without one.
     none = F.array().cast("array<struct<kind: string, start: long, end: long, score: double>>")
-    first, *others = [of(kind) for kind in KINDS]
-    return F.concat(first, F.when(F.rlike(text, F.lit("[0-9]")), F.concat(*others)).otherwise(none))
+
+    def of_all(pages: Column) -> Column:
+        first, *others = [of(kind, pages) for kind in KINDS]
+        return F.concat(first, F.when(F.rlike(text, F.lit("[0-9]")), F.concat(*others)).otherwise(none))
+
+    return F.when(F.rlike(text, F.lit("[0-9@]")), _once(_pages(text), of_all)).when(text.isNotNull(), none)
 
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by its first kind in brackets."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def step(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        kept = F.substring(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
-        mask = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(fresh, F.concat(acc["out"], F.array(kept, mask))).otherwise(acc["out"]).alias("out"))
+    def masked(pages: Column, spans: Column, done: Column) -> Column:
+        """``done`` is how far the spans before each one reach."""
+        mask = lambda s, i: F.concat(_cut(pages, F.get(done, i), s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+        parts = F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(done, i), mask(s, i)).otherwise(""))
+        return F.concat(F.array_join(parts, ""), _cut(pages, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text).cast("long")))
 
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    rest = lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, step, rest)).otherwise(text)
+    reach = lambda spans: _before_each(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    along = lambda pages: _once(ordered, lambda spans: _once(reach(spans), lambda done: masked(pages, spans, done)))
+    return F.when(F.size(spans) > 0, _once(_pages(text), along)).otherwise(text)
 
 
 def redact_documents(docs: DataFrame, text: str = "text") -> DataFrame:
