@@ -8,7 +8,8 @@ costs the distance between its two ranks, or the full profile length where
 the language lacks it.
 
 Texts that are null or have no letter get ``und`` and score 0.  Ties go to
-the first language by name.
+the first language by name.  Every label is learned, however rare; the
+profiles take some kilobytes per language on each worker.
 """
 
 from __future__ import annotations
@@ -24,12 +25,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.llm.words import worker_store
+from hazeline.llm.words import release_memory, worker_store
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PROFILE_SIZE = 300
-MAX_LANGUAGES = 1000
+# Characters of a text whose n-grams are counted at once.
+BLOCK_CHARS = 1 << 17
+# Texts of one language whose counts a task merges at once, and the n-grams it holds per language.
+MERGED_TEXTS = 50
+HELD_NGRAMS = 1 << 17
 # Labelled texts read per language at most, picked by the hash of their id.
 SAMPLE_PER_LANGUAGE = 2000
 UNKNOWN = "und"
@@ -60,17 +65,31 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     keep = letter.copy()
     keep[1:] |= letter[:-1]
     keep[0] = True
-    codes = np.where(letter, codes, 32)[keep].astype(np.uint64)
+    codes = np.where(letter, codes, np.uint32(32))[keep]
     if len(codes) < 2:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return summed([_ngrams_of_block(codes[i : i + BLOCK_CHARS + 2].astype(np.uint64)) for i in range(0, len(codes), BLOCK_CHARS)])
+
+
+def _ngrams_of_block(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that begin in a block; it is followed by the two characters that its last ones reach into."""
     shift = np.uint64(21)
     pairs = (codes[:-1] << shift) | codes[1:]
-    grams = np.concatenate([codes[codes != 32], pairs, (pairs[:-1] << shift) | codes[2:]])
+    single = codes[:BLOCK_CHARS]
+    grams = np.concatenate([single[single != 32], pairs[:BLOCK_CHARS], (pairs[:-1] << shift) | codes[2:]])
     grams.sort()
-    at = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    at = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, np.int64)
     return grams[at], np.diff(np.append(at, len(grams)))
 
 
+def summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several counts of n-grams as one, in ascending order."""
+    if len(counts) == 1:
+        return counts[0]
+    grams, at = np.unique(np.concatenate([g for g, _ in counts]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([n for _, n in counts]), len(grams)).astype(np.int64)
+
+
 def top_ngrams(text: str | None, size: int) -> np.ndarray:
     """The most frequent n-grams, most frequent first, equal ones in the order of their characters."""
     grams, counts = ngrams(text)
@@ -86,19 +105,21 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     held: dict[str, list] = {}
 
     def total(lang: str) -> pa.RecordBatch:
-        grams, at = np.unique(np.concatenate([g for g, _ in held[lang]]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([c for _, c in held[lang]])).astype(np.int64)
+        grams, n = summed(held[lang])
         held[lang] = []
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             held.setdefault(lang, []).append(ngrams(text.as_py()))
-            if len(held[lang]) >= 500:
-                yield total(lang)
+            if len(held[lang]) > MERGED_TEXTS:
+                held[lang] = [summed(held[lang])]
+                if len(held[lang][0][0]) > HELD_NGRAMS:
+                    yield total(lang)
     for lang in held:
         if held[lang]:
             yield total(lang)
+    release_memory()
 
 
 def learn_profiles(
@@ -110,12 +131,10 @@ def learn_profiles(
     Texts are picked by the hash of their id, so the same ones are picked again.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = {r[lang]: r["count"] for r in known.groupBy(lang).count().orderBy(F.desc("count"), lang).limit(MAX_LANGUAGES).collect()}
+    sizes = {r[lang]: r["count"] for r in known.groupBy(lang).count().collect()}
     if not sizes:
         return Profiles([], np.zeros(0, np.uint64), np.zeros((0, 0), np.int32))
-    share = F.lit(None).cast("double")
-    for name, n in sizes.items():
-        share = F.when(F.col(lang) == name, per_language / n).otherwise(share)
+    share = F.element_at(F.map_from_arrays(F.lit(list(sizes)), F.lit([per_language / n for n in sizes.values()])), F.col(lang))
     sample = known.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < share * (1 << 20))
     counted = sample.select(lang, text).mapInArrow(_count_by_language, "lang string, gram long, n long")
     first = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
@@ -147,6 +166,7 @@ def identify(text: Column, profiles: Profiles, size: int = PROFILE_SIZE) -> Colu
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def run(texts: pa.Array) -> pa.Array:
         found = [nearest_language(t.as_py(), profiles, size) for t in texts]
+        release_memory()
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 
     return run(text)
