@@ -4,10 +4,18 @@ Every stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame; all but
 the last return documents with the columns they got.  ``run`` writes each
 stage's result as Parquet in the shared work folder and gives what it reads
 back to the next, so a failed stage can start again from its input.
+
+Only the columns of ``USED`` are looked at; all others, whatever their names,
+travel along untouched.  Null and empty texts have no language and are dropped
+by the first stage; the others keep them.  Rows repeated in id and text are
+copies of each other, and ties go to the smaller id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +24,27 @@ from hazeline.llm.storage import written
 
 SIMILAR_WORDS = 5
 SIMILAR_PERCENT = 80
+USED = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Put all columns but those of ``USED`` aside in one struct while a stage works, so that no name clashes with its own."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in USED]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        aside = F.struct(*[F.col(f"`{c.replace('`', '``')}`").alias(f"c{i}") for i, c in enumerate(others)]).alias("other_columns")
+        out = stage(spark, docs.select(*[c for c in docs.columns if c in USED], aside), sf_dir)
+        return out.select(*[F.col(f"other_columns.c{others.index(c)}").alias(c) if c in others else F.col(c) for c in docs.columns])
+
+    return run_stage
 
 
+@keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no recognisable language; label the others with the language found.
 
@@ -32,6 +59,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
 
 
+@keeps_columns
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of rows repeated in id and text."""
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
@@ -47,12 +75,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return rows.join(dropped.union(repeated), "_row", "left_anti").unionByName(once).select(*docs.columns)
 
 
+@keeps_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by the names of its kinds."""
     out = personal_data.redact_documents(docs)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that every source has its share of the mixture, in random order."""
     return mixing.mix_sources(docs).select(*docs.columns)
