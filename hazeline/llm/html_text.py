@@ -247,7 +247,8 @@ def parse(source: str) -> Page:
                 links += len(text)
 
     def leave(depth: int) -> None:
-        opened.subtract(entry[0] for entry in stack[depth:])
+        for entry in stack[depth:]:
+            opened[entry[0]] -= 1
         del stack[depth:]
         while unended and unended[-1] >= depth:
             unended.pop()
