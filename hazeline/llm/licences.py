@@ -48,7 +48,6 @@ _MIT_REST = "and to permit persons to whom the Software is furnished to do so"
 WORDINGS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", _MIT),
     ("MIT", f"{_MIT}, {_MIT_REST}, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
@@ -61,11 +60,11 @@ WORDINGS = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 # Names as in "licensed under the ...": without a version or a number of clauses they stand for the family.
@@ -77,6 +76,7 @@ WORDINGS += [
         "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"],
         "BSD-4-Clause": ["BSD 4-Clause", "4-Clause BSD", "Original BSD"],
         "ISC": ["ISC"],
+        "Zlib": ["zlib", "zlib/libpng"],
     }.items()
     for name in names
 ]
@@ -88,6 +88,8 @@ _VERSIONED = [
     ("MPL", ["Mozilla Public License", "MPL"], ["1.0", "1.1", "2.0"]),
     ("EPL", ["Eclipse Public License", "EPL"], ["1.0", "2.0"]),
     ("BSL", ["Boost Software License"], ["1.0"]),
+    ("Artistic", ["Artistic License"], ["1.0", "2.0"]),
+    ("EUPL", ["European Union Public License", "EUPL"], ["1.0", "1.1", "1.2"]),
 ]
 for _family, _names, _versions in _VERSIONED:
     for _name in _names:
@@ -97,11 +99,25 @@ for _family, _names, _versions in _VERSIONED:
             WORDINGS += [(f"{_family}-{_version}", f"Licensed under the {_name}{how}.") for how in (f", version {_short}", f" {_short}", f" v{_short}")]
             if _name == _family:
                 WORDINGS.append((f"{_family}-{_version}", f"Licensed under the {_name}v{_short}."))
+            if "GNU" in _names[0]:  # the reader may choose a later version only where the notice says so
+                WORDINGS += [(f"{_family}-{_version}-or-later", f"Licensed under the {_name}{how}{_short} or later.") for how in (" version ", " v")]
+                WORDINGS += [(f"{_family}-{_version}-only", f"Licensed under the {_name}{how}{_short} only.") for how in (" version ", " v")]
             if _name.startswith("GNU") and _name.endswith("License"):
+                _terms = f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name}"
                 WORDINGS += [
-                    (f"{_family}-{_version}", f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} as published by the Free Software Foundation, either version {_short} of the License, or (at your option) any later version."),
-                    (f"{_family}-{_version}", f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} version {_short} as published by the Free Software Foundation."),
+                    (f"{_family}-{_version}-or-later", f"{_terms} as published by the Free Software Foundation, either version {_short} of the License, or (at your option) any later version."),
+                    (f"{_family}-{_version}-only", f"{_terms} version {_short} as published by the Free Software Foundation."),
+                    (f"{_family}-{_version}-only", f"{_terms} as published by the Free Software Foundation; version {_short} of the License."),
                 ]
+    # The version before the word "license", and the name before "licensed".
+    for _version in _versions:
+        _short = _version.removesuffix(".0")
+        WORDINGS += [
+            (f"{_family}-{_version}", text)
+            for name in (f"{_family} {_short}", f"{_family} v{_short}", f"{_family}v{_short}")
+            for text in (f"Licensed under the {name} License.", f"is {name} licensed")
+        ]
+WORDINGS += [(name, f"is {name} licensed") for name in ("MIT", "BSD", "ISC", "Zlib")]
 # Creative Commons licences by their terms, which were spelt differently over time.
 _TERMS = [
     {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"},
@@ -117,14 +133,19 @@ for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
             (f"CC-{_kind}-{_version}", f"This work is licensed under a Creative Commons {name} {_version} {'International' if _version == '4.0' else 'Unported'} License.")
             for name in _spelt
         ]
+        WORDINGS += [(f"CC-{_kind}-{_version}", f"Creative Commons {name} {_version} {'International' if _version == '4.0' else 'Unported'}") for name in _spelt]
+# Of short wordings no word may be missing, so they also stand here without their article.
+WORDINGS += [(licence, text.replace(" the ", " ")) for licence, text in WORDINGS if text.startswith("Licensed under the ") and len(text.split()) < 6]
 WORDINGS += [(licence, f"SPDX-License-Identifier: {licence}") for licence in sorted({x for x, _ in WORDINGS})]
 
 # Words that tell licences apart, as do all numbers.
 TELLING = frozenset(
     "apache mit bsd isc gnu gpl lgpl agpl lesser library affero mozilla mpl eclipse epl boost bsl unlicense cc by creative commons attribution nc "
     "noncommercial commercial nd noderivs noderivatives derivs derivatives derivative sa sharealike share alike no new modified revised simplified "
-    "original clause endorse advertising".split()
+    "original clause endorse advertising zlib artistic eupl european later only".split()
 )
+# Words that say the same in a notice.
+SAME = {"released": "licensed", "distributed": "licensed", "available": "licensed", "licenced": "licensed", "licence": "license"}
 
 _WORD = re.compile(r"\w+")
 _VERSION = re.compile(r"\w+(?:\.\d+)*")
@@ -160,7 +181,7 @@ def prepare(wordings: list[tuple[str, str]], min_coverage: float) -> list[Wordin
     """Wordings as words; their longest words serve as markers."""
     out = []
     for licence, text in wordings:
-        words = _WORD.findall(text.lower())
+        words = [SAME.get(w, w) for w in _WORD.findall(text.lower())]
         left, markers = len(words), set()
         for word, n in sorted(Counter(words).items(), key=lambda x: (-len(x[0]), x[0])):
             if left < min_coverage * len(words):
@@ -224,12 +245,12 @@ def find_notices(text: str | None, wordings: list[Wording], min_coverage: float)
     if not text:
         return []
     folded = text.lower()
-    present = set(_WORD.findall(folded))
+    present = {SAME.get(w, w) for w in set(_WORD.findall(folded))}
     likely = [w for w in wordings if w.needed <= present and not w.markers.isdisjoint(present)]
     if not likely:
         return []
     spans = [(m.start(), m.end()) for m in _WORD.finditer(text)]
-    words = [text[s:e].lower() for s, e in spans]
+    words = [SAME.get(w, w) for w in (text[s:e].lower() for s, e in spans)]
     found = []
     for wording in likely:
         size = len(wording.words)

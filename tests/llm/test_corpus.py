@@ -221,7 +221,8 @@ def test_licences_are_told_apart_by_name_version_and_variant():
               "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
     cases = {
         "Licensed under the BSD License": "BSD", "Released under the BSD 2-Clause License": "BSD-2-Clause", "Licensed under the Zeta License": None,
-        header.format("", "2"): "GPL-2.0", header.format("", "3"): "GPL-3.0", header.format("Lesser ", "2.1"): "LGPL-2.1", header.format("Affero ", "3"): "AGPL-3.0",
+        header.format("", "2"): "GPL-2.0-or-later", header.format("", "3"): "GPL-3.0-or-later",
+        header.format("Lesser ", "2.1"): "LGPL-2.1-or-later", header.format("Affero ", "3"): "AGPL-3.0-or-later",
         "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
@@ -231,6 +232,20 @@ def test_licences_are_told_apart_by_name_version_and_variant():
     assert got == {text: [licence] if licence else [] for text, licence in cases.items()}
 
 
+def test_licences_in_the_words_people_use():
+    cases = {
+        "Licensed under the Apache 2.0 license": "Apache-2.0", "Released under the GPLv3": "GPL-3.0", "This project is MIT licensed": "MIT",
+        "Creative Commons Attribution 4.0 International (CC BY 4.0)": "CC-BY-4.0", "Creative Commons Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0",
+        "Distributed under the zlib licence": "Zlib", "Available under the Artistic License 2.0": "Artistic-2.0", "Licensed under the EUPL, version 1.2": "EUPL-1.2",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-or-later", "SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0-only",
+        "SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1", "Licensed under the GNU General Public License version 2 or later": "GPL-2.0-or-later",
+        "Released under GPLv2": "GPL-2.0", "Released under the terms of the studio": None, "a driving licence is available later": None,
+    }
+    known = licences.prepare(licences.WORDINGS, licences.MIN_COVERAGE)
+    got = {text: [n["licence"] for n in licences.find_notices(text, known, licences.MIN_COVERAGE)] for text in cases}
+    assert got == {text: [licence] if licence else [] for text, licence in cases.items()}
+
+
 def test_icons_and_unclosed_controls_do_not_swallow_the_page():
     page = "<body><svg class='logo'/><article><p>One <svg viewBox='0 0 1 1'/>line.</p><div><button>Share</div><p>Two <button>Copy</button>words.</p><svg><path d=''><p>Three.</p></article>"
     assert html_text.main_text(page, None) == "One line.\nTwo words.\nThree."
