@@ -25,10 +25,24 @@ from hazeline.llm.storage import written
 SIMILAR_WORDS = 5
 SIMILAR_PERCENT = 80
 USED = ("doc_id", "text", "lang", "source", "n_chars")
+# Rows sent to a Python worker at once.  Both sides of the pipe hold a batch in full,
+# and Spark's default of 10,000 whole texts takes tens of megabytes on each, per task.
+BATCH_ROWS = 500
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """Send texts to Python ``BATCH_ROWS`` at a time; the session keeps the setting, as the stage's result is computed later."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def keeps_columns(stage: Stage) -> Stage:
     """Put all columns but those of ``USED`` aside in one struct while a stage works, so that no name clashes with its own."""
 
@@ -44,6 +58,7 @@ def keeps_columns(stage: Stage) -> Stage:
     return run_stage
 
 
+@in_small_batches
 @keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no recognisable language; label the others with the language found.
@@ -59,6 +74,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
 
 
+@in_small_batches
 @keeps_columns
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of rows repeated in id and text."""
@@ -75,6 +91,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return rows.join(dropped.union(repeated), "_row", "left_anti").unionByName(once).select(*docs.columns)
 
 
+@in_small_batches
 @keeps_columns
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by the names of its kinds."""
@@ -82,12 +99,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
+@in_small_batches
 @keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that every source has its share of the mixture, in random order."""
     return mixing.mix_sources(docs).select(*docs.columns)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with the training sequence and the place in it that each one fills."""
     pieces = tokens.token_pieces(docs.select("doc_id", "text")).withColumn("_id", F.monotonically_increasing_id())
