@@ -120,6 +120,7 @@ def test_sql_over_view_and_partitioned_save(spark, tmp_path):
     assert {r.city: r.n for r in top.collect()} == {
         r.city: r["count"] for r in readings.groupBy("city").count().collect()
     }
+    assert spark.catalog.dropTempView("readings_view")  # else every database of the session lists it
     spark.sql(f"CREATE DATABASE IF NOT EXISTS save_test LOCATION '{tmp_path}/save_test.db'")
     save_table(readings, "save_test.readings_by_year", partition_by=["year"])
     year = readings.select(F.min("year")).first()[0]
