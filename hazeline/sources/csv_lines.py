load_quality_report: shuffle each line once per count instead of twice

Symptom: the report shuffled 296 MB for 1.6 million crawled lines that take 20 MB as Parquet.
Evidence: repeated and superseded lines each came from two aggregates in a row with different keys, so every line with all its cells was shuffled twice (108 then 132 MB for repeats, 20 then 37 MB for days), as few lines are copies.
Fix: pick the first line of each group, and the last of each day, with rank() = 1, which drops later positions before a single shuffle; counts on copied lines, missing cells and missing positions stay as they were.
Effect: at 1 GB of input CPU 598 -> 383 s, shuffle 3.55 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 2527 -> 1347 s, shuffle 21.89 -> 9.32 GB, spill 5.40 -> 3.87 GB, read 2.34 -> 2.34 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 1192 -> 906 MB; with hot keys, at 1 GB of input CPU 646 -> 363 s, shuffle 3.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -9,7 +9,7 @@ differs load the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.frames import keep_latest
@@ -117,6 +117,19 @@ def complete_readings(readings: DataFrame) -> DataFrame:
     return readings.na.drop(how="any")
 
 
+def _leaders_per_file(lines: DataFrame, keys: list[str], order: list, out: str) -> DataFrame:
+    """Per landing file, how many of its lines come first in their group under ``order``.
+
+    Copies of one line share a position, so all of them lead; hence ``rank``.
+    ``rank() == 1`` is planned as a partial WindowGroupLimit before the one
+    shuffle, so each map task forwards only its first position of a group,
+    however many lines the group has.
+    """
+    position = F.rank().over(Window.partitionBy(*keys).orderBy(*order))
+    leaders = lines.withColumn("_rank", position).where(F.col("_rank") == 1)
+    return leaders.groupBy("src_file").agg(F.count(F.lit(1)).alias(out))
+
+
 def load_quality_report(rows: DataFrame) -> DataFrame:
     """Per landing file: lines, header lines, bad dates and values, repeats and superseded lines.
 
@@ -126,8 +139,6 @@ def load_quality_report(rows: DataFrame) -> DataFrame:
     line at a greater position.  In a group of equal lines (or of lines of
     one day) every line but those at the first (or winning) position counts,
     so per file the count is its lines minus the group leaders it holds.
-    Everything is an aggregate with map-side combine: a group of copies
-    holding a large share of the table never lands in one task.
     """
     header = is_header_city("city")
     aqi = F.col("aqi_text")
@@ -154,27 +165,10 @@ def load_quality_report(rows: DataFrame) -> DataFrame:
         F.count_if(data & F.col("_obs_date").isNotNull()).alias("_dated_lines"),
     )
     lines = flagged.where(data)
-    # Exact copies of one line (same src_file and line_no) collapse first;
-    # the leaders of a group are all copies at its smallest (or, for a day,
-    # greatest) position, since no line there has a strictly smaller one.
-    positions = lines.groupBy(*DATA_CELLS, "src_file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
-    key = F.struct("src_file", "line_no")
-    first_copies = (
-        positions.groupBy(*DATA_CELLS)
-        .agg(F.min_by(F.struct(key.alias("k"), F.col("_copies").alias("c")), key).alias("_first"))
-        .groupBy(F.col("_first.k.src_file").alias("src_file"))
-        .agg(F.sum("_first.c").alias("_leads"))
-    )
-    day_positions = (
-        lines.where(F.col("_obs_date").isNotNull())
-        .groupBy("city", "_obs_date", "src_file", "line_no")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
-    day_winners = (
-        day_positions.groupBy("city", "_obs_date")
-        .agg(F.max_by(F.struct(key.alias("k"), F.col("_copies").alias("c")), key).alias("_win"))
-        .groupBy(F.col("_win.k.src_file").alias("src_file"))
-        .agg(F.sum("_win.c").alias("_wins"))
+    first_copies = _leaders_per_file(lines, DATA_CELLS, ["src_file", "line_no"], "_leads")
+    day_winners = _leaders_per_file(
+        lines.where(F.col("_obs_date").isNotNull()), ["city", "_obs_date"],
+        [F.desc("src_file"), F.desc("line_no")], "_wins",
     )
     return (
         per_file.join(first_copies, "src_file", "left")

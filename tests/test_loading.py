@@ -115,3 +115,28 @@ def test_quality_counts_with_copied_positions(spark):
     got = {r.src_file: r for r in csv_lines.load_quality_report(raw(spark, lines)).collect()}
     assert (got["f1"].lines, got["f1"].repeated_lines, got["f1"].superseded) == (2, 0, 2)
     assert (got["f2"].lines, got["f2"].repeated_lines, got["f2"].superseded) == (3, 1, 0)
+
+
+def test_quality_report_shuffles_the_cells_of_a_line_once(spark):
+    line = ("A", "2025-01-05", "57", "良", "3", "20", "30", "4", "5", "0.5", "60")
+    report = csv_lines.load_quality_report(raw(spark, [("f1", 1, *line)]))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    dealt = [step for step in plan.splitlines() if "Exchange hashpartitioning(" in step]
+    assert sum("o3_text" in step for step in dealt) == 1
+    assert sum("_obs_date" in step for step in dealt) == 1
+
+
+def test_quality_counts_with_missing_positions_and_cells(spark):
+    # Made-up lines for the test: a missing line number comes before every other one,
+    # missing cells equal each other, and lines without a file are reported apart.
+    line = ("A", "2025-01-05", None, "良", "3", "20", "30", "4", "5", None, "60")
+    lines = [
+        ("f1", None, *line), ("f1", None, *line), ("f1", 1, *line),
+        ("f2", 1, *line), ("f2", 2, "A", None, *line[2:]), ("f2", 3, "A", None, *line[2:]),
+        ("f3", 1, *HEADER),
+        (None, 1, "B", *line[1:]),
+    ]
+    got = {r.src_file: (r.lines, r.bad_date, r.repeated_lines, r.superseded)
+           for r in csv_lines.load_quality_report(raw(spark, lines)).collect()}
+    assert got == {"f1": (3, 0, 1, 3), "f2": (3, 2, 2, 0), "f3": (1, 0, 0, 0), None: (1, 0, 1, 1)}
+    assert csv_lines.load_quality_report(raw(spark, lines).limit(0)).count() == 0
