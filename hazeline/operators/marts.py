refresh_marts: sum up months apart from the other summaries

Symptom: refreshing the ten marts shuffled 122 MB for 1.6 million crawled lines that take 20 MB as Parquet.
Evidence: 29 MB of it was one aggregate for nine marts. Each task holds a few days of nearly every city and month, so it sent 314,000 partial rows, each with all thirteen measures, though the monthly marts have six.
Fix: aggregate months on their own with only the measures their marts have; cities and bands stay together and send 5,000 rows. Every mart keeps its rows, also for missing cities, days and values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 513 -> 409 s, shuffle 1.68 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.47 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1783 -> 1344 s, shuffle 9.90 -> 8.02 GB, spill 4.25 -> 0.00 GB, read 2.72 -> 2.91 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 919 -> 872 MB; with hot keys, at 1 GB of input CPU 445 -> 451 s, shuffle 1.68 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.47 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -161,20 +161,31 @@ SUMMARY_MARTS = {
 
 
 def summaries(readings: DataFrame) -> DataFrame:
-    """Every measure of the plain marts per city, city and month, CO band and O3 band, from one pass.
+    """The measures of the plain marts per city, city and month, CO band and O3 band.
 
     ``level`` tells which of these a row belongs to (see ``mart_from_summaries``).
+    The days of a month are spread over the input, so tasks can combine little of
+    a month before the shuffle and send many rows.  Months are therefore summed
+    up apart from the other levels, with only the measures that monthly marts
+    have; a measure that no mart reads at a level is null there.
     """
     rows = with_month(readings).withColumn("co_bucket", co_band("co")).withColumn("o3_bucket", o3_band("o3"))
-    return rows.groupingSets([["city"], MONTH_KEYS, ["co_bucket"], ["o3_bucket"]], *SUMMARY_KEYS).agg(
-        F.grouping_id().alias("level"),
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).alias(f"avg_{c}") for c in ["aqi", "pm25", "pm10", "so2", "no2", "o3"]],
-        exact_mean("co").alias("avg_co"),
-        *[F.max(c).alias(f"max_{c}") for c in ["aqi", "so2", "no2"]],
-        F.min("aqi").alias("min_aqi"),
-        F.count_if(F.col("aqi") < F.lit(GOOD_DAY_BELOW)).alias("good_days"),
-    )
+    measures = {
+        "n": F.count(F.lit(1)),
+        **{f"avg_{c}": F.avg(c) for c in ["aqi", "pm25", "pm10", "so2", "no2", "o3"]},
+        "avg_co": exact_mean("co"),
+        **{f"max_{c}": F.max(c) for c in ["aqi", "so2", "no2"]},
+        "min_aqi": F.min("aqi"),
+        "good_days": F.count_if(F.col("aqi") < F.lit(GOOD_DAY_BELOW)),
+    }
+
+    def per(*levels: list[str]) -> DataFrame:
+        read = {c for keys, columns in SUMMARY_MARTS.values() if keys in levels for c in columns.values()}
+        return rows.groupingSets(levels, *SUMMARY_KEYS).agg(
+            F.grouping_id().alias("level"), *[m.alias(c) for c, m in measures.items() if c in read]
+        )
+
+    return per(["city"], ["co_bucket"], ["o3_bucket"]).unionByName(per(MONTH_KEYS), allowMissingColumns=True)
 
 
 def mart_from_summaries(name: str, rows: DataFrame) -> DataFrame:

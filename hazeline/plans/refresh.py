@@ -1,9 +1,9 @@
 """Recompute and replace every mart table from the readings in one run.
 
 The readings are written once as a snapshot table (a lost executor
-recomputes from it, not from the raw lines).  One aggregate over the snapshot
-holds the measures of nine marts, which are then picked from its few rows;
-only the rank changes read the snapshot again.  Each mart is
+recomputes from it, not from the raw lines).  Two aggregates over the snapshot,
+one by month and one for the rest, hold the measures of nine marts, which are
+then picked from their few rows; the rank changes read the snapshot again.  Each mart is
 written as a new managed table version ``<name>__v<N>``; the name
 readers use is a view that is then re-pointed at the new version, a
 single catalog operation, so readers see either the old or the new

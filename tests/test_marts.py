@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from conftest import assert_matches_sql, assert_same_rows, data_dir, rows_of
 from hazeline import queries
 from hazeline.operators import grades, marts, recent, reports
 from hazeline.schema import READINGS_SCHEMA
@@ -101,3 +101,22 @@ def test_forecast_gas_grades_and_leaderboard_edges(edge):
     board = {(r.month, r.city): (r.position, r.pct_of_best)
              for r in reports.good_days_leaderboard(marts.monthly_good_days(edge)).collect()}
     assert board == {(1, "A"): (1, 100.0), (1, "B"): (2, 100.0), (1, "C"): (3, 0.0), (2, "A"): (1, 0.0)}
+
+
+def test_marts_from_summaries_equal_their_own_queries(spark):
+    # Made-up readings for the test: a missing city, day and measures, an empty city and a repeated day.
+    odd = [
+        (None, d("2025-01-29"), None, 40, 1, 2, 3, 4, 5, 0.5, 6), ("", d("2025-01-29"), "", 60, 1, 2, 3, 4, 5, 1e30, 6),
+        ("A", None, None, 70, 1, 2, 3, 4, 5, 0.1, 6), ("D", d("2025-01-29"), *[None] * 9), EDGE_ROWS[0],
+    ]
+    for rows in (EDGE_ROWS + odd, []):
+        readings = spark.createDataFrame(rows, READINGS_SCHEMA)
+        summary = marts.summaries(readings)
+        for name in marts.SUMMARY_MARTS:
+            want = marts.MART_BUILDERS[name](readings)
+            assert_same_rows(marts.mart_from_summaries(name, summary), rows_of(want), columns=want.columns)
+
+
+def test_months_are_summed_up_without_the_measures_of_other_marts(edge):
+    months = marts.summaries(edge).where("month IS NOT NULL")
+    assert {(r.avg_co, r.avg_so2, r.max_no2) for r in months.collect()} == {(None, None, None)}
